@@ -11,6 +11,13 @@ def parse_number(text: str, kind: str) -> str:
     return rf"if({text} RLIKE r'[eE][-+]?\d{{4}}', NULL, try_cast({text} AS {kind}))"
 
 
+def parse_whole_number(text: str, kind: str) -> str:
+    """``text`` as an integer of type ``kind``, or null. It may be spelt ``300.0`` or ``3E2``, but not ``300.5``."""
+    number = f"try_cast({text} AS double)"
+    respelt = f"if({number} % 1 = 0 AND abs({number}) < {2**53}, {number}, NULL)"
+    return f"coalesce(try_cast({text} AS {kind}), try_cast({respelt} AS {kind}))"
+
+
 def colon_fields(text: str, count: int) -> str:
     """The fields between runs of colons, if there are exactly ``count`` and none is empty; else null."""
     return rf"if({text} RLIKE r'^[^:]+(:+[^:]+){{{count - 1}}}\z', split({text}, ':+'), NULL)"

@@ -9,25 +9,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, DecimalType, IntegralType, StructType, TimestampNTZType, VariantType
 
+from martsmith.functions.text import parse_number, parse_whole_number
 from martsmith.functions.times import parse_time
 from martsmith.operators.columns import derive, derive_once
 
-STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
+STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    # In the default locale the quoted amount "1,5" would be read as 15. This one has a point but no commas.
+    "locale": "de-CH",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 def with_json(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
     """Add the column ``name``: the JSON in ``text``, read as ``schema`` (a struct or array type in DDL).
 
     It is null unless the text is valid JSON of that kind. Amounts are read exactly and rounded half up.
+    ``from_json`` does the bulk. Only texts that it objects to go to the slower variant parser, which reads
+    each field on its own.
     """
     wanted = DataType.fromDDL(schema)
-    loose = f"struct<content: {_loose_type(wanted)}, complete: boolean, damage: string>"
-    # The variant parser reads each field on its own but is slower, so it only sees what from_json objects to.
-    careful = f"try_variant_get(try_parse_json({enveloped(text)}), '$', '{loose}')"
-    parsed = derive(rows, _quick=f"from_json({enveloped(text)}, '{loose}', {STRICT})")
-    parsed = derive(parsed, _json=f"if(_quick.damage IS NULL, _quick, {careful})")
-    typed = f"if(_json.complete, {_typed('_json.content', wanted)}, NULL)"
-    return derive_once(parsed, name, typed).drop("_quick", "_json")
+    options = ", ".join(f"'{option}', '{value}'" for option, value in STRICT_OPTIONS.items())
+    envelope = f"content {wanted.simpleString()}, complete boolean, damage string"
+    parsed = derive(rows, _strict=f"from_json({enveloped(text)}, '{envelope}', map({options}))")
+
+    loose_envelope = f"struct<content: {_loose_type(wanted)}, complete: boolean>"
+    loose = f"try_variant_get(try_parse_json({enveloped(text)}), '$', '{loose_envelope}')"
+    salvaged = f"transform(array({loose}), _loose -> if(_loose.complete, {_typed('_loose.content', wanted)}, NULL))[0]"
+    value = f"CASE WHEN _strict.damage IS NOT NULL THEN {salvaged} WHEN _strict.complete THEN _strict.content END"
+    return derive_once(parsed, name, value).drop("_strict")
 
 
 def enveloped(text: str) -> str:
@@ -38,25 +50,22 @@ def enveloped(text: str) -> str:
 def _loose_type(wanted: DataType) -> str:
     """The same nesting, with leaves that any JSON value fits."""
     if isinstance(wanted, StructType):
-        return f"struct<{', '.join(f'`{field.name}`: {_loose_type(field.dataType)}' for field in wanted)}>"
+        return f"struct<{', '.join(f'{field.name}: {_loose_type(field.dataType)}' for field in wanted)}>"
     if isinstance(wanted, ArrayType):
         return f"array<{_loose_type(wanted.elementType)}>"
-    return "variant" if isinstance(wanted, (DecimalType, VariantType)) else "string"
+    return "variant" if isinstance(wanted, VariantType) else "string"
 
 
 def _typed(value: str, wanted: DataType) -> str:
     if isinstance(wanted, StructType):
-        fields = ", ".join(f"'{field.name}', {_typed(f'{value}.`{field.name}`', field.dataType)}" for field in wanted)
+        fields = ", ".join(f"'{field.name}', {_typed(f'{value}.{field.name}', field.dataType)}" for field in wanted)
         return f"if({value} IS NULL, NULL, named_struct({fields}))"
     if isinstance(wanted, ArrayType):
         return f"transform({value}, _element -> {_typed('_element', wanted.elementType)})"
     if isinstance(wanted, TimestampNTZType):
         return parse_time(value)
     if isinstance(wanted, DecimalType):
-        return f"try_cast({value} AS {wanted.simpleString()})"
+        return parse_number(value, wanted.simpleString())
     if isinstance(wanted, IntegralType):
-        # A whole number may be spelt 300.0, but 300.5 is no integer.
-        number = f"try_cast({value} AS double)"
-        respelt = f"if({number} % 1 = 0 AND abs({number}) < {2**53}, {number}, NULL)"
-        return f"coalesce(try_cast({value} AS {wanted.simpleString()}), try_cast({respelt} AS {wanted.simpleString()}))"
+        return parse_whole_number(value, wanted.simpleString())
     return value

@@ -12,11 +12,11 @@ from martsmith.operators.columns import derive, derive_once, summarize
 from martsmith.operators.skew import fan_out_join, lookup_join, with_group_figures
 from martsmith.sources.scratch import materialize
 
-# Up to this many places are written into the plan as constants.
-MAX_INLINE_PLACES = 64
+# Up to this many places are written into the plan as constants. More would outgrow what the JVM compiles.
+MAX_INLINE_PLACES = 40
 
-# Cosines closer than this may owe their order to rounding.
-COSINE_NOISE = 1e-12
+# Cosines this close differ only by rounding and count as a tie. At 10 km that is a hundredth of a millimetre.
+COSINE_NOISE = 2e-15
 
 # The coarsest grid has cells of 45 degrees; each refinement cuts a cell into 4 by 4, down to about 75 m.
 COARSEST_CELL_DEGREES = 45.0
@@ -71,34 +71,19 @@ def pairs_within(points: DataFrame, key: str, radius_km: float, sharing: Sequenc
     return pairs.where(f"distance_km <= {float(radius_km)!r}D")
 
 
-def _closest(candidates: str) -> str:
-    distance = haversine_km("lat", "lon", "_place.lat", "_place.lon")
-    return f"array_min(transform({candidates}, _place -> struct({distance} AS km, _place.id AS id))).id"
-
-
 def _nearest_inline(points: DataFrame, places: Sequence[Row], name: str) -> DataFrame:
-    """No join and no shuffle: the nearest place has the greatest cosine, which takes three multiplications.
-
-    Distances are only worked out for the rare point whose two best cosines are too close to call.
-    """
-    cosines = []
+    """No join and no shuffle: the nearest place has the greatest cosine, which takes three multiplications."""
+    cosines = {}
     for place in places:
         lat, lon = math.radians(place.lat), math.radians(place.lon)
         x, y, z = math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
-        cosines.append(f"_x * {x!r}D + _y * {y!r}D + _z * {z!r}D")
-    ids = ", ".join(f"{place.id}L" for place in places)
-    listed = ", ".join(f"struct({p.id}L AS id, {p.lat!r}D AS lat, {p.lon!r}D AS lon)" for p in places)
-
+        cosines[place.id] = f"_x * {x!r}D + _y * {y!r}D + _z * {z!r}D"
+    # Values that can't be null keep the generated code small enough for the JVM to compile.
     vector = {axis: f"coalesce({value}, 0D)" for axis, value in zip(("_x", "_y", "_z"), unit_vector())}
-    scored = derive(derive(points, **vector), _cosines=f"array({', '.join(cosines)})")
-    scored = derive(scored, _best="array_max(_cosines)")
-    scored = derive(scored, _others="array_remove(_cosines, _best)")
-    nearest = f"""CASE
-        WHEN {is_located()} IS NOT TRUE THEN NULL
-        WHEN size(_others) = {len(places) - 1} AND array_max(_others) < _best - {COSINE_NOISE!r}D
-            THEN element_at(array({ids}), cast(array_position(_cosines, _best) AS int))
-        ELSE {_closest(f"array({listed})")} END"""
-    return derive_once(scored, name, nearest).drop(*vector, "_cosines", "_best", "_others")
+    scored = derive(derive(points, **vector), _best=f"greatest(-1D, {', '.join(cosines.values())}) - {COSINE_NOISE}D")
+    first_best = " ".join(f"WHEN {cosine} >= _best THEN {place}L" for place, cosine in cosines.items())
+    nearest = f"CASE WHEN {is_located()} IS NOT TRUE THEN NULL {first_best} END"
+    return derive_once(scored, name, nearest).drop(*vector, "_best")
 
 
 def _cell(level: int) -> dict[str, str]:
@@ -138,5 +123,6 @@ def _nearest_by_grid(points: DataFrame, places: DataFrame, name: str) -> DataFra
             break
     shortlists = summarize(candidates, cell, _candidates="collect_list(struct(id, lat, lon))")
     celled = derive(points, **{axis: f"if({is_located()}, {value}, NULL)" for axis, value in _cell(level).items()})
-    found = derive_once(lookup_join(celled, shortlists, cell, "left"), name, _closest("_candidates"))
-    return found.select(*points.columns, name)
+    distance = haversine_km("lat", "lon", "_place.lat", "_place.lon")
+    closest = f"array_min(transform(_candidates, _place -> struct({distance} AS km, _place.id AS id))).id"
+    return derive_once(lookup_join(celled, shortlists, cell, "left"), name, closest).select(*points.columns, name)

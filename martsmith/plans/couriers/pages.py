@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.operators.json_fields import with_json
 from martsmith.operators.latest import latest_per_key
+from martsmith.sizing import over_all_cores
 from martsmith.sources.warehouse import Warehouse
 
 POSITION = ("page_no", "position")
@@ -24,7 +25,7 @@ class Listing:
 
     def parse(self, pages: DataFrame) -> DataFrame:
         """This endpoint's pages with their ``records``. Where those are null, ``body`` keeps the unreadable text."""
-        own = pages.where(f"endpoint = '{self.endpoint}'")
+        own = over_all_cores(pages.where(f"endpoint = '{self.endpoint}'"))
         parsed = with_json(own, "body", f"array<struct<{self.fields}>>", "records")
         return parsed.selectExpr("page_no", "page_offset", "records", "if(records IS NULL, body, NULL) AS body")
 

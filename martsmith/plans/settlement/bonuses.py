@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from martsmith.operators.columns import summarize
 from martsmith.operators.json_fields import with_json
+from martsmith.sizing import over_all_cores
 
 EVENT_FIELDS = """user_id string, balance decimal(14,2), rank_id int,
     product_payments array<struct<bonus_payment: decimal(14,2), bonus_grant: decimal(14,2)>>"""
@@ -14,8 +15,8 @@ EVENT_FIELDS = """user_id string, balance decimal(14,2), rank_id int,
 def bonus_accounts(events: DataFrame) -> DataFrame:
     """Per user: the last reported balance and rank, and the bonuses granted and spent over all transactions."""
     known = events.where("event_type IN ('bonus_transaction', 'user_balance', 'user_rank')")
-    parsed = with_json(known, "event_value", EVENT_FIELDS, "event").select("id", "event_type", "event.*")
-    entries = parsed.where("user_id IS NOT NULL").selectExpr(
+    parsed = with_json(over_all_cores(known), "event_value", EVENT_FIELDS, "event")
+    entries = parsed.select("id", "event_type", "event.*").where("user_id IS NOT NULL").selectExpr(
         "*", "posexplode_outer(if(event_type = 'bonus_transaction', product_payments, NULL)) AS (position, line)"
     )
     return summarize(

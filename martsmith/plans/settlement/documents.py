@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from martsmith.operators.json_fields import with_json
 from martsmith.operators.latest import first_per_key, latest_per_key
+from martsmith.sizing import over_all_cores
 
 # Of an object's versions, the one with the greatest of these is current.
 VERSION = ("update_ts", "change_id")
@@ -60,7 +61,7 @@ def sales_lines(events: DataFrame, fields: str = PAYMENT_FIELDS) -> DataFrame:
     The warehouse's name for ``product_cost`` is ``total_sum``.
     """
     transactions = with_json(
-        events.where("event_type = 'bonus_transaction'"),
+        over_all_cores(events.where("event_type = 'bonus_transaction'")),
         "event_value",
         f"order_id string, product_payments array<struct<{fields}>>",
         "sale",

@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 ROW_BYTES = 512
 DECODED_GROWTH = 8
 
+# Parquet is split between tasks only at row groups, which are commonly this large. Below the second size, a
+# shuffle costs more than it could save.
+ROW_GROUP_BYTES = 64 * 2**20
+TRIVIAL_BYTES = 256 * 2**10
+
 
 def _bytes_setting(spark: SparkSession, name: str) -> int:
     text = spark.conf.get(name)
@@ -20,6 +25,11 @@ def _bytes_setting(spark: SparkSession, name: str) -> int:
     return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(text)
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
+
+
 def task_bytes(spark: SparkSession) -> int:
     """How many bytes one task should hold."""
     return _bytes_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
@@ -32,9 +42,13 @@ def task_rows(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` is computed from would fit one task. Runs no Spark job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored = sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
-    return stored * DECODED_GROWTH <= task_bytes(rows.sparkSession)
+    return _input_bytes(rows) * DECODED_GROWTH <= task_bytes(rows.sparkSession)
+
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, spread an input that may have fewer row groups than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if TRIVIAL_BYTES < _input_bytes(rows) < cores * ROW_GROUP_BYTES else rows
 
 
 def is_broadcast_by_spark(rows: DataFrame) -> bool:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from martsmith.operators.columns import derive
 from martsmith.operators.json_fields import with_json
 from martsmith.parallel import side_by_side
+from martsmith.sizing import over_all_cores
 from martsmith.sources.scratch import materialize
 from martsmith.streaming.runner import Batch
 from martsmith.streaming.topics import MESSAGE_COLUMNS
@@ -36,7 +37,7 @@ class MessageFormat:
             filled = " AND ".join(f"element.{path} IS NOT NULL" for path in fields)
             needs += [f"size({paths[name]}) > 0", f"forall({paths[name]}, element -> {filled})"]
         reason = f"CASE WHEN message IS NULL THEN 'invalid_json' WHEN NOT ({' AND '.join(needs)}) THEN 'incomplete' END"
-        return with_json(messages, "msg_value", self.schema, "message").selectExpr(
+        return with_json(over_all_cores(messages), "msg_value", self.schema, "message").selectExpr(
             *MESSAGE_COLUMNS, *(f"{path} AS {name}" for name, path in paths.items()), f"{reason} AS reason"
         )
 
