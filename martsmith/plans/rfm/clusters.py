@@ -29,14 +29,14 @@ def customer_clusters(orders: DataFrame, as_of: date, clusters: int = 5) -> Data
     totals = customer_totals(orders).selectExpr("user_id", recency, "order_count", "total_cost")
     customers = materialize(totals, "customers")
 
-    moments = ", ".join(f"array(avg({value}), stddev_pop({value}))" for value in COORDINATES)
-    count, scales = summarize(customers, [], customers="count(*)", scales=f"array({moments})").first()
-    if not count:
+    moments = customers.selectExpr(*(f"array(avg({value}), stddev_pop({value}))" for value in COORDINATES)).first()
+    scaled = [
+        f"coalesce(({value} - {mean!r}D) / {spread!r}D, 0D)"
+        for value, (mean, spread) in zip(COORDINATES, moments)
+        if (spread or 0) > 1e-12
+    ]
+    if not scaled:
         return derive(customers, cluster="1")
-    scaled = (
-        f"coalesce(({value} - {mean!r}D) / {spread!r}D, 0D)" if spread > 1e-12 else "0D"
-        for value, (mean, spread) in zip(COORDINATES, scales)
-    )
     points = derive(customers, features=f"array({', '.join(scaled)})")
 
     attempts = [partial(KMeans(k=clusters, seed=seed, tol=0.01).fit, points) for seed in SEEDS]

@@ -119,7 +119,8 @@ def bonus_user_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settlement_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run staging, dimensions and facts, and merge what each restaurant is owed per day into the report."""
-    documents, events, warehouse = _documents(spark, data_dir), _events(spark, data_dir), Warehouse(spark, warehouse_dir)
+    documents, events = _documents(spark, data_dir), _events(spark, data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
     staged_documents, staged_events = side_by_side(
         spark,
         lambda: staging.copy_documents(documents, warehouse, position="change_id", start=BEFORE_ALL_IDS),
@@ -127,7 +128,8 @@ def settlement_report(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     )
     layer, published = Snowflake(warehouse), warehouse.table(report.REPORT)
     layer.load_sales(staged_documents.rows, staged_events.rows)
-    report.merge_report(published, report.daily_settlement(layer.listed_sales(), layer.orders(), layer.restaurants()))
+    current = report.daily_settlement(layer.listed_sales(), layer.orders(), layer.restaurants())
+    report.merge_report(published, current, keep_names=False)
     return published.read().where("merge_action != 'stale'").drop("merge_action")
 
 

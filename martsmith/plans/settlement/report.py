@@ -59,11 +59,12 @@ def settlement_from_sources(documents: DataFrame, events: DataFrame) -> DataFram
     )
 
 
-def merge_report(published: Table, report: DataFrame) -> None:
+def merge_report(published: Table, report: DataFrame, keep_names: bool = True) -> None:
     """Upsert a complete ``report`` into the published one in a single commit, noting each row's ``merge_action``.
 
-    A published row keeps its restaurant name and takes the new figures (``updated`` or ``unchanged``). One
-    that the new report lacks stays, as ``stale``; a new one is ``inserted``.
+    A published row takes the new figures (``updated`` or ``unchanged``), and with ``keep_names`` still shows
+    the name that it was published under. One that the new report lacks stays, as ``stale``; a new one is
+    ``inserted``.
     """
     if not published.exists:
         published.append(derive(report, merge_action="'inserted'"))
@@ -74,7 +75,7 @@ def merge_report(published: Table, report: DataFrame) -> None:
 
     merged = derive(
         side(published.read(), "old").join(side(report, "new"), KEY, "full"),
-        restaurant_name="if(old IS NULL, new_name, old_name)",
+        restaurant_name=f"if({'old IS NULL' if keep_names else 'new IS NOT NULL'}, new_name, old_name)",
         figures="coalesce(new, old)",
         merge_action="""CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'stale'
             WHEN old <=> new THEN 'unchanged' ELSE 'updated' END""",

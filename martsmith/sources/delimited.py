@@ -85,7 +85,8 @@ class DelimitedFormat:
         """Read a misshapen line once more, with empty fields for the columns that older files lack."""
         padded = F.concat(F.rtrim("_line._misshapen", F.lit("\r\n")), F.lit(self.separator * self.added_later))
         again = F.from_csv(padded, _as_text(fields), options)
-        return F.when(F.expr("_line._misshapen IS NULL"), F.col("_line")).otherwise(again)
+        mended = F.expr("_line._misshapen IS NOT NULL") & again["_misshapen"].isNull()
+        return F.when(mended, again).otherwise(F.col("_line"))
 
 
 def readable(lines: DataFrame) -> DataFrame:

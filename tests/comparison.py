@@ -35,6 +35,12 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert all(_same(got[name], wanted[name]) for name in wanted), f"{got} != {wanted}"
 
 
+def assert_one_to_one(rows: DataFrame, key: str, *natural_key: str) -> None:
+    """``key`` is never null, and stands for exactly one value of ``natural_key``, and vice versa."""
+    pairs = rows.select(key, *natural_key).distinct().collect()
+    assert len({pair[0] for pair in pairs} - {None}) == len({pair[1:] for pair in pairs}) == len(pairs)
+
+
 def _plain(kind: pa.DataType) -> str:
     if pa.types.is_list(kind):
         return f"[{_plain(kind.value_type)}]"
