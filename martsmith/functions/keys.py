@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from uuid import UUID
 
+# What each hex digit becomes when its two leading bits are set to 10, as in a UUID's variant digit.
+VARIANT_DIGITS = "".join(f":{digit:x}{8 + digit % 4:x}" for digit in range(16))
+
+# Cuts a digest into the groups of a UUID, and looks up its 17th digit in the table that follows it.
+UUID_GROUPS = r"^(.{8})(.{4}).(.{3})(.)(.{3})(.{12}).*:\4(.).*"
+
 
 def uuid5(namespace: UUID, text: str) -> str:
-    """The name-based UUID of RFC 4122, version 5, in lower case."""
+    """The name-based UUID of RFC 4122, version 5, in lower case.
+
+    The digest occurs once in the expression, because Spark doesn't share subexpressions inside lambdas.
+    """
     digest = f"sha1(concat(X'{namespace.hex}', cast({text} AS binary)))"
-    # The two leading bits of the fourth group are set to 10, which maps each hex digit onto 8, 9, a or b.
-    variant = f"translate(substring({digest}, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab')"
-    return (
-        f"concat(substring({digest}, 1, 8), '-', substring({digest}, 9, 4), '-5', substring({digest}, 14, 3), "
-        f"'-', {variant}, substring({digest}, 18, 3), '-', substring({digest}, 21, 12))"
-    )
+    return f"regexp_replace(concat({digest}, '{VARIANT_DIGITS}'), r'{UUID_GROUPS}', '$1-$2-5$3-$7$5-$6')"
 
 
 def hash_key(kind: str, *parts: str) -> str:
@@ -22,3 +26,13 @@ def hash_key(kind: str, *parts: str) -> str:
     Keys of a single integer never collide. Longer keys can, so loads check them for uniqueness.
     """
     return f"xxhash64('{kind}', {', '.join(f'isnull({part}), {part}' for part in parts)})"
+
+
+def pair_key(first: str, second: str) -> str:
+    """A 64-bit key for an ordered pair of bigint ids.
+
+    Among billions of pairs a hash would collide, so ids that fit into 63 bits together are packed side by
+    side. Only other pairs are hashed, into the negative numbers.
+    """
+    fits = f"{first} >= 0 AND {first} < {2**31} AND {second} >= 0 AND {second} < {2**32}"
+    return f"if({fits}, shiftleft({first}, 32) | {second}, xxhash64({first}, {second}) | shiftleft(1L, 63))"

@@ -1,32 +1,37 @@
 """Reachability in graphs and forests, in a number of passes that grows with the logarithm of their depth.
 
-Every pass is written to scratch space, so a lost executor costs at most part of one pass.
+Both operators first let each task settle, with NumPy, what lies within its own range of nodes. Joins then
+connect the pieces. Every pass is written to scratch space, so a lost executor costs at most part of one.
+The functions that run in tasks are nested, so that they travel with the task and executors need not have
+this package.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from martsmith.operators.columns import summarize
 from martsmith.operators.skew import lookup_join, with_group_figures
 from martsmith.sources.scratch import materialize
 
-# A pass over a forest makes this many jumps, which multiplies the distance covered by one more than that.
-JUMPS_PER_PASS = 3
+# A task holds about this many rows in memory at a time, however large its partition is.
+BLOCK_ROWS = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected ``edges`` (bigints ``a`` and ``b``) with their component's least node.
 
-    Returns ``node`` and ``component`` for every node with a neighbour other than itself. Tasks first
-    contract what is connected within their own range of edges. Large-star and small-star steps (Kiveris
-    et al., "Connected Components in MapReduce and Beyond", 2014) then fuse the pieces into stars.
+    Returns ``node`` and ``component`` for every node with a neighbour other than itself. Large-star and
+    small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) alternate until
+    every component is a star.
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct()
-    links = materialize(_contract_within_tasks(links.repartitionByRange("node", "parent")), "links")
+    links = materialize(_stars_within_tasks(links.repartitionByRange("node", "parent")), "links")
     while not _are_stars(links):
         links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
     centres = links.selectExpr("parent AS node", "parent").distinct()
@@ -34,34 +39,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def trace_to_roots(nodes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Follow ``parent`` from every ``node``, and put ``root`` and ``depth`` in its place.
+    """Follow ``parent`` from every ``node`` (both bigints), and put ``root`` and ``depth`` in its place.
 
     A root has a null parent; every other parent must be a node with the same ``within`` columns. Nodes
-    whose path runs into a cycle get no root and no depth. Pointer jumping: each open node learns how far
-    its furthest known ancestor has got, and finished nodes are not written again.
+    whose path runs into a cycle get no root and no depth. In each pass an open node jumps to wherever its
+    furthest known ancestor has got, and finished nodes are not written again.
     """
     kept = [name for name in nodes.columns if name != "parent"]
-    start = nodes.selectExpr(
-        *kept,
-        "coalesce(parent, node) AS root",
-        "if(parent IS NULL, 0L, 1L) AS depth",
-        "parent IS NULL AS finished",
-    )
-    passes = [materialize(start, "paths")]
+    passes = [materialize(_paths_within_tasks(nodes.repartitionByRange(*within, "node"), within), "paths")]
     while True:
         newly_finished, still_open = passes[-1].selectExpr("count_if(finished)", "count_if(NOT finished)").first()
         known = reduce(DataFrame.unionByName, [*(rows.where("finished") for rows in passes[:-1]), passes[-1]])
-        # Depths have no gaps, so when a pass finishes nobody, all that is left leads into cycles.
+        # Of the open nodes under a root, the highest points to a finished one. If none finished, only cycles are left.
         if not (newly_finished and still_open):
-            outcome = (f"if(finished, {name}, NULL) AS {name}" for name in ("root", "depth"))
-            return known.selectExpr(*kept, *outcome)
+            return known.selectExpr(*kept, *(f"if(finished, {name}, NULL) AS {name}" for name in ("root", "depth")))
         ahead = known.selectExpr(*within, "node AS root", "root AS _root", "depth AS _depth", "finished AS _finished")
-        paths = passes[-1].where("NOT finished")
-        for _ in range(JUMPS_PER_PASS):
-            paths = lookup_join(paths, ahead, [*within, "root"]).selectExpr(
-                *kept, "_root AS root", "depth + _depth AS depth", "_finished AS finished"
-            )
-        passes.append(materialize(paths, "paths"))
+        jumped = lookup_join(passes[-1].where("NOT finished"), ahead, [*within, "root"]).selectExpr(
+            *kept, "_root AS root", "depth + _depth AS depth", "_finished AS finished"
+        )
+        passes.append(materialize(jumped, "paths"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -83,16 +79,11 @@ def _are_stars(links: DataFrame) -> bool:
     return tangled.isEmpty()
 
 
-def _contract_within_tasks(links: DataFrame) -> DataFrame:
+def _stars_within_tasks(links: DataFrame) -> DataFrame:
     """Replace each block of links by stars with the same connectivity, which never adds links."""
-    block_rows = 2_000_000
 
-    def stars(block):
-        import numpy as np
-        import pyarrow as pa
-
-        table = pa.Table.from_batches(block)
-        ids, ends = np.unique(np.concatenate([column.to_numpy() for column in table.columns]), return_inverse=True)
+    def stars(block: pa.Table) -> pa.Table:
+        ids, ends = np.unique(np.concatenate([column.to_numpy() for column in block.columns]), return_inverse=True)
         first, second = np.split(ends, 2)
         least = np.arange(len(ids))
         while len(first):
@@ -102,17 +93,48 @@ def _contract_within_tasks(links: DataFrame) -> DataFrame:
             apart = least[first] != least[second]
             first, second = least[first[apart]], least[second[apart]]
         leaves = least != np.arange(len(ids))
-        return pa.record_batch({"node": ids[leaves], "parent": ids[least[leaves]]})
+        return pa.table({"node": ids[leaves], "parent": ids[least[leaves]]})
+
+    return _map_blocks(links, stars, "node bigint, parent bigint")
+
+
+def _paths_within_tasks(nodes: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Follow each node to its root, into a cycle, or to its first ancestor outside the block."""
+
+    def paths(block: pa.Table) -> pa.Table:
+        own = np.arange(len(block))
+        numbered = block.append_column("row", pa.array(own))
+        parents = numbered.select([*within, "node", "row"]).rename_columns([*within, "parent", "parent_row"])
+        found = numbered.select([*within, "parent", "row"]).join(parents, [*within, "parent"], join_type="inner")
+        ahead, steps = own.copy(), np.zeros_like(own)
+        ahead[found["row"].to_numpy()], steps[found["row"].to_numpy()] = found["parent_row"].to_numpy(), 1
+        is_last_in_block = steps == 0
+        for _ in range(len(block).bit_length()):
+            ahead, steps = ahead[ahead], steps + steps[ahead]
+
+        circling, leaves_block = ~is_last_in_block[ahead], block["parent"].is_valid().to_numpy()[ahead]
+        reached = block["parent"].fill_null(block["node"]).to_numpy()[ahead]
+        return (
+            block.drop_columns("parent")
+            .append_column("root", pa.array(reached, mask=circling))
+            .append_column("depth", pa.array(steps + leaves_block, mask=circling))
+            .append_column("finished", pa.array(circling | ~leaves_block))
+        )
+
+    kept = ", ".join(f"{name} {kind}" for name, kind in nodes.drop("parent").dtypes)
+    return _map_blocks(nodes, paths, f"{kept}, root bigint, depth bigint, finished boolean")
+
 
-    def contract(batches):
-        block, rows = [], 0
+def _map_blocks(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, size = [], 0
         for batch in batches:
             block.append(batch)
-            rows += batch.num_rows
-            if rows >= block_rows:
-                yield stars(block)
-                block, rows = [], 0
-        if rows:
-            yield stars(block)
-
-    return links.mapInArrow(contract, "node bigint, parent bigint")
+            size += batch.num_rows
+            if size >= BLOCK_ROWS:
+                yield from function(pa.Table.from_batches(block)).to_batches()
+                block, size = [], 0
+        if size:
+            yield from function(pa.Table.from_batches(block)).to_batches()
+
+    return rows.mapInArrow(in_blocks, schema)

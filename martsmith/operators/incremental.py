@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from martsmith.operators.columns import derive, summarize
 from martsmith.operators.ordered import OrderedGroups
 from martsmith.operators.skew import lookup_join
-from martsmith.sizing import collect_few
+from martsmith.sizing import collect_few, is_small
+from martsmith.sources.scratch import materialize
 from martsmith.sources.table import Progress, Table
 
+# The shares of a backlog at which it can be cut short. A cut is off by at most one row in CUT_ACCURACY.
+CUT_SHARES = (0.001, 0.01, 0.1)
+CUT_ACCURACY = 10_000
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -55,6 +60,8 @@ def batch_ends(pending: DataFrame, feed: str, position: str, batch_limits: Seque
 
 def first_batches(pending: DataFrame, feed: str, position: str, batch_limits: Sequence[int]) -> DataFrame:
     """The rows of each feed's first batch, once per limit, with ``batch_limit`` and ``batch_end``."""
+    if not is_small(pending):
+        pending = materialize(_front_of_backlog(pending, feed, position, max(batch_limits)), "backlog")
     ends = batch_ends(pending, feed, position, batch_limits).where("batch_no = 0").drop("batch_no")
     return lookup_join(pending, ends, [feed]).where(f"{position} <= batch_end")
 
@@ -114,6 +121,16 @@ def copy_in_batches(
     return copied
 
 
+def _front_of_backlog(pending: DataFrame, feed: str, position: str, rows: int) -> DataFrame:
+    """A front part of each feed that surely holds its first ``rows`` rows, found without sorting the backlog."""
+    cuts = f"percentile_approx({position}, array{CUT_SHARES}, {CUT_ACCURACY})"
+    far_enough = " ".join(
+        f"WHEN count(*) * {share - 2 / CUT_ACCURACY}D >= {rows} THEN {cuts}[{i}]" for i, share in enumerate(CUT_SHARES)
+    )
+    bounds = summarize(pending, [feed], _bound=f"CASE {far_enough} ELSE max({position}) END")
+    return lookup_join(pending, materialize(bounds, "bounds"), [feed]).where(f"{position} <= _bound").drop("_bound")
+
+
 def _plan_batches(pending: DataFrame, feed: str, position: str, batch_rows: int | None) -> list[dict[str, str]]:
     """For each batch in turn, every feed's last position in it. One pass plans the whole backlog."""
     if batch_rows is None:

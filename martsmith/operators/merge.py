@@ -2,7 +2,7 @@
 
 Only files that hold a changed key are rewritten. Finding them reads nothing but the key columns, and
 merged rows are laid out by key range, so keys that no longer change settle into files that stay untouched.
-Keys must not be null.
+A table small enough for one task is simply rewritten. Keys must not be null.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from martsmith.operators.columns import summarize
 from martsmith.operators.latest import first_per_key, latest_per_key
-from martsmith.operators.skew import lookup_join
+from martsmith.operators.skew import lookup_join, narrowed_to
 from martsmith.sizing import is_small
 from martsmith.sources.scratch import materialize
 from martsmith.sources.table import Progress, Table
@@ -52,8 +52,10 @@ def insert_first(table: Table, rows: DataFrame, keys: Sequence[str], position: s
     come out of order.
     """
     firsts = first_per_key(rows, keys, [position])
-    if table.exists:
-        compared = firsts.join(table.read().selectExpr(*keys, f"{position} AS _stored"), list(keys), "left")
+    if table.exists and not is_small(table.read()):
+        # Rows that would lose are dropped now, so that they cause no file to be rewritten.
+        stored = narrowed_to(table.read().selectExpr(*keys, f"{position} AS _stored"), rows, keys)
+        compared = firsts.join(stored, list(keys), "left")
         firsts = compared.where(f"_stored IS NULL OR {position} < _stored").select(*rows.columns)
     merge(table, firsts, keys, lambda candidates: first_per_key(candidates, keys, [position]))
 

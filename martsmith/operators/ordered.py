@@ -59,13 +59,15 @@ class OrderedGroups:
     @classmethod
     def few(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Arrange a fixed handful of groups, or a single one without keys. All are sliced."""
+        if not keys:
+            rows, keys = derive(rows, _everything="0"), ["_everything"]
         return cls(keys, order, None, _slice(rows, keys, order))
 
     @property
     def rows(self) -> DataFrame:
         if self.sliced is None:
             return self.whole
-        sliced = self.sliced.drop("_slice")
+        sliced = self.sliced.drop("_slice", "_everything")
         return sliced if self.whole is None else self.whole.unionByName(sliced)
 
     def where(self, condition: str) -> OrderedGroups:
@@ -162,6 +164,5 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def _over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
-    partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
     order_by = f"ORDER BY {', '.join(order)}" if order else ""
-    return f"OVER ({partition_by} {order_by} {frame})"
+    return f"OVER (PARTITION BY {', '.join(partition)} {order_by} {frame})"

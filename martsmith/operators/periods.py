@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from martsmith.operators.columns import derive, summarize
 from martsmith.operators.ordered import OrderedGroups
 from martsmith.operators.skew import fan_out_join
-from martsmith.sizing import collect_few
 
 # Time is cut into cells of 2**12 seconds (68 minutes), or of 16, 256, ... times that for longer periods.
 FINEST_CELL_BITS = 12
@@ -71,11 +70,16 @@ def join_covering_periods(
         periods.where(f"{first_second} <= {last_second}"),
         _bits=f"cast({FINEST_CELL_BITS} + {BITS_PER_LEVEL} * {level} AS int)",
     )
-    scales = [bits for (bits,) in collect_few(periods.select("_bits").distinct(), 64)] or [FINEST_CELL_BITS]
+    scales, earliest, latest = periods.selectExpr(
+        "sort_array(collect_set(_bits))", f"min({first_second})", f"max({last_second})"
+    ).first()
+    if not scales:
+        return points.limit(0).join(periods.drop("_bits"), list(on))
     filed = derive(
         periods, _cell=f"explode(sequence(shiftright({first_second}, _bits), shiftright({last_second}, _bits)))"
     )
-    looking = derive(points, _bits=f"explode(array({', '.join(map(str, sorted(scales)))}))")
+    in_reach = points.where(f"{second} >= {earliest}L AND {second} <= {latest}L")
+    looking = derive(in_reach, _bits=f"explode(array({', '.join(map(str, scales))}))")
     looking = derive(looking, _cell=f"shiftright({second}, _bits)")
     joined = fan_out_join(looking, filed, [*on, "_bits", "_cell"])
     return joined.where(f"{second} >= {first_second} AND {second} <= {last_second}").drop("_bits", "_cell")

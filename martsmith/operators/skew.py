@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martsmith.operators.columns import derive, summarize
 from martsmith.sizing import is_broadcast_by_spark, is_small, task_rows
+from martsmith.sources.scratch import reusable
 
 # At most this many keys are split, which bounds the broadcast list of them. Any other key is processed in
 # one piece, and carries less than a ten-thousandth of the work.
@@ -22,6 +23,8 @@ MAX_HOT_KEYS = 10_000
 # A key is cut into no more parts than this many per shuffle partition.
 PARTS_PER_PARTITION = 4
 
+SALTS = ("_left_part", "_right_part")
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys with more rows than one task should hold, with that number as ``_weight``; None if there are none."""
@@ -41,31 +44,48 @@ def lookup_join(
     counted = rows if counted_in is None else counted_in
     hot = None if is_small(counted) or is_broadcast_by_spark(members) else hot_keys(counted, on)
     if hot is None:
-        return rows.join(members, list(on), how)
+        return rows.join(members if how == "inner" else narrowed_to(members, counted, on), list(on), how)
     parts = hot.selectExpr(*on, f"{_part_count(rows)} AS _left_parts", "1 AS _right_parts")
     left, right = _salted(rows, members, on, parts)
-    return left.join(right, [*on, "_left_part", "_right_part"], how).drop("_left_part", "_right_part")
+    return left.join(right, [*on, *SALTS], how).drop(*SALTS)
+
+
+def narrowed_to(members: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """As much of ``members`` as a join with ``rows`` needs.
+
+    Spark can't broadcast the left side of a left join, so a small batch would have all of a large table
+    shuffled. Where Spark can broadcast the batch's keys, they filter the table in its scan instead.
+    """
+    keys = rows.select(*on)
+    if is_small(members) or not is_broadcast_by_spark(keys):
+        return members
+    return members.join(keys, list(on), "left_semi")
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join in which both sides may have many rows per key.
+    """An inner join in which both sides may have many rows per key, spread by the size of its output.
 
     A key with too many matches for one task is cut into a grid of left and right parts, one cell per task.
     """
+    spark, right = left.sparkSession, narrowed_to(right, left, on)
     sizes = summarize(left, on, _left_rows="count(*)").join(summarize(right, on, _right_rows="count(*)"), list(on))
-    hot = _heaviest(derive(sizes, _weight="cast(_left_rows AS double) * _right_rows"))
-    if hot is None:
+    sizes = reusable(derive(sizes, _weight="cast(_left_rows AS double) * _right_rows"), "matches-per-key")
+    (matches,) = sizes.selectExpr("coalesce(sum(_weight), 0)").first()
+    if matches <= task_rows(spark):
         return left.join(right, list(on))
-    cells = _part_count(left)
-    # Cells with equally many rows from both sides copy the fewest rows.
-    left_parts = f"cast(least({cells}, ceil(sqrt({cells} * (_left_rows / _right_rows)))) AS int)"
-    parts = hot.selectExpr(
-        *on, f"{left_parts} AS _left_parts", f"cast(ceil({cells} / {left_parts}) AS int) AS _right_parts"
-    )
-    cell = [*on, "_left_part", "_right_part"]
-    # A stated partition count keeps Spark from merging cells that read little but write much.
-    left, right = (side.repartition(_shuffle_width(left), *cell) for side in _salted(left, right, on, parts))
-    return left.join(right, cell).drop("_left_part", "_right_part")
+
+    cell = list(on)
+    if (hot := _heaviest(sizes)) is not None:
+        cells = _part_count(left)
+        # Cells with equally many rows from both sides copy the fewest rows.
+        left_parts = f"cast(least({cells}, ceil(sqrt({cells} * (_left_rows / _right_rows)))) AS int)"
+        right_parts = f"cast(ceil({cells} / {left_parts}) AS int)"
+        parts = hot.selectExpr(*on, f"{left_parts} AS _left_parts", f"{right_parts} AS _right_parts")
+        left, right = _salted(left, right, on, parts)
+        cell += SALTS
+    # A stated partition count keeps Spark from merging tasks that read little but write much.
+    left, right = (side.repartition(_shuffle_width(left), *cell) for side in (left, right))
+    return left.join(right, cell).drop(*SALTS)
 
 
 def with_group_figures(rows: DataFrame, keys: Sequence[str], /, **figures: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from martsmith.operators.columns import derive
+from martsmith.operators.skew import narrowed_to
 from martsmith.sources.table import Table
 
 LANES = 65_536
@@ -24,7 +25,8 @@ def with_surrogate_ids(members: DataFrame, dimension: Table, natural_key: Sequen
     if dimension.exists:
         stored = dimension.read()
         (highest,) = stored.selectExpr("coalesce(max(id), 0)").first()
-        laned = laned.join(stored.selectExpr(*natural_key, "id AS _known"), list(natural_key), "left")
+        known = narrowed_to(stored.selectExpr(*natural_key, "id AS _known"), members, natural_key)
+        laned = laned.join(known, list(natural_key), "left")
     else:
         highest, laned = 0, derive(laned, _known="cast(NULL AS bigint)")
     turn = f"row_number() OVER (PARTITION BY _lane ORDER BY _known NULLS FIRST, {key}) - 1L"

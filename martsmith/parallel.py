@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,5 +18,5 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """
     in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(in_callers_job_group(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_callers_job_group(action)) for action in actions]
     return [action.result() for action in running]

@@ -1,6 +1,6 @@
 """The Data Vault of group activity: user and group hubs, the link between them, and its history.
 
-Keys are hashes of the business ids, so no table has to be joined to find another's key.
+Keys are computed from the business ids, so no table has to be joined to find another's key.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from martsmith.functions.keys import hash_key
+from martsmith.functions.keys import hash_key, pair_key
 from martsmith.functions.times import time_literal
 from martsmith.operators.audit import count_dangling_keys, count_repeated_keys, count_violations, enforce
 from martsmith.operators.columns import derive, summarize
@@ -24,7 +24,7 @@ LINK_KEY = "hk_l_user_group_activity"
 
 USER_KEY = f"{hash_key('user', 'user_id')} AS hk_user_id"
 GROUP_KEY = f"{hash_key('group', 'group_id')} AS hk_group_id"
-PAIR_KEY = f"{hash_key('user in group', 'user_id', 'group_id')} AS {LINK_KEY}"
+PAIR_KEY = f"{pair_key('user_id', 'group_id')} AS {LINK_KEY}"
 
 
 def created_groups(log: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from martsmith.operators.columns import derive, summarize
 from martsmith.operators.latest import latest_per_key
 from martsmith.operators.merge import merge
+from martsmith.operators.skew import narrowed_to
 from martsmith.sources.scratch import materialize
 from martsmith.sources.warehouse import Warehouse
 from martsmith.streaming.runner import Batch
@@ -47,7 +48,8 @@ class Counter:
         values = (f"{value} AS {name}" for name, value in self.columns.items())
         mentions = latest_per_key(items.selectExpr(*values, "object_id", "msg_offset"), pair, ["msg_offset"])
         if counted.exists:
-            mentions = mentions.join(derive(counted.read(), order_cnt="0L"), pair, "left").fillna(1, ["order_cnt"])
+            repeats = derive(narrowed_to(counted.read(), reports, ["object_id"]), order_cnt="0L")
+            mentions = mentions.join(repeats, pair, "left").fillna(1, ["order_cnt"])
         else:
             mentions = derive(mentions, order_cnt="1L")
         mentions = materialize(mentions, "mentions")

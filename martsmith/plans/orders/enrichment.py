@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+import time
+from collections.abc import Callable
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.operators.columns import derive_once
 from martsmith.operators.skew import lookup_join
-from martsmith.parallel import side_by_side
 from martsmith.plans.orders.messages import ENRICHED_ORDER, RAW_ORDER
 from martsmith.plans.settlement.documents import USER_FIELDS, current_documents
 from martsmith.sizing import is_broadcast_by_spark
-from martsmith.sources.scratch import materialize, reusable
+from martsmith.sources.scratch import reusable
+from martsmith.sources.warehouse import Warehouse
 from martsmith.streaming.topics import MESSAGE_COLUMNS
 
+MAX_AGE = timedelta(minutes=15)
 RESTAURANT_FIELDS = "name string, menu array<struct<_id: string, name: string, category: string>>"
 
 NEGATIVE_AMOUNT = "if(cost < 0 OR payment < 0, 'negative_amount', NULL)"
@@ -24,28 +28,19 @@ UNKNOWN_NAME = """CASE
     WHEN exists(products, product -> product.name IS NULL OR product.category IS NULL) THEN 'unknown_product' END"""
 
 
-@dataclass(frozen=True)
 class Catalog:
-    """The current users, and the current restaurants with their menus."""
+    """The current users, and the current restaurants with their menus.
 
-    users: DataFrame
-    restaurants: DataFrame
+    ``read_documents`` is called for the first batch, and again whenever the copy is older than ``max_age``.
+    The copy lies in scratch space, where Spark knows its size. One catalog serves one stream.
+    """
 
-    @classmethod
-    def snapshot(cls, documents: DataFrame) -> Catalog:
-        """Read the documents once, for all the batches of a run."""
-        users = current_documents(documents, "users", USER_FIELDS).selectExpr(
-            "object_id AS user_id", "name AS user_name", "login AS user_login"
-        )
-        restaurants = current_documents(documents, "restaurants", RESTAURANT_FIELDS).selectExpr(
-            "object_id AS restaurant_id",
-            "name AS restaurant_name",
-            "menu._id AS dish_ids",
-            "menu.name AS dish_names",
-            "menu.category AS dish_categories",
-        )
-        spark = documents.sparkSession
-        return cls(*side_by_side(spark, lambda: materialize(users, "users"), lambda: materialize(restaurants, "menus")))
+    def __init__(self, spark: SparkSession, read_documents: Callable[[], DataFrame], max_age: timedelta = MAX_AGE):
+        self._read_documents = read_documents
+        self._max_age = max_age
+        self._store = Warehouse(spark)
+        self._copy: dict[str, DataFrame] = {}
+        self._fresh_until = -math.inf
 
     def check(self, messages: DataFrame) -> DataFrame:
         """Every raw order message with the columns of an enriched order, and the first ``reason`` against it.
@@ -53,14 +48,32 @@ class Catalog:
         A menu is one document, so it comes with its restaurant's row and dishes are looked up inside that
         row. Orders never have to be taken apart into items and put together again.
         """
+        users, restaurants = self._users_and_restaurants()
         orders = RAW_ORDER.read(messages)
-        if not (is_broadcast_by_spark(self.users) and is_broadcast_by_spark(self.restaurants)):
+        if not (is_broadcast_by_spark(users) and is_broadcast_by_spark(restaurants)):
             orders = reusable(orders, "orders")
-        named = lookup_join(orders, self.users, ["user_id"], "left")
-        named = lookup_join(named, self.restaurants, ["restaurant_id"], "left", counted_in=orders)
+        named = lookup_join(orders, users, ["user_id"], "left")
+        named = lookup_join(named, restaurants, ["restaurant_id"], "left", counted_in=orders)
         places = "transform(items, item -> cast(array_position(dish_ids, item.id) AS int) - 1)"
         product = """struct(item.id AS id, item.price AS price, item.quantity AS quantity,
             get(dish_names, place) AS name, get(dish_categories, place) AS category)"""
         enriched = derive_once(named, "products", f"zip_with(items, {places}, (item, place) -> {product})")
         reason = f"coalesce(reason, {NEGATIVE_AMOUNT}, {UNKNOWN_NAME}) AS reason"
         return enriched.selectExpr(*MESSAGE_COLUMNS, *ENRICHED_ORDER.required, *ENRICHED_ORDER.optional, reason)
+
+    def _users_and_restaurants(self) -> tuple[DataFrame, DataFrame]:
+        if time.monotonic() >= self._fresh_until:
+            documents = self._read_documents()
+            users = current_documents(documents, "users", USER_FIELDS).selectExpr(
+                "object_id AS user_id", "name AS user_name", "login AS user_login"
+            )
+            restaurants = current_documents(documents, "restaurants", RESTAURANT_FIELDS).selectExpr(
+                "object_id AS restaurant_id",
+                "name AS restaurant_name",
+                "menu._id AS dish_ids",
+                "menu.name AS dish_names",
+                "menu.category AS dish_categories",
+            )
+            self._copy = self._store.refresh_all({"users": users, "restaurants": restaurants})
+            self._fresh_until = time.monotonic() + self._max_age.total_seconds()
+        return self._copy["users"], self._copy["restaurants"]

@@ -163,7 +163,7 @@ def product_recommendations(
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    return Catalog.snapshot(read_raw(spark, data_dir, "source_documents"))
+    return Catalog(spark, lambda: read_raw(spark, data_dir, "source_documents"))
 
 
 def _checked_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,13 @@ from martsmith.sources.warehouse import Warehouse
 
 
 def orders_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders with their status restored from the log, also offered as the view ``analysis_orders``.
+    """Orders with their status restored from the log. They replace the view ``analysis_orders``.
 
-    The two sources are offered as ``analysis_shop_orders`` and ``analysis_order_status_log``.
+    The two sources are offered as views too.
     """
-    sources = [offer_raw_view(spark, data_dir, name, f"analysis_{name}") for name in ("shop_orders", "order_status_log")]
-    with_latest_status(*sources).createOrReplaceTempView("analysis_orders")
+    orders = offer_raw_view(spark, data_dir, "shop_orders", "analysis_shop_orders")
+    log = offer_raw_view(spark, data_dir, "order_status_log", "analysis_order_status_log")
+    with_latest_status(orders, log).createOrReplaceTempView("analysis_orders")
     return spark.table("analysis_orders")
 
 

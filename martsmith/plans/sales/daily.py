@@ -17,7 +17,7 @@ from martsmith.operators.columns import summarize
 from martsmith.operators.merge import replace_where
 from martsmith.parallel import side_by_side
 from martsmith.plans.sales.retention import PERIOD_OF_FACT, RETENTION_MART, weekly_retention
-from martsmith.plans.sales.staging import STAGING, FileSet, stage
+from martsmith.plans.sales.staging import STAGING, FileSet, newest_file, stage
 from martsmith.plans.sales.star import CITIES, CUSTOMERS, ITEMS, fact_table, sales_facts
 from martsmith.sizing import collect_few
 from martsmith.sources.warehouse import Warehouse
@@ -28,8 +28,8 @@ FILE_LOG_COLUMNS = pa.schema({"file_date": pa.date32(), "lines_read": pa.int64()
 
 def run_days(lines: DataFrame, warehouse: Warehouse, first_day: date | None = None, last_day: date = date.max) -> None:
     """Load the files of a range of run dates together; without ``first_day``, those after the last finished day."""
-    file_log, finished = warehouse.table(FILE_LOG), last_finished_day(warehouse)
-    first_day = first_day or finished + timedelta(days=1)
+    file_log = warehouse.table(FILE_LOG)
+    first_day = first_day or newest_file(file_log) + timedelta(days=1)
     lines = lines.where(f"file_date >= DATE '{first_day}' AND file_date <= DATE '{last_day}'")
     files = FileSet.of(lines)
     if file_log.exists and not files.lines_read:
@@ -41,13 +41,12 @@ def run_days(lines: DataFrame, warehouse: Warehouse, first_day: date | None = No
     _load_facts_and_mart(sales_facts(staged), weeks, files, warehouse)
 
     counts = pa.table([list(files.lines_read), list(files.lines_read.values())], schema=FILE_LOG_COLUMNS)
-    progress = {"finished_day": max([finished, *files.lines_read]).isoformat()}
-    replace_where(file_log, files.condition, warehouse.spark.createDataFrame(counts).coalesce(1), progress)
+    files.swap_into(file_log, warehouse.spark.createDataFrame(counts).coalesce(1))
 
 
 def last_finished_day(warehouse: Warehouse) -> date:
     """The newest run date whose file went through every step."""
-    return date.fromisoformat(warehouse.table(FILE_LOG).progress.get("finished_day", date.min.isoformat()))
+    return newest_file(warehouse.table(FILE_LOG))
 
 
 def load_report(warehouse: Warehouse) -> DataFrame:
@@ -79,9 +78,9 @@ def _load_facts_and_mart(new_facts: DataFrame, weeks: set[str], files: FileSet,
     facts, mart = fact_table(warehouse), warehouse.table(RETENTION_MART)
     # After a stop between the two commits, or another job's load of the facts, any week may be out of date.
     in_step = mart.progress.get("fact_version", 0) == facts.version
-    if facts.exists:
+    if files.may_be_in(facts):
         weeks = weeks | _weeks_of(facts.read().where(files.condition))
-    replace_where(facts, files.condition, new_facts)
+    files.swap_into(facts, new_facts)
 
     listed = ", ".join(f"'{week}'" for week in sorted(weeks)) or "NULL"
     progress = {"fact_version": facts.version}

@@ -19,6 +19,7 @@ from martsmith.sources.warehouse import Warehouse
 
 STAGING = "sales/stg_order_log"
 REJECTS = "sales/stg_order_log_rejects"
+NEWEST_FILE = "newest_file"
 
 # Files from before refunds existed have no status column; everything in them was shipped.
 DEFAULT_STATUS = "shipped"
@@ -48,6 +49,22 @@ class FileSet:
         days = ", ".join(f"DATE '{day}'" for day in self.lines_read)
         return f"file_date IN ({days})" if days else "false"
 
+    def may_be_in(self, table: Table) -> bool:
+        """False if all these files are newer than any that ``table`` was loaded from, as on an ordinary day."""
+        return any(day <= newest_file(table) for day in self.lines_read)
+
+    def swap_into(self, table: Table, rows: DataFrame) -> str:
+        """Store ``rows`` in the place of those from any earlier load of these files. Returns the path written."""
+        progress = {NEWEST_FILE: max([newest_file(table), *self.lines_read]).isoformat()}
+        if self.may_be_in(table):
+            return replace_where(table, self.condition, rows, progress)
+        return table.append(rows, progress)
+
+
+def newest_file(table: Table) -> date:
+    """No row of ``table`` comes from a later file than this."""
+    return date.fromisoformat(table.progress.get(NEWEST_FILE, date.min.isoformat()))
+
 
 def staged_lines(lines: DataFrame) -> DataFrame:
     """The first line of each sale number within its file, with the default status filled in.
@@ -62,7 +79,7 @@ def staged_lines(lines: DataFrame) -> DataFrame:
 def stage(lines: DataFrame, files: FileSet, warehouse: Warehouse) -> DataFrame:
     """Store the ``files``' lines in the place of any earlier load of them. Returns the lines staged."""
     table = warehouse.table(STAGING, Layout(sort_by=["file_date"]))
-    written = replace_where(table, files.condition, staged_lines(lines))
+    written = files.swap_into(table, staged_lines(lines))
     return table.read([written]).where(files.condition)
 
 
@@ -76,6 +93,6 @@ def stage_files(files_path: str, warehouse: Warehouse) -> DataFrame:
     side_by_side(
         warehouse.spark,
         lambda: stage(readable(lines), files, warehouse),
-        lambda: replace_where(warehouse.table(REJECTS), files.condition, unreadable(lines, "file_date")),
+        lambda: files.swap_into(warehouse.table(REJECTS), unreadable(lines, "file_date")),
     )
     return warehouse.read(STAGING)

@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from martsmith.functions.times import date_key, iso_week, month_start, week_start
-from martsmith.operators.columns import derive, summarize
+from martsmith.operators.columns import derive
 from martsmith.operators.latest import latest_per_key
 from martsmith.operators.merge import insert_absent, replace_where
 from martsmith.operators.skew import with_group_figures
+from martsmith.plans.sales.staging import NEWEST_FILE
 from martsmith.sources.layout import Layout
 from martsmith.sources.scratch import reusable
 from martsmith.sources.table import Table
@@ -68,7 +69,7 @@ def load_sale_days(facts: Table, staged: DataFrame, first_day: date = date.min,
     """Replace the facts of a range of sale days, whichever files brought them. Other days stay as they are."""
     low, high = (day.year * 10000 + day.month * 100 + day.day for day in (first_day, last_day))
     in_range = f"date_id BETWEEN {low} AND {high}"
-    replace_where(facts, in_range, sales_facts(staged).where(in_range))
+    replace_where(facts, in_range, sales_facts(staged).where(in_range), {NEWEST_FILE: date.max.isoformat()})
 
 
 def calendar(lines: DataFrame) -> DataFrame:

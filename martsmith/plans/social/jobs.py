@@ -21,8 +21,9 @@ from martsmith.streaming.runner import Pace
 
 def geo_events_ods(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refile all raw events by type and day, so that later jobs can skip what they don't need."""
-    layout = Layout(partition_by=["event_type", "date"])
-    return flattened(Warehouse(spark, warehouse_dir).refresh("social/events", _events(spark, data_dir), layout))
+    events = _events(spark, data_dir)
+    layout = Layout(partition_by=["event_type", "date"]).fitted_to(events)
+    return flattened(Warehouse(spark, warehouse_dir).refresh("social/events", events, layout))
 
 
 def geo_nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:

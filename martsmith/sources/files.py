@@ -54,9 +54,15 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._at(draft), target):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
+
+class OwnFolder(Folder):
+    """A folder that this run creates, and the only kind that it removes: at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
         self._fs.mkdirs(self._at(""))
         self._fs.deleteOnExit(self._at(""))
+
+    def remove(self) -> None:
+        self._fs.delete(self._at(""), True)
+        self._fs.cancelDeleteOnExit(self._at(""))

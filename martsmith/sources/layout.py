@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from martsmith.sizing import is_small
 
+FILES_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -22,6 +24,18 @@ class Layout:
     sort_by: Sequence[str] = ()
     regroup: bool = True
 
+    def fitted_to(self, scan: DataFrame) -> Layout:
+        """This layout without its shuffle, if each task of ``scan`` already holds only a few partitions.
+
+        That is so for a source that is filed in order of a partition column. Finding out reads only those columns.
+        """
+        if is_small(scan):
+            return self
+        pieces = scan.selectExpr("spark_partition_id() AS task", f"struct({', '.join(self.partition_by)}) AS part")
+        counts = pieces.distinct().selectExpr("count(*)", "count(DISTINCT task)", "count(DISTINCT part)")
+        files, tasks, partitions = counts.first()
+        return replace(self, regroup=files > partitions + FILES_PER_TASK * tasks)
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition_by and self.regroup:
             rows = self._regrouped(rows)

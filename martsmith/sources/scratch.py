@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.sizing import is_small
-from martsmith.sources.files import Folder
+from martsmith.sources.files import OwnFolder
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = Lock()
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,15 +30,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own scratch folder, which goes when the application ends."""
-    shared = shared_folder(spark)
-    run = (spark.sparkContext.applicationId, shared)
-    with _run_folders_lock:
-        if run not in _run_folders:
-            folder = Folder(spark, f"{shared}/martsmith-{uuid4().hex}")
-            folder.create_for_this_run()
-            _run_folders[run] = folder.path
-    return f"{_run_folders[run]}/{label}-{uuid4().hex[:12]}"
+    """An unused path that lasts until the enclosing `short_lived_scratch` ends, or else the application."""
+    return f"{_short_lived_folder.get() or _run_folder(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the enclosed work makes, so that a stream doesn't pile them up."""
+    folder = OwnFolder(spark, _run_folder(spark), "batch")
+    outer = _short_lived_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -50,3 +59,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def reusable(rows: DataFrame, label: str) -> DataFrame:
     """Prepare deterministic ``rows`` for several readers: materialized, unless computing them again is cheaper."""
     return rows if is_small(rows) else materialize(rows, label)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    run = (spark.sparkContext.applicationId, shared)
+    with _run_folders_lock:
+        if run not in _run_folders:
+            _run_folders[run] = OwnFolder(spark, shared, "martsmith").path
+        return _run_folders[run]

@@ -9,6 +9,7 @@ write to a table.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -44,9 +45,8 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()):
         self.spark = spark
         self._folder = Folder(spark, path)
-        commits = self._folder.glob("_commits/*.json")
-        self._commit = Commit(**json.loads(self._folder.read_text(commits[-1]))) if commits else Commit()
-        self._partition_by = tuple(self._commit.partition_by if commits else layout.partition_by)
+        self._commit = _newest_commit(self._folder)
+        self._partition_by = tuple(self._commit.partition_by if self.exists else layout.partition_by)
         self._layout = replace(layout, partition_by=self._partition_by)
         self._listed: DataFrame | None = None
 
@@ -133,10 +133,23 @@ class Table:
         commit = Commit(
             version, schema.jsonValue(), self._partition_by, [*kept, load], {**self.progress, **(progress or {})}
         )
-        self._folder.create_text(f"_commits/{version:012d}.json", json.dumps(asdict(commit)))
+        self._folder.create_text(_commit_file(version), json.dumps(asdict(commit)))
         self._commit, self._listed = commit, None
         return load
 
 
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:012d}.json"
+
+
+def _newest_commit(folder: Folder) -> Commit:
+    """Versions have no gaps, so the newest is found by bisection, however long a stream has been committing."""
+    missing = 1
+    while folder.exists(_commit_file(missing)):
+        missing *= 2
+    newest = bisect_left(range(missing), True, missing // 2 + 1, key=lambda n: not folder.exists(_commit_file(n))) - 1
+    return Commit(**json.loads(folder.read_text(_commit_file(newest)))) if newest else Commit()
+
+
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from martsmith.sources.scratch import short_lived_scratch
 from martsmith.sources.table import Progress, Table
 from martsmith.sources.warehouse import Warehouse
 
@@ -72,7 +73,8 @@ def run_stream(
         spark = batch_rows.sparkSession
         # The id lives in the checkpoint: it survives restarts, and a fresh checkpoint gets a fresh one.
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load(Batch(batch_rows, stream_id, number, Warehouse(spark, warehouse.root)))
+        with short_lived_scratch(spark):
+            load(Batch(batch_rows, stream_id, number, Warehouse(spark, warehouse.root)))
 
     writer = rows.writeStream.foreachBatch(on_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)

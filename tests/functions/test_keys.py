@@ -3,7 +3,7 @@ import uuid
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martsmith.functions.keys import hash_key, uuid5
+from martsmith.functions.keys import hash_key, pair_key, uuid5
 from tests.building import frame
 
 
@@ -19,3 +19,9 @@ def test_hash_keys_depend_on_order_nulls_and_kind(spark):
     pairs = frame(spark, "a bigint, b bigint", [(1, 2), (2, 1), (1, None), (None, 1), (None, None)])
     keys = pairs.selectExpr(hash_key("pair", "a", "b"), hash_key("other", "a", "b")).collect()
     assert len({key for row in keys for key in row}) == 10
+
+
+def test_pair_keys_differ_on_both_sides_of_what_can_be_packed(spark):
+    ids = [-(2**63), -1, 0, 1, 2**31 - 1, 2**31, 2**32 - 1, 2**32, 2**63 - 1]
+    pairs = frame(spark, "a bigint, b bigint", [(a, b) for a in ids for b in ids])
+    assert pairs.selectExpr(pair_key("a", "b")).distinct().count() == len(ids) ** 2

@@ -1,8 +1,9 @@
 import random
 from itertools import pairwise
+from unittest import mock
 
 from martsmith.operators.graph import connected_components, trace_to_roots
-from tests.building import bag, frame
+from tests.building import bag, frame, settings
 
 
 def test_components_of_a_long_path_a_star_and_a_ring(spark, either_plan):
@@ -18,12 +19,22 @@ def test_no_edges_give_no_components(spark):
 
 
 def test_roots_are_found_at_any_depth_and_cycles_have_none(spark, either_plan):
-    chain = [("chain", node, node - 1 if node else None) for node in range(70)]
+    line = random.Random(5).sample(range(2**60, 2**60 + 1000), 70)
+    chain = [("chain", node, parent) for parent, node in pairwise([None, *line])]
     fan = [("fan", node, 5 if node != 5 else None) for node in range(40)]
-    cycles = [("cycle", 0, 0), ("cycle", 1, 2), ("cycle", 2, 3), ("cycle", 3, 1), ("cycle", 4, 3)]
+    ring = [("ring", node, parent) for parent, node in pairwise([line[30], *line])]
+    cycles = [*ring, ("loop", 0, 0), ("loop", 1, 0)]
     traced = trace_to_roots(frame(spark, "tree string, node bigint, parent bigint", chain + fan + cycles), ["tree"])
     assert bag(traced) == bag(
-        [("chain", node, 0, node) for node in range(70)]
+        [("chain", node, line[0], depth) for depth, node in enumerate(line)]
         + [("fan", node, 5, int(node != 5)) for node in range(40)]
-        + [("cycle", node, None, None) for node in range(5)]
+        + [(tree, node, None, None) for tree, node, _ in cycles]
     )
+
+
+def test_a_task_may_work_through_its_rows_in_several_blocks(spark):
+    nodes = frame(spark, "node bigint, parent bigint", [(node, node - 1 if node else None) for node in range(40)])
+    short_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}
+    with mock.patch("martsmith.operators.graph.BLOCK_ROWS", 15), settings(spark, short_batches):
+        assert bag(trace_to_roots(nodes)) == bag([(node, 0, node) for node in range(40)])
+        assert bag(connected_components(nodes.toDF("a", "b")), "component") == {(0,): 40}

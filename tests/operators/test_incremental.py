@@ -25,6 +25,12 @@ def test_a_batch_never_ends_between_equal_positions(spark, either_plan):
     }
 
 
+def test_the_first_batch_of_a_long_backlog_is_exact(spark, tiny_tasks):
+    pending = spark.range(200_000).selectExpr("if(id % 50 = 0, 'rare', 'busy') AS feed", "id * id AS id")
+    for limit in (1, 150, 3_000):
+        assert bag(first_batches(pending, "feed", "id", [limit]), "feed") == {("rare",): limit, ("busy",): limit}
+
+
 def test_a_batch_limit_must_be_positive(spark):
     with pytest.raises(ValueError):
         batch_ends(frame(spark, FEEDS, []), "feed", "id", [0])
@@ -35,7 +41,8 @@ def test_a_stopped_copy_resumes_after_its_last_stored_batch(spark, warehouse):
     stored = []
 
     def copy(store) -> int:
-        return copy_in_batches(frame(spark, FEEDS, rows), LoadState(warehouse.table("state")), store, "feed", "id", -1, 2)
+        state = LoadState(warehouse.table("state"))
+        return copy_in_batches(frame(spark, FEEDS, rows), state, store, "feed", "id", start=-1, batch_rows=2)
 
     def store_one(batch) -> None:
         if stored:

@@ -39,6 +39,13 @@ def test_lookup_join_spreads_a_hot_key(spark, facts, tiny_tasks):
     assert largest_task_share(lookup_join(facts, members, ["key"], "left")) < 1 / 4
 
 
+def test_a_small_batch_filters_a_large_table_before_it_is_shuffled(spark, facts):
+    members = spark.range(100, 5_000_000).selectExpr("id AS key", "id * 2 AS doubled")
+    joined = lookup_join(facts, members, ["key"], "left")
+    assert "LeftSemi, BuildRight" in plan_of(joined)
+    assert bag(joined) == bag(facts, "key", "fact", "if(key >= 100, key * 2, NULL)")
+
+
 def test_fan_out_join_spreads_a_key_that_is_hot_on_both_sides(facts, tiny_tasks):
     others = facts.where("fact % 3 = 0").toDF("key", "other")
     joined = fan_out_join(facts, others, ["key"])

@@ -49,7 +49,8 @@ def test_vault_is_filed_by_load_day_and_counts_the_rows_left_out(spark, sources,
 
 def test_staging_sets_bad_lines_aside_and_replaces_the_last_load(warehouse, tmp_path):
     # The broken line is made up for the test.
-    lines = ["group_id,user_id,user_id_from,event,datetime", *["1,2,, Add ,2022-01-01 10:00:00"] * 2, ",,,,", "x,2,,add,"]
+    lines = ["group_id,user_id,user_id_from,event,datetime", ",,,,", "x,2,,add,"]
+    lines += ["1,2,, Add ,2022-01-01 10:00:00"] * 2
     (tmp_path / "log.csv").write_text("\n".join(lines))
     for _ in range(2):
         staged = storage.stage_log_files(str(tmp_path / "log.csv"), warehouse)
@@ -59,7 +60,8 @@ def test_staging_sets_bad_lines_aside_and_replaces_the_last_load(warehouse, tmp_
 
 def test_regrouping_equals_a_fresh_load_and_rewrites_only_aged_partitions(spark, sources, warehouse):
     days = ["2020-07-01", "2021-01-05", "2021-11-30", "2022-02-28", "2022-03-01", "2022-03-31", "2022-11-01"]
-    log = [(group, user, None, "add", day and at(day)) for day in (*days, None) for group, user in ((2, 1), (1, 2), (1, 1))]
+    members = [(2, 1), (1, 2), (1, 1)]
+    log = [(*member, None, "add", day and at(day)) for day in (*days, None) for member in members]
     sources.add("group_log", log * 2)
     jobs.group_log_tiered_layout(spark, sources.dir, warehouse.root)
     table = storage.tiered_log(warehouse)

@@ -1,11 +1,14 @@
 import json
 from collections import Counter, defaultdict
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
 from martsmith.plans.orders import counters, jobs, sql, vault_views
+from martsmith.plans.orders.enrichment import Catalog
 from martsmith.plans.orders.staging import STAGING
+from martsmith.sources.raw import read_raw
 from martsmith.streaming.topics import FolderTopic, LandedTopic
 from tests.building import at, bag, forget_last_batches, interleaved_parts, stopped_before_commit_of
 from tests.comparison import assert_matches_sql, run_sql
@@ -132,6 +135,16 @@ def test_a_rejected_message_gets_the_first_reason_that_applies(spark, service):
     assert rejected == bag([(offset, case[1]) for offset, case in enumerate(cases)])
 
 
+@pytest.mark.parametrize(("max_age", "reason"), [(timedelta(hours=1), "unknown_user"), (timedelta(0), None)])
+def test_the_catalog_learns_of_a_new_user_once_its_copy_is_too_old(spark, service, max_age, reason):
+    service.add_messages("orders", {1: order(1, user={"id": "newcomer"})})
+    messages = LandedTopic(service.dir, "orders").read(spark)
+    catalog = Catalog(spark, lambda: read_raw(spark, service.dir, "source_documents"), max_age)
+    assert catalog.check(messages).first().reason == "unknown_user"
+    service.add_documents(("users", "newcomer", "2022-03-01", {"name": "Bo"}))
+    assert catalog.check(messages).first().reason == reason
+
+
 def test_staging_wants_a_payload_object_but_does_not_look_into_it(spark, service, warehouse):
     payloads = [{"cost": "much"}, None, [1], '{"cost": 1}']
     service.add_messages("orders", {n: {**order(n), "payload": payload} for n, payload in enumerate(payloads)})
@@ -144,8 +157,8 @@ def test_a_status_that_returns_adds_no_row_and_categories_are_the_orders_own(spa
     for hour, status in enumerate(("CLOSED", "CANCELLED", "CLOSED")):
         service.add_messages("orders", {hour: order(1, status, ("soup", "pie"))}, received=f"2022-03-01 1{hour}:00")
     service.add_messages("orders", {9: order(2, restaurant={"id": "bar"})})
-    current = bag(jobs.vault_current_orders(spark, service.dir), "order_id", "status", "product_count", "category_count")
-    assert current == bag([(1, "CANCELLED", 2, 1), (2, "CLOSED", 1, 1)])
+    current = jobs.vault_current_orders(spark, service.dir)
+    assert bag(current, "status", "product_count", "category_count") == bag([("CANCELLED", 2, 1), ("CLOSED", 1, 1)])
 
 
 def test_an_order_counts_once_across_batches_and_a_cancellation_takes_nothing_back(spark, service):

@@ -73,5 +73,5 @@ def test_identical_customers_share_one_cluster(spark, sources):
 
 def test_there_is_no_share_of_a_revenue_of_zero(spark, sources):
     sources.add("shop_orders", [order(1, 8, -10), order(2, 7, 5), order(3, 6, 5)])
-    ranking = bag(jobs.customer_spend_rank(spark, sources.dir), "user_id", "spend_rank", "running_cost", "running_share")
+    ranking = bag(jobs.customer_spend_rank(spark, sources.dir).drop("total_cost"))
     assert ranking == bag([(6, 1, 5, None), (7, 2, 10, None), (8, 3, 0, None)])

@@ -138,7 +138,12 @@ def test_late_corrections_keep_the_published_name_and_survive_a_stop(spark, sour
     assert bag(warehouse.read(report.REPORT)) == published
     merged = jobs.settlement_late_corrections(spark, sources.dir, warehouse.root)
     assert bag(merged, "day(settlement_date)", "restaurant_name", "restaurant_reward_sum", "merge_action") == bag(
-        [(1, "Inn", 65, "stale"), (2, "Inn", 130, "updated"), (3, "Inn", 65, "unchanged"), (4, "Tavern", 65, "inserted")]
+        [
+            (1, "Inn", 65, "stale"),
+            (2, "Inn", 130, "updated"),
+            (3, "Inn", 65, "unchanged"),
+            (4, "Tavern", 65, "inserted"),
+        ]
     )
 
 

@@ -167,7 +167,8 @@ def test_heavy_senders_are_found_among_far_more_senders_than_the_sketch_holds(sp
 
 def test_ranking_lists_every_suggestion_from_both_sides_best_first(spark, data_dir):
     ranked = sorted(jobs.friend_candidate_ranking(spark, data_dir).collect())
-    pairs = [(row["user_left"], row["user_right"]) for row in run_sql(data_dir, sql.GEO_FRIEND_RECOMMENDATIONS).to_pylist()]
+    suggested = run_sql(data_dir, sql.GEO_FRIEND_RECOMMENDATIONS).to_pylist()
+    pairs = [(row["user_left"], row["user_right"]) for row in suggested]
     assert bag([(row.user_id, row.candidate_id) for row in ranked]) == bag(pairs + [pair[::-1] for pair in pairs])
     for before, row in zip(ranked, ranked[1:]):
         follows = row.user_id == before.user_id

@@ -1,10 +1,12 @@
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
 from martsmith.parallel import side_by_side
 from martsmith.sizing import collect_few, is_broadcast_by_spark, is_small
-from martsmith.sources.scratch import materialize, shared_folder
+from martsmith.sources.scratch import materialize, shared_folder, short_lived_scratch
 
 
 def test_materialized_rows_lie_in_the_shared_folder_and_no_longer_change(spark):
@@ -13,6 +15,14 @@ def test_materialized_rows_lie_in_the_shared_folder_and_no_longer_change(spark):
     assert rows.select("now").collect() == rows.select("now").collect()
 
 
+def test_short_lived_scratch_takes_only_its_own_tables_with_it(spark):
+    tables = [materialize(spark.range(1), "before")]
+    with short_lived_scratch(spark):
+        tables += side_by_side(spark, lambda: materialize(spark.range(1), "during"))
+    tables.append(materialize(spark.range(1), "after"))
+    assert [Path(urlparse(table.inputFiles()[0]).path).exists() for table in tables] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

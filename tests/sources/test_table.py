@@ -24,6 +24,18 @@ def test_of_two_writers_from_one_version_the_second_fails(spark, warehouse):
     assert warehouse.read("numbers").count() == 1
 
 
+def test_a_new_handle_finds_the_newest_version(spark, warehouse):
+    for version in range(10):
+        assert warehouse.table("numbers").version == version
+        warehouse.table("numbers").append(spark.range(0))
+
+
+def test_rows_are_regrouped_only_if_every_task_holds_many_partitions(spark, tiny_tasks):
+    by_day, rows = Layout(partition_by=["day"]), spark.range(10_000, numPartitions=4)
+    assert by_day.fitted_to(rows.selectExpr("id % 100 AS day")).regroup
+    assert not by_day.fitted_to(rows.selectExpr("id DIV 100 AS day")).regroup
+
+
 def test_a_reader_keeps_the_version_that_it_started_with(spark, warehouse):
     table = warehouse.table("numbers")
     table.append(spark.range(3))

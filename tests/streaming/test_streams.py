@@ -1,7 +1,9 @@
+from unittest import mock
+
 import pytest
 
 from martsmith.streaming.runner import Pace, run_stream
-from martsmith.streaming.topics import MESSAGE, FolderTopic, from_kafka_records, to_kafka_records
+from martsmith.streaming.topics import MESSAGE, FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from tests.building import at, bag, forget_last_batches, frame, stopped_before_commit_of
 
 ARRIVAL = at("2022-03-13 02:30:00.250")
@@ -66,3 +68,13 @@ def test_kafka_records_keep_their_origin_or_take_the_brokers_position(spark):
     assert bag(from_kafka_records(records.selectExpr(*consumed, "headers"))) == bag([(2**40, ARRIVAL, '"é"')])
     foreign = records.selectExpr(*consumed, "if(false, headers, NULL) AS headers")
     assert bag(from_kafka_records(foreign)) == bag([(2 * 2**16 + 3, at("1970-01-01 00:01"), '"é"')])
+
+
+def test_a_kafka_topic_is_read_from_its_start_in_bounded_batches():
+    # The broker's address is made up for the test.
+    session, broker = mock.Mock(), {"kafka.bootstrap.servers": "broker.example:9092"}
+    KafkaTopic("orders", broker).stream(session, Pace(batch_messages=100))
+    session.readStream.format.assert_called_once_with("kafka")
+    session.readStream.format().options.assert_called_once_with(
+        subscribe="orders", includeHeaders=True, startingOffsets="earliest", maxOffsetsPerTrigger=100, **broker
+    )
