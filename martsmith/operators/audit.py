@@ -38,10 +38,24 @@ def count_repeated_keys(rule: str, rows: DataFrame, keys: Sequence[str]) -> Data
     return count_violations(summarize(rows, keys, _rows="count(*)"), {rule: "_rows > 1"})
 
 
-def count_dangling_keys(rule: str, rows: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like `count_violations`, for the rows whose ``keys`` are null or not among ``parents``."""
-    dangling = summarize(rows, keys, _rows="count(*)").join(parents, list(keys), "left_anti")
-    return count_violations(dangling, {rule: "true"}, weight="_rows")
+def count_broken_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Like `count_violations`, for bigint foreign keys of ``rows``, each with the parent table that it points to.
+
+    ``repeated <key>`` counts the values that the parent has more than once, and ``unknown <key>`` the rows
+    whose value is null or not in the parent. All keys are stacked, so one shuffle checks them all.
+    """
+    pointers = ", ".join(f"'{key}', {key}, false" for key in parents)
+    stacked = reduce(
+        DataFrame.union,
+        (parent.selectExpr(f"'{key}'", key, "true") for key, parent in parents.items()),
+        rows.selectExpr(f"stack({len(parents)}, {pointers}) AS (key, value, in_parent)"),
+    )
+    values = summarize(stacked, ["key", "value"], owners="count_if(in_parent)", users="count_if(NOT in_parent)")
+    findings = values.selectExpr(
+        """stack(2, 'repeated ' || key, if(owners > 1, 1L, 0L),
+            'unknown ' || key, if(owners = 0 OR value IS NULL, users, 0L)) AS (rule, violations)"""
+    )
+    return summarize(findings, ["rule"], violations="sum(violations)")
 
 
 def enforce(counts: Iterable[DataFrame]) -> None:

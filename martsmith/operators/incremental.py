@@ -53,7 +53,7 @@ def batch_ends(pending: DataFrame, feed: str, position: str, batch_limits: Seque
         raise ValueError("a batch must be allowed at least one row")
     positions = OrderedGroups.of(pending.select(feed, position), [feed], [position], copies="_rows")
     limits = ", ".join(map(str, sorted(set(batch_limits))))
-    counted = derive(positions.with_running_sums(_so_far="_rows").rows, batch_limit=f"explode(array({limits}))")
+    counted = derive(positions.with_sums(running={"_so_far": "_rows"}).rows, batch_limit=f"explode(array({limits}))")
     numbered = derive(counted, batch_no="(_so_far - _rows) DIV batch_limit")
     return summarize(numbered, [feed, "batch_limit", "batch_no"], batch_end=f"max({position})")
 

@@ -100,17 +100,24 @@ class OrderedGroups:
 
         return self._map(in_whole, in_slices)
 
-    def with_running_sums(self, **sums: str) -> OrderedGroups:
-        """Add columns that add up a non-null expression from the group's start through this row."""
+    def with_sums(self, running: Mapping[str, str], total: Mapping[str, str] | None = None) -> OrderedGroups:
+        """Add columns that add up a non-null expression: from the group's start through this row, or over all of it."""
+        total, group = total or {}, _over(self.keys)
 
         def in_whole(rows: DataFrame) -> DataFrame:
-            group = _over(self.keys, self.order, SO_FAR)
-            return derive(rows, **{name: f"sum({value}) {group}" for name, value in sums.items()})
+            so_far = _over(self.keys, self.order, SO_FAR)
+            columns = {name: f"sum({value}) {so_far}" for name, value in running.items()}
+            return derive(rows, **columns, **{name: f"sum({value}) {group}" for name, value in total.items()})
 
         def in_slices(rows: DataFrame) -> DataFrame:
             inside, earlier = _over([*self.keys, "_slice"], self.order, SO_FAR), _over(self.keys, ["_slice"], BEFORE)
-            carries = {f"_carried_{name}": f"coalesce(sum(sum({value})) {earlier}, 0)" for name, value in sums.items()}
-            columns = {name: f"_carried_{name} + sum({value}) {inside}" for name, value in sums.items()}
+            carries, columns = {}, {}
+            for name, value in running.items():
+                carries[f"_carried_{name}"] = f"coalesce(sum(sum({value})) {earlier}, 0)"
+                columns[name] = f"_carried_{name} + sum({value}) {inside}"
+            for name, value in total.items():
+                carries[f"_carried_{name}"] = f"sum(sum({value})) {group}"
+                columns[name] = f"_carried_{name}"
             return self._derive_in_slices(rows, carries, columns)
 
         return self._map(in_whole, in_slices)
@@ -129,19 +136,6 @@ class OrderedGroups:
 
         return self._map(in_whole, in_slices)
 
-    def with_totals(self, **totals: str) -> OrderedGroups:
-        """Add columns that add up an expression over the whole group."""
-        group = _over(self.keys)
-
-        def in_whole(rows: DataFrame) -> DataFrame:
-            return derive(rows, **{name: f"sum({value}) {group}" for name, value in totals.items()})
-
-        def in_slices(rows: DataFrame) -> DataFrame:
-            carries = {f"_carried_{name}": f"sum(sum({value})) {group}" for name, value in totals.items()}
-            return self._derive_in_slices(rows, carries, {name: f"_carried_{name}" for name in totals})
-
-        return self._map(in_whole, in_slices)
-
     def _map(
         self, in_whole: Callable[[DataFrame], DataFrame], in_slices: Callable[[DataFrame], DataFrame]
     ) -> OrderedGroups:

@@ -30,7 +30,7 @@ def join_unchanged_periods(periods: DataFrame, keys: Sequence[str], content: Seq
     runs = (
         OrderedGroups.of(periods, keys, ["active_from"])
         .with_neighbours(previous={"_state_before": state, "_ended": "active_to"})
-        .with_running_sums(_run=f"if(_ended <=> active_from AND _state_before <=> {state}, 0, 1)")
+        .with_sums(running={"_run": f"if(_ended <=> active_from AND _state_before <=> {state}, 0, 1)"})
     )
     fused = summarize(
         runs.rows,

@@ -28,9 +28,8 @@ def equal_group_scores(
     stacked = ", ".join(f"'{name}', cast({value} AS decimal(38,6))" for name, value in metrics.items())
     entries = rows.selectExpr("*", f"stack({len(metrics)}, {stacked}) AS (_metric, _value)")
     ranking = OrderedGroups.few(entries, ["_metric"], [*first_by, "_value", key])
-    if group_size is None:
-        ranking = ranking.with_totals(_entries="1")
+    ranked = ranking.with_sums(running={"_place": "1"}, total={"_entries": "1"}).rows
     size = group_size or f"((_entries + {groups - 1}) DIV {groups})"
     score = f"cast(least({groups}, (_place - 1) DIV {size} + 1) AS smallint)"
     scores = {name: f"max({score}) FILTER (WHERE _metric = '{name}')" for name in metrics}
-    return summarize(ranking.with_running_sums(_place="1").rows, rows.columns, **scores)
+    return summarize(ranked, rows.columns, **scores)

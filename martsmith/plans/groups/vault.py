@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from martsmith.functions.keys import hash_key, pair_key
 from martsmith.functions.times import time_literal
-from martsmith.operators.audit import count_dangling_keys, count_repeated_keys, count_violations, enforce
+from martsmith.operators.audit import count_broken_keys, count_violations, enforce
 from martsmith.operators.columns import derive, summarize
 from martsmith.operators.skew import lookup_join
 from martsmith.parallel import side_by_side
@@ -59,7 +59,7 @@ class GroupVault:
         _, history = self._load(with_history=True)
         return history
 
-    def _load(self, with_history: bool) -> tuple[DataFrame, DataFrame | None]:
+    def _load(self, with_history: bool) -> tuple[DataFrame, DataFrame]:
         known_groups = self._load_group_hub().selectExpr("group_id", "true AS group_known")
         checked = lookup_join(self._log, known_groups, ["group_id"], "left")
         usable = checked.where("group_known AND user_id IS NOT NULL")
@@ -73,13 +73,10 @@ class GroupVault:
         link, history, _ = side_by_side(
             self._warehouse.spark,
             lambda: self._store("l_user_group_activity", pairs),
-            lambda: self._store("s_auth_history", acts) if with_history else None,
+            lambda: self._store("s_auth_history", acts) if with_history else acts.limit(0),
             lambda: self._warehouse.refresh("groups/left_out", left_out.toDF("reason", "log_rows")),
         )
-        checks = [count_repeated_keys("two pairs with one link key", link, [LINK_KEY])]
-        if with_history:
-            checks.append(count_dangling_keys("history row without a link row", history, link, [LINK_KEY]))
-        enforce(checks)
+        enforce([count_broken_keys(history, {LINK_KEY: link})])
         return link, history
 
     def _load_group_hub(self) -> DataFrame:

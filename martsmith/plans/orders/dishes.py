@@ -67,7 +67,7 @@ def _charts(items: DataFrame) -> DataFrame:
     """Each chart's dishes with their number of ``diners`` and their ``position`` from 1."""
     diners = summarize(items, ["chart", "product_id"], diners="count(DISTINCT user_id)")
     ranking = OrderedGroups.of(derive(diners, descending="-diners"), ["chart"], ["descending", "product_id"])
-    return materialize(ranking.with_running_sums(position="1").rows.drop("descending"), "charts")
+    return materialize(ranking.with_sums(running={"position": "1"}).rows.drop("descending"), "charts")
 
 
 def _visits(items: DataFrame) -> DataFrame:

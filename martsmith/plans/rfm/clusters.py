@@ -3,24 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
 from martsmith.operators.columns import derive
-from martsmith.parallel import side_by_side
 from martsmith.plans.rfm.scores import customer_totals
 from martsmith.sources.scratch import materialize
 
 # Counts and sums are long-tailed, so distances are taken between their logarithms.
 COORDINATES = ("cast(recency_days AS double)", "ln(order_count)", "log1p(greatest(cast(total_cost AS double), 0))")
 
-# k-means can settle in a poor arrangement, so it starts from each of these seeds and the tightest result is kept.
-SEEDS = (1, 2, 3)
 
-
-def customer_clusters(orders: DataFrame, as_of: date, clusters: int = 5) -> DataFrame:
+def customer_clusters(orders: DataFrame, as_of: date, clusters: int = 5, seed: int = 1) -> DataFrame:
     """Each customer's recency in days, order count and total cost, with a k-means ``cluster`` from 1.
 
     Clusters are numbered by the spend at their centre, so the last one holds the best customers.
@@ -39,8 +34,7 @@ def customer_clusters(orders: DataFrame, as_of: date, clusters: int = 5) -> Data
         return derive(customers, cluster="1")
     points = derive(customers, features=f"array({', '.join(scaled)})")
 
-    attempts = [partial(KMeans(k=clusters, seed=seed, tol=0.01).fit, points) for seed in SEEDS]
-    model = min(side_by_side(orders.sparkSession, *attempts), key=lambda fitted: fitted.summary.trainingCost)
+    model = KMeans(k=clusters, seed=seed, tol=0.01).fit(points)
     spend = [centre[-1] for centre in model.clusterCenters()]
     by_spend = ", ".join(str(found) for found in sorted(range(len(spend)), key=spend.__getitem__))
     number = f"cast(array_position(array({by_spend}), prediction) AS int) AS cluster"

@@ -80,7 +80,7 @@ def spend_ranking(orders: DataFrame) -> DataFrame:
     """All customers from the greatest total cost down, with the running total and its share of all revenue."""
     customers = orders.groupBy("user_id").agg(F.sum("cost").alias("total_cost"))
     ranking = OrderedGroups.few(derive(customers, descending="0 - total_cost"), [], ["descending", "user_id"])
-    ranked = ranking.with_totals(revenue="total_cost").with_running_sums(spend_rank="1", running_cost="total_cost")
+    ranked = ranking.with_sums({"spend_rank": "1", "running_cost": "total_cost"}, total={"revenue": "total_cost"})
     share = "try_divide(cast(running_cost AS double), cast(revenue AS double))"
     return ranked.rows.selectExpr("user_id", "total_cost", "spend_rank", "running_cost", f"{share} AS running_share")
 

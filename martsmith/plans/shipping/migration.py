@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from martsmith.functions.times import whole_days_between
-from martsmith.operators.audit import count_dangling_keys, count_repeated_keys, enforce
+from martsmith.operators.audit import count_broken_keys, count_repeated_keys, enforce
 from martsmith.operators.columns import derive
 from martsmith.operators.skew import lookup_join
 from martsmith.parallel import side_by_side
@@ -48,13 +48,8 @@ class ShippingTables:
     def check(self) -> None:
         """Raise unless every primary key is unique and every foreign key finds its row."""
         parents = {**self._dictionaries, "shippingid": self.status}
-        enforce(
-            [
-                count_repeated_keys("repeated shipment", self.info, ["shippingid"]),
-                *(count_repeated_keys(f"repeated {key}", parent, [key]) for key, parent in parents.items()),
-                *(count_dangling_keys(f"unknown {key}", self.info, parent, [key]) for key, parent in parents.items()),
-            ]
-        )
+        repeated = count_repeated_keys("repeated shipment", self.info, ["shippingid"])
+        enforce([repeated, count_broken_keys(self.info, parents)])
 
     def described(self, *keys: str) -> DataFrame:
         """Shipments with the members that their dictionary ``keys`` point to."""

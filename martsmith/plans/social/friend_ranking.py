@@ -83,7 +83,7 @@ def ranked_candidates(events: DataFrame, cut_off: date | None = None, radius_km:
         *evidence,
         "struct(-score, -common_contacts, -shared_channels, distance_km) AS preference",
     )
-    ranked = OrderedGroups.of(both_sides, ["user_id"], ["preference", "candidate_id"]).with_running_sums(place="1")
+    ranked = OrderedGroups.of(both_sides, ["user_id"], ["preference", "candidate_id"]).with_sums(running={"place": "1"})
     return ranked.rows.selectExpr("user_id", "cast(place AS int) AS place", "candidate_id", "score", *evidence)
 
 

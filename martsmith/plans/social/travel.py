@@ -65,7 +65,7 @@ def _message_trail(events: DataFrame, cities: Cities, *tie_breaks: str) -> Order
 
 def _stays(trail: OrderedGroups, open_until: date | None, **further_measures: str) -> DataFrame:
     trail = trail.with_neighbours(previous={"zone_before": "zone_id"}, following={"date_after": "date"})
-    numbered = trail.with_running_sums(stay_no="if(zone_before <=> zone_id, 0, 1)").rows
+    numbered = trail.with_sums(running={"stay_no": "if(zone_before <=> zone_id, 0, 1)"}).rows
     open_days = f"datediff(DATE '{open_until}', min(date))" if open_until else "1"
     grouped = summarize(
         numbered,

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from martsmith.session import build_session
 from martsmith.sources.warehouse import Warehouse
 from tests.building import Sources, settings
+from tests.tangled import add_tangled_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -47,6 +48,16 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sample tables", "tangled tables"])
+def any_data_dir(request, spark, data_dir, tmp_path_factory) -> str:
+    """Run a test on the sample tables, and on tiny ones full of ties, nulls and damage."""
+    if request.param == "sample tables":
+        return data_dir
+    tangled = Sources(tmp_path_factory.mktemp("tangled"))
+    add_tangled_tables(tangled, seed=3)
+    return tangled.dir
+
+
 @pytest.fixture
 def tiny_tasks(spark) -> Iterator[None]:
     """Let a task hold eight rows and broadcast nothing, so that a few rows take the plans meant for billions."""

@@ -20,10 +20,10 @@ def test_enforce_names_the_broken_rules_with_their_counts(spark, orders):
             [
                 audit.count_violations(orders, {"negative": "cost < 0", "dear": "cost > 9"}),
                 audit.count_repeated_keys("repeated", orders, ["id"]),
-                audit.count_dangling_keys("dangling", orders, frame(spark, "user int", [(1,)]), ["user"]),
+                audit.count_broken_keys(orders, {"user": frame(spark, "user int", [(1,), (1,), (None,)])}),
             ]
         )
-    assert raised.value.violations == {"negative": 2, "repeated": 1, "dangling": 3}
+    assert raised.value.violations == {"negative": 2, "repeated": 1, "repeated user": 1, "unknown user": 3}
 
 
 def test_an_empty_table_breaks_nothing(orders):

@@ -21,7 +21,7 @@ def readings(spark):
 
 def with_every_figure(groups: OrderedGroups):
     groups = groups.with_neighbours(previous={"before": "value"}, following={"after": "value"})
-    return groups.with_running_sums(so_far="coalesce(value, 0)").with_last_known("known", "value").rows
+    return groups.with_sums(running={"so_far": "coalesce(value, 0)"}).with_last_known("known", "value").rows
 
 
 def with_plain_windows(rows, partition: str):
@@ -57,12 +57,13 @@ def test_neighbours_skip_slices_that_a_filter_emptied(readings, tiny_tasks):
         before="lag(step) OVER (PARTITION BY key ORDER BY step)",
         total="sum(value) OVER (PARTITION BY key)",
     )
-    assert bag(kept.with_neighbours(previous={"before": "step"}).with_totals(total="value").rows) == bag(expected)
+    actual = kept.with_neighbours(previous={"before": "step"}).with_sums(running={}, total={"total": "value"})
+    assert bag(actual.rows) == bag(expected)
 
 
 def test_copies_are_folded_before_ordering(spark, either_plan):
     rows = frame(spark, "key string, step int", [("a", 1)] * 60 + [("a", 2)] * 3 + [("b", 1)] * 2)
-    groups = OrderedGroups.of(rows, ["key"], ["step"], copies="copies").with_running_sums(so_far="copies")
+    groups = OrderedGroups.of(rows, ["key"], ["step"], copies="copies").with_sums(running={"so_far": "copies"})
     assert bag(groups.rows) == bag([("a", 1, 60, 60), ("a", 2, 3, 63), ("b", 1, 2, 2)])
 
 

@@ -23,8 +23,8 @@ def delivery(name: str, courier: str | None, rate: int | None, amount: float | N
         (jobs.delivery_order_reconciliation, sql.DELIVERY_ORDER_RECONCILIATION),
     ],
 )
-def test_job_matches_its_sql(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+def test_job_matches_its_sql(spark, any_data_dir, job, statement):
+    assert_matches_sql(job(spark, any_data_dir), any_data_dir, statement)
 
 
 def test_couriers_match_their_sql_and_keep_their_ids(spark, data_dir, warehouse):

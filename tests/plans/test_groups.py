@@ -19,16 +19,16 @@ from tests.comparison import assert_matches_sql, assert_one_to_one
         (jobs.group_invite_chains, sql.GROUP_INVITE_CHAINS),
     ],
 )
-def test_job_matches_its_sql(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+def test_job_matches_its_sql(spark, any_data_dir, job, statement):
+    assert_matches_sql(job(spark, any_data_dir), any_data_dir, statement)
 
 
-def test_vault_tables_match_their_sql_and_agree_on_keys_across_runs(spark, data_dir):
-    hubs = jobs.group_vault_hubs(spark, data_dir)
-    link, history = jobs.group_activity_link(spark, data_dir), jobs.group_auth_history(spark, data_dir)
-    assert_matches_sql(hubs, data_dir, sql.GROUP_VAULT_HUBS, ("hub_key",))
-    assert_matches_sql(link, data_dir, sql.GROUP_ACTIVITY_LINK, tuple(link.columns[:3]))
-    assert_matches_sql(history, data_dir, sql.GROUP_AUTH_HISTORY, ("hk_l_user_group_activity",))
+def test_vault_tables_match_their_sql_and_agree_on_keys_across_runs(spark, any_data_dir):
+    hubs = jobs.group_vault_hubs(spark, any_data_dir)
+    link, history = jobs.group_activity_link(spark, any_data_dir), jobs.group_auth_history(spark, any_data_dir)
+    assert_matches_sql(hubs, any_data_dir, sql.GROUP_VAULT_HUBS, ("hub_key",))
+    assert_matches_sql(link, any_data_dir, sql.GROUP_ACTIVITY_LINK, tuple(link.columns[:3]))
+    assert_matches_sql(history, any_data_dir, sql.GROUP_AUTH_HISTORY, ("hk_l_user_group_activity",))
     assert_one_to_one(link, "hk_l_user_group_activity", "user_id", "group_id")
     assert_one_to_one(hubs, "hub_key", "hub", "business_key")
     pair = ("hk_l_user_group_activity", "user_id", "group_id")

@@ -1,7 +1,9 @@
 import json
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
+from itertools import groupby
 
 import pytest
 
@@ -206,6 +208,25 @@ def test_suggestions_are_new_dishes_and_beat_the_bestsellers_on_later_orders(spa
     assert hits > bestseller_hits
 
 
+def test_suggestions_equal_scoring_every_dish_for_every_user(spark, service, either_plan):
+    pick = random.Random(6)
+    visits = [(f"u{pick.choice([0, pick.randrange(12)])}", f"r{pick.randrange(4)}") for _ in range(150)]
+    meals = [(user, restaurant, f"d{pick.randrange(45)}") for user, restaurant in visits]
+    messages = (order(n, dishes=[d], user={"id": u}, restaurant={"id": r}) for n, (u, r, d) in enumerate(meals))
+    service.add_messages("orders", dict(enumerate(messages)))
+
+    def score(user: str, dish: str, restaurant: str | None) -> float:
+        served = [meal for meal in meals if restaurant in (None, meal[1])]
+        leaning = (visits.count((user, restaurant)) if restaurant else 1) / (sum(u == user for u, _ in visits) + 1)
+        return leaning / (len({u for u, _, _ in served}) + 1) * len({u for u, _, d in served if d == dish})
+
+    suggested = sorted(jobs.product_recommendations(spark, service.dir).collect())
+    for user, rows in groupby(suggested, lambda row: row.user_id):
+        untried = {dish for _, _, dish in meals} - {dish for diner, _, dish in meals if diner == user}
+        scores = [max(score(user, dish, chart) for chart in (None, "r0", "r1", "r2", "r3")) for dish in untried]
+        assert [row.score for row in rows] == pytest.approx(sorted(scores, reverse=True)[:10])
+
+
 def test_a_user_gets_fewer_suggestions_only_when_fewer_dishes_are_left(spark, service):
     other = {"user": {"id": "v"}, "restaurant": {"id": "bar"}}
     service.add_messages("orders", {1: order(1, dishes=("a", "b")), 2: order(2, dishes=("a", "b", "c", "d"), **other)})

@@ -45,9 +45,9 @@ def test_the_segment_check_finds_repeats_and_bad_scores(spark):
     assert len(raised.value.violations) == 3
 
 
-def test_approximate_scores_lie_near_the_true_fifths_and_never_split_ties(spark, data_dir):
-    result = jobs.rfm_scores_approx(spark, data_dir)
-    assert_matches_sql(result, data_dir, sql.CLOSED_ORDER_TOTALS, tuple(scores.METRICS))
+def test_approximate_scores_lie_near_the_true_fifths_and_never_split_ties(spark, any_data_dir):
+    result = jobs.rfm_scores_approx(spark, any_data_dir)
+    assert_matches_sql(result, any_data_dir, sql.CLOSED_ORDER_TOTALS, tuple(scores.METRICS))
     for name, metric in zip(scores.METRICS, ("last_order_ts", "order_count", "total_cost")):
         values, given = zip(*sorted(result.select(metric, name).collect()))
         assert list(given) == sorted(given) and len(set(zip(values, given))) == len(set(values))

@@ -40,11 +40,11 @@ def sale(number: int, key: str, dish: str, time: str = "2022-01-31") -> tuple:
         (jobs.settlement_late_corrections, sql.SETTLEMENT_LATE_CORRECTIONS),
     ],
 )
-def test_job_matches_its_sql(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+def test_job_matches_its_sql(spark, any_data_dir, job, statement):
+    assert_matches_sql(job(spark, any_data_dir), any_data_dir, statement)
 
 
-def test_the_detail_layer_matches_its_sql_when_loaded_table_by_table(spark, data_dir, warehouse):
+def test_the_detail_layer_matches_its_sql_when_loaded_table_by_table(spark, any_data_dir, warehouse):
     for job, statement, natural_key in (
         (jobs.dds_users, sql.DDS_USERS, ["user_id"]),
         (jobs.dds_restaurants, sql.DDS_RESTAURANTS, ["restaurant_id"]),
@@ -52,12 +52,12 @@ def test_the_detail_layer_matches_its_sql_when_loaded_table_by_table(spark, data
         (jobs.dds_products, sql.DDS_PRODUCTS, ["restaurant_id", "product_id"]),
         (jobs.dds_orders, sql.DDS_ORDERS, ["order_key"]),
     ):
-        rows = job(spark, data_dir, warehouse.root)
-        assert_matches_sql(rows, data_dir, statement, ("id", "user_sk", "restaurant_sk", "timestamp_sk"))
+        rows = job(spark, any_data_dir, warehouse.root)
+        assert_matches_sql(rows, any_data_dir, statement, ("id", "user_sk", "restaurant_sk", "timestamp_sk"))
         assert_one_to_one(rows, "id", *natural_key)
     for key, natural_key in (("user_sk", "user_id"), ("restaurant_sk", "restaurant_id"), ("timestamp_sk", "order_ts")):
         assert_one_to_one(rows, key, natural_key)
-    assert_matches_sql(jobs.dds_product_sales(spark, data_dir, warehouse.root), data_dir, sql.DDS_PRODUCT_SALES)
+    assert_matches_sql(jobs.dds_product_sales(spark, any_data_dir, warehouse.root), any_data_dir, sql.DDS_PRODUCT_SALES)
 
 
 @pytest.mark.parametrize(

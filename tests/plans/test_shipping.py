@@ -39,16 +39,17 @@ def log_row(number: int, shipment: int, state: str, time: str, **fields) -> dict
         (jobs.shipping_state_durations, sql.SHIPPING_STATE_DURATIONS),
     ],
 )
-def test_job_matches_its_sql(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+def test_job_matches_its_sql(spark, any_data_dir, job, statement):
+    assert_matches_sql(job(spark, any_data_dir), any_data_dir, statement)
 
 
-def test_shipments_point_to_the_members_of_the_dictionaries(spark, data_dir):
-    countries, transfers = jobs.shipping_country_rates(spark, data_dir), jobs.shipping_transfers(spark, data_dir)
-    info, keys = jobs.shipping_info(spark, data_dir), ("shipping_country_id", "transfer_type_id")
-    assert_matches_sql(countries, data_dir, sql.SHIPPING_COUNTRY_RATES, keys)
-    assert_matches_sql(transfers, data_dir, sql.SHIPPING_TRANSFERS, keys)
-    assert_matches_sql(info, data_dir, sql.SHIPPING_INFO, keys)
+def test_shipments_point_to_the_members_of_the_dictionaries(spark, any_data_dir):
+    countries = jobs.shipping_country_rates(spark, any_data_dir)
+    transfers = jobs.shipping_transfers(spark, any_data_dir)
+    info, keys = jobs.shipping_info(spark, any_data_dir), ("shipping_country_id", "transfer_type_id")
+    assert_matches_sql(countries, any_data_dir, sql.SHIPPING_COUNTRY_RATES, keys)
+    assert_matches_sql(transfers, any_data_dir, sql.SHIPPING_TRANSFERS, keys)
+    assert_matches_sql(info, any_data_dir, sql.SHIPPING_INFO, keys)
     for dictionary in (countries, transfers):
         assert_one_to_one(dictionary, *dictionary.columns)
         assert set(bag(info, *dictionary.columns)) <= set(bag(dictionary))
@@ -86,9 +87,9 @@ def test_status_stream_is_unaffected_by_order_restart_and_redelivery(spark, data
     assert_matches_sql(status, data_dir, sql.SHIPPING_LIVE_STATUS)
 
 
-def test_quantiles_are_real_durations_near_their_level(spark, data_dir):
-    estimates = {tuple(row[:2]): row for row in jobs.shipping_duration_quantiles(spark, data_dir).collect()}
-    groups = run_sql(data_dir, sql.DELIVERY_SECONDS).to_pylist()
+def test_quantiles_are_real_durations_near_their_level(spark, any_data_dir):
+    estimates = {tuple(row[:2]): row for row in jobs.shipping_duration_quantiles(spark, any_data_dir).collect()}
+    groups = run_sql(any_data_dir, sql.DELIVERY_SECONDS).to_pylist()
     assert len(estimates) == len(groups)
     for group in groups:
         row, seconds = estimates[group["shipping_country"], group["month"]], group["seconds"]
@@ -107,3 +108,9 @@ def test_delay_forecast_separates_late_from_punctual_shipments_that_it_never_saw
     assert outcomes.delay_probability.between(0, 1).all()
     late, punctual = (outcomes.delay_probability[outcomes.is_delay == label].to_numpy() for label in (1, 0))
     assert (late[:, None] > punctual).mean() >= 0.75
+
+
+def test_every_later_booking_gets_a_probability(spark, any_data_dir):
+    forecast = jobs.shipping_delay_model(spark, any_data_dir)
+    assert_matches_sql(forecast, any_data_dir, sql.DELAYS_SINCE_APRIL, ("delay_probability",))
+    assert set(bag(forecast, "delay_probability BETWEEN 0 AND 1")) == {(True,)}

@@ -133,21 +133,21 @@ def test_daily_run_can_be_repeated_and_leaves_other_dates_alone(spark, lake, war
     assert bag(warehouse.read("social/users"), "day(date)") == {(1,): 1, (2,): 2}
 
 
-def test_audience_estimates_are_close_to_the_truth(spark, data_dir):
+def test_audience_estimates_are_close_to_the_truth(spark, any_data_dir):
     def by_period(rows) -> dict:
         return {(row["period_name"], row["period_start"], row["zone_id"]): row for row in rows.to_pylist()}
 
-    estimated = by_period(jobs.geo_zone_audience_approx(spark, data_dir).toArrow())
-    exact = by_period(run_sql(data_dir, sql.EXACT_ZONE_AUDIENCE))
+    estimated = by_period(jobs.geo_zone_audience_approx(spark, any_data_dir).toArrow())
+    exact = by_period(run_sql(any_data_dir, sql.EXACT_ZONE_AUDIENCE))
     assert estimated.keys() == exact.keys()
     for period, truth in exact.items():
         assert estimated[period]["event_count"] == truth["event_count"]
         assert estimated[period]["active_users"] == pytest.approx(truth["active_users"], rel=0.05, abs=2)
 
 
-def test_heavy_senders_are_found_in_the_test_data(spark, data_dir):
-    listed = {(row.week, row.user_id): row for row in jobs.geo_heavy_senders_approx(spark, data_dir).collect()}
-    for truth in run_sql(data_dir, sql.EXACT_WEEKLY_SENDERS).to_pylist():
+def test_heavy_senders_are_listed_and_light_ones_are_not(spark, any_data_dir):
+    listed = {(row.week, row.user_id): row for row in jobs.geo_heavy_senders_approx(spark, any_data_dir).collect()}
+    for truth in run_sql(any_data_dir, sql.EXACT_WEEKLY_SENDERS).to_pylist():
         found, total = listed.get((truth["week"], truth["user_id"])), truth["week_messages"]
         if found is None:
             assert truth["messages"] < 0.01 * total
