@@ -1,8 +1,9 @@
 """Joins and group figures that spread hot keys over many tasks.
 
 Adaptive execution splits a skewed join only in some plan shapes, and goes by input bytes, so it misses
-keys whose *output* is large. These joins count first and salt just the keys that need it. Salts are hashes
-of the row, so a task that is run again sends every row to the same place.
+keys whose *output* is large. These joins count first and salt just the keys that need it. A salt is a hash
+of the row and its input partition: that spreads even exact copies, and unlike a random number it sends every
+row to the same place when a task is run again.
 """
 
 from __future__ import annotations
@@ -132,9 +133,10 @@ def _salted(left: DataFrame, right: DataFrame, on: Sequence[str], parts: DataFra
 
     def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
         columns = [f"`{name}`" for name in rows.columns]
+        salt = f"hash(spark_partition_id(), {', '.join(columns)})"
         return join_bounded(rows, parts, on, "left").selectExpr(
             *columns,
-            f"if(_{own}_parts > 1, pmod(hash({', '.join(columns)}), _{own}_parts), 0) AS _{own}_part",
+            f"if(_{own}_parts > 1, pmod({salt}, _{own}_parts), 0) AS _{own}_part",
             f"explode(sequence(0, coalesce(_{other}_parts, 1) - 1)) AS _{other}_part",
         )
 

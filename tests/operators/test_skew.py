@@ -39,6 +39,11 @@ def test_lookup_join_spreads_a_hot_key(spark, facts, tiny_tasks):
     assert largest_task_share(lookup_join(facts, members, ["key"], "left")) < 1 / 4
 
 
+def test_lookup_join_spreads_exact_copies(spark, tiny_tasks):
+    copies = spark.range(6_400, numPartitions=64).selectExpr("id DIV 10000 AS key")
+    assert largest_task_share(lookup_join(copies, frame(spark, "key bigint", [(0,)]), ["key"])) < 1 / 2
+
+
 def test_a_small_batch_filters_a_large_table_before_it_is_shuffled(spark, facts):
     members = spark.range(100, 5_000_000).selectExpr("id AS key", "id * 2 AS doubled")
     joined = lookup_join(facts, members, ["key"], "left")
