@@ -1,7 +1,8 @@
 """Entry points of the order stream. They read ``broker_messages`` and ``source_documents`` from ``data_dir``.
 
 The streaming jobs take in the message files that have arrived since their last run, and return the table
-or topic that they keep. Messages that they can't use go to tables under ``orders/quarantine``.
+or topic that they keep. Files may come in any order: the result is always that of reading by ``msg_offset``.
+Rejected messages go to tables under ``orders/quarantine``; only the hourly figures pass over them in silence.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Message topics: on a Kafka broker, in a folder, or in a landed table of consumed messages.
 
-Whatever holds them, messages have ``msg_offset`` (unique; greater is later), ``received_at`` and the JSON
-text ``msg_value``.
+Whatever holds them, messages have ``msg_offset`` (greater is later), ``received_at`` and the JSON text
+``msg_value``. A message that a job sends keeps the offset and arrival of the one that caused it.
 """
 
 from __future__ import annotations
