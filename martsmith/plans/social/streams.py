@@ -9,7 +9,7 @@ from martsmith.functions.sphere import is_located
 from martsmith.functions.times import local_time, week_start
 from martsmith.operators.columns import derive, summarize
 from martsmith.operators.latest import latest_per_key
-from martsmith.operators.merge import upsert
+from martsmith.operators.merge import add_up, upsert
 from martsmith.plans.social.events import EVENT_TYPES, Cities, located_messages
 from martsmith.sources.warehouse import Warehouse
 from martsmith.streaming.runner import Batch, Pace, run_stream
@@ -23,17 +23,19 @@ def follow_zone_activity(
 ) -> StreamingQuery:
     """Keep weekly event counts per zone in `ZONE_ACTIVITY`.
 
-    The stream's state has one row per week and zone, so it needs no watermark and no event is too late.
+    Each batch's counts are added to the table, which is the only state. No event is ever too late for it.
     """
+    key = ["week", "zone_id"]
     counts = {f"{kind}s": f"count_if(event_type = '{kind}')" for kind in EVENT_TYPES}
-    counted = events.where(f"event_type IN {EVENT_TYPES} AND {is_located()}").drop("event")
-    weekly = summarize(derive(cities.with_zone(counted), week=week_start("date")), ["week", "zone_id"], **counts)
+    located = events.where(f"event_type IN {EVENT_TYPES} AND {is_located()}").drop("event")
+    placed = derive(cities.with_zone(located), week=week_start("date")).select(*key, "event_type")
 
     def load(batch: Batch) -> None:
-        # Counts only grow, so the greater row is the newer one.
-        upsert(batch.warehouse.table(ZONE_ACTIVITY), batch.rows, ["week", "zone_id"], list(counts))
+        table = batch.warehouse.table(ZONE_ACTIVITY)
+        if not batch.is_in(table):
+            add_up(table, summarize(batch.rows, key, **counts), key, batch.receipt)
 
-    return run_stream(weekly, load, warehouse, ZONE_ACTIVITY, pace, output_mode="update")
+    return run_stream(placed, load, warehouse, ZONE_ACTIVITY, pace)
 
 
 def follow_user_locations(

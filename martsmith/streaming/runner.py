@@ -57,12 +57,7 @@ class Batch:
 
 
 def run_stream(
-    rows: DataFrame,
-    load: Callable[[Batch], None],
-    warehouse: Warehouse,
-    name: str,
-    pace: Pace = Pace(),
-    output_mode: str = "append",
+    rows: DataFrame, load: Callable[[Batch], None], warehouse: Warehouse, name: str, pace: Pace = Pace()
 ) -> StreamingQuery:
     """Feed a stream to ``load``, resuming where the stream of this ``name`` stopped.
 
@@ -76,7 +71,7 @@ def run_stream(
         with short_lived_scratch(spark):
             load(Batch(batch_rows, stream_id, number, Warehouse(spark, warehouse.root)))
 
-    writer = rows.writeStream.foreachBatch(on_batch).outputMode(output_mode)
+    writer = rows.writeStream.foreachBatch(on_batch)
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
     query = writer.option("checkpointLocation", warehouse.checkpoint(name)).start()
     if not pace.every:
