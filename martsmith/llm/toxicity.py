@@ -57,14 +57,15 @@ class Training:
     At most ``examples_per_label`` labelled documents of each kind are read, and they stay on the executors. Of
     their stems, the ``max_stems`` most telling ones are kept, or fewer if they occur over ``max_entries`` times in
     all; that bounds the matrix that is collected. ``pairing`` weighs the mean squared change of the logit under
-    swaps, and ``sparsity`` is what a unit of weight must save in the summed loss.
+    swaps. ``sparsity`` and ``ridge`` are what a weight and its square must save in the summed loss.
     """
 
     examples_per_label: int = 5_000
     max_stems: int = 20_000
     max_entries: int = 2_000_000
     pairing: float = 1.0
-    sparsity: float = 0.5
+    sparsity: float = 0.02
+    ridge: float = 0.002
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
@@ -98,7 +99,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0 or 1) refers to.
 
     Null ids and labels are ignored, and an id with both labels is toxic. A repeated id gives its least text. Copies
-    and most near copies count once. Without toxic examples, no text scores above a half.
+    and most near copies count once. Scores take both labels as equally likely beforehand, so they don't depend on
+    the mix of the sample. Without toxic examples, no text scores above a half.
     """
     examples = materialize(_examples(docs, labels, training.examples_per_label), "toxicity-examples")
     stems = _telling_stems(examples, training)
@@ -110,13 +112,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     table = with_fields(examples, per_text(as_lists, "column array<int>, value array<float>")).drop("text").toArrow()
     features = SparseMatrix.of_lists(table["column"], table["value"], len(stems) + 1)
     swaps = _swap_moments(examples, stems, training.identity_terms)
-    price = training.sparsity / max(1, len(table))
+    sparsity, ridge = (price / max(1, len(table)) for price in (training.sparsity, training.ridge))
 
     def penalty(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        pull = training.pairing * swaps.times(weights)
-        return weights @ pull + price * weights.sum(), 2 * pull + price
+        pull = training.pairing * swaps.times(weights) + ridge * weights
+        return weights @ pull + sparsity * weights.sum(), 2 * pull + sparsity
 
-    weights, bias = fit_logistic(features, table["toxic"].to_numpy(), penalty, lowest_weight=0.0)
+    toxic = table["toxic"].to_numpy()
+    weights, bias = fit_logistic(features, toxic, penalty, lowest_weight=0.0)
+    if 0 < toxic.sum() < len(toxic):
+        bias += float(np.log(1 / toxic.mean() - 1))
     used = weights[:-1] > 0
     return ToxicityModel(stems[used], weights[np.append(used, True)], bias)
 
