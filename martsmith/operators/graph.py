@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from martsmith.operators.columns import summarize
 from martsmith.operators.skew import lookup_join, with_group_figures
-from martsmith.sources.scratch import materialize
+from martsmith.sources.scratch import Passes, materialize
 
 # A task holds about this many rows in memory at a time, however large its partition is.
 BLOCK_ROWS = 2_000_000
@@ -31,9 +31,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     every component is a star.
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent").distinct()
-    links = materialize(_stars_within_tasks(links.repartitionByRange("node", "parent")), "links")
+    passes = Passes("links")
+    links = passes.materialize(_stars_within_tasks(links.repartitionByRange("node", "parent")))
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
+        links = passes.materialize(_small_star(passes.materialize(_large_star(links))))
     centres = links.selectExpr("parent AS node", "parent").distinct()
     return links.unionByName(centres).withColumnRenamed("parent", "component")
 

@@ -24,14 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the enclosing `short_lived_scratch` ends, or else the application."""
-    return f"{_short_lived_folder.get() or _run_folder(spark)}/{label}-{uuid4().hex[:12]}"
+    return f"{_current_folder(spark)}/{label}-{uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -51,9 +51,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, fixes the values for all later readers and tells the planner their true size.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+class Passes:
+    """The scratch tables of an iteration. Each is removed as soon as the next one is written."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._newest: OwnFolder | None = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        older, self._newest = self._newest, OwnFolder(rows.sparkSession, _current_folder(rows.sparkSession), self._label)
+        written = _written(rows, f"{self._newest.path}/rows")
+        if older:
+            older.remove()
+        return written
 
 
 def reusable(rows: DataFrame, label: str) -> DataFrame:
@@ -61,6 +74,15 @@ def reusable(rows: DataFrame, label: str) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, label)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _short_lived_folder.get() or _run_folder(spark)
+
+
 def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
