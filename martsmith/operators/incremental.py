@@ -21,6 +21,9 @@ from martsmith.sources.table import Progress, Table
 CUT_SHARES = (0.001, 0.01, 0.1)
 CUT_ACCURACY = 10_000
 
+# A copy fetches this many batch ends at a time, and plans again when it has used them up.
+PLANNED_ENDS = 10_000
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -132,12 +135,13 @@ def _front_of_backlog(pending: DataFrame, feed: str, position: str, rows: int) -
 
 
 def _plan_batches(pending: DataFrame, feed: str, position: str, batch_rows: int | None) -> list[dict[str, str]]:
-    """For each batch in turn, every feed's last position in it. One pass plans the whole backlog."""
+    """For each of the next batches in turn, every feed's last position in it."""
     if batch_rows is None:
         ends = summarize(pending, [feed], batch_no="0", batch_end=f"max({position})")
     else:
         ends = batch_ends(pending, feed, position, [batch_rows])
     batches: dict[int, dict[str, str]] = {}
-    for number, name, end in sorted(collect_few(ends.selectExpr("batch_no", feed, "cast(batch_end AS string)"))):
+    page = ends.selectExpr("batch_no", feed, "cast(batch_end AS string)").orderBy("batch_no", feed).limit(PLANNED_ENDS)
+    for number, name, end in page.collect():
         batches.setdefault(number, {})[name] = end
     return list(batches.values())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -15,7 +16,6 @@ from martsmith.operators.columns import derive
 from martsmith.sources.scratch import materialize
 
 HASHED_FEATURES = 2**14
-MAX_ITERATIONS = 25
 
 
 @dataclass(frozen=True)
@@ -31,8 +31,15 @@ class LogisticModel:
     base_rate: float
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str, features: Mapping[str, str]) -> LogisticModel:
-        """Learn ``label``, which is 0 or 1."""
+    def fit(
+        cls,
+        examples: DataFrame,
+        label: str,
+        features: Mapping[str, str],
+        max_iterations: int = 100,
+        tolerance: float = 1e-4,
+    ) -> LogisticModel:
+        """Learn ``label``, which is 0 or 1. Warns if the loss still falls by ``tolerance`` at the last iteration."""
         training = materialize(_hashed(examples, features).selectExpr("_features", f"{label} AS label"), "examples")
         positives, total = training.selectExpr("count_if(label = 1)", "count(*)").first()
         base_rate = (positives + 1) / (total + 2)
@@ -44,10 +51,12 @@ class LogisticModel:
             probabilityCol="_probabilities",
             regParam=1 / total,
             standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=1e-4,
+            maxIter=max_iterations,
+            tol=tolerance,
         )
-        return cls(features, learner.fit(training), base_rate)
+        fitted = learner.fit(training)
+        warn_unless_converged("logistic regression", fitted.summary.totalIterations, max_iterations)
+        return cls(features, fitted, base_rate)
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of outcome 1."""
@@ -57,6 +66,12 @@ class LogisticModel:
         return scored.select(*rows.columns, vector_to_array(F.col("_probabilities"))[1].alias(name))
 
 
+def warn_unless_converged(method: str, iterations: int, max_iterations: int) -> None:
+    """Report a fit that was ended by its limit rather than by its tolerance."""
+    if iterations >= max_iterations:
+        warnings.warn(f"{method} didn't converge in {max_iterations} iterations", RuntimeWarning, stacklevel=3)
+
+
 def _hashed(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
     inputs = {f"_feature_{name}": expression for name, expression in features.items()}
     hasher = FeatureHasher(inputCols=list(inputs), outputCol="_features", numFeatures=HASHED_FEATURES)

@@ -15,8 +15,8 @@ from martsmith.sources.scratch import materialize
 # Up to this many places are written into the plan as constants. More would outgrow what the JVM compiles.
 MAX_INLINE_PLACES = 40
 
-# Cosines this close differ only by rounding and count as a tie. At 10 km that is a hundredth of a millimetre.
-COSINE_NOISE = 2e-15
+# Rounding can't reverse the order of two distances whose cosines are further apart than this.
+COSINE_NOISE = 1e-14
 
 # The coarsest grid has cells of 45 degrees; each refinement cuts a cell into 4 by 4, down to about 75 m.
 COARSEST_CELL_DEGREES = 45.0
@@ -29,7 +29,10 @@ CELL_RADII = 3
 
 
 class NearestPlace:
-    """Finds the nearest of ``places`` (``id``, ``lat``, ``lon``). Equal distances go to the lowest id."""
+    """Finds the nearest of ``places`` (``id``, ``lat``, ``lon``). Equal distances go to the lowest id.
+
+    Short and long lists are narrowed down in different ways, but only to a shortlist. One expression chooses from it.
+    """
 
     def __init__(self, places: DataFrame, max_inline: int = MAX_INLINE_PLACES):
         self._places = places.select("id", "lat", "lon")
@@ -72,7 +75,7 @@ def pairs_within(points: DataFrame, key: str, radius_km: float, sharing: Sequenc
 
 
 def _nearest_inline(points: DataFrame, places: Sequence[Row], name: str) -> DataFrame:
-    """No join and no shuffle: the nearest place has the greatest cosine, which takes three multiplications."""
+    """No join and no shuffle: the shortlist is a bit set of the places with about the greatest cosine, mostly one."""
     cosines = {}
     for place in places:
         lat, lon = math.radians(place.lat), math.radians(place.lon)
@@ -81,9 +84,17 @@ def _nearest_inline(points: DataFrame, places: Sequence[Row], name: str) -> Data
     # Values that can't be null keep the generated code small enough for the JVM to compile.
     vector = {axis: f"coalesce({value}, 0D)" for axis, value in zip(("_x", "_y", "_z"), unit_vector())}
     scored = derive(derive(points, **vector), _best=f"greatest(-1D, {', '.join(cosines.values())}) - {COSINE_NOISE}D")
-    first_best = " ".join(f"WHEN {cosine} >= _best THEN {place}L" for place, cosine in cosines.items())
-    nearest = f"CASE WHEN {is_located()} IS NOT TRUE THEN NULL {first_best} END"
-    return derive_once(scored, name, nearest).drop(*vector, "_best")
+    bits = " | ".join(f"if({cosine} >= _best, {1 << bit}L, 0L)" for bit, cosine in enumerate(cosines.values()))
+    listed = derive_once(scored, "_shortlist", f"if({is_located()}, {bits}, 0L)")
+    constants = ", ".join(f"struct({place.id}L AS id, {place.lat!r}D AS lat, {place.lon!r}D AS lon)" for place in places)
+    nearest = f"""CASE bit_count(_shortlist) WHEN 0 THEN NULL WHEN 1 THEN array({constants}).id[bit_count(_shortlist - 1)]
+        ELSE {_closest_of(f"filter(array({constants}), (_any, _bit) -> getbit(_shortlist, _bit) = 1)")} END"""
+    return derive(listed, **{name: nearest}).drop(*vector, "_best", "_shortlist")
+
+
+def _closest_of(shortlist: str) -> str:
+    distance = haversine_km("lat", "lon", "_place.lat", "_place.lon")
+    return f"array_min(transform({shortlist}, _place -> struct({distance} AS km, _place.id AS id))).id"
 
 
 def _cell(level: int) -> dict[str, str]:
@@ -101,7 +112,8 @@ def _nearest_by_grid(points: DataFrame, places: DataFrame, name: str) -> DataFra
     finest = derive(points.where(is_located()), **_cell(FINEST_LEVEL)).select(*cell).distinct()
     occupied = materialize(finest, "cells")
     # Each place starts as a candidate of the 5 by 9 coarsest cells.
-    candidates = derive(places, _row=f"explode(sequence(0L, {int(180 / COARSEST_CELL_DEGREES)}L))")
+    spots = summarize(places, ["lat", "lon"], id="min(id)")
+    candidates = derive(spots, _row=f"explode(sequence(0L, {int(180 / COARSEST_CELL_DEGREES)}L))")
     candidates = derive(candidates, _column=f"explode(sequence(0L, {int(360 / COARSEST_CELL_DEGREES)}L))")
     for level in range(FINEST_LEVEL + 1):
         if level:
@@ -123,6 +135,5 @@ def _nearest_by_grid(points: DataFrame, places: DataFrame, name: str) -> DataFra
             break
     shortlists = summarize(candidates, cell, _candidates="collect_list(struct(id, lat, lon))")
     celled = derive(points, **{axis: f"if({is_located()}, {value}, NULL)" for axis, value in _cell(level).items()})
-    distance = haversine_km("lat", "lon", "_place.lat", "_place.lon")
-    closest = f"array_min(transform(_candidates, _place -> struct({distance} AS km, _place.id AS id))).id"
-    return derive_once(lookup_join(celled, shortlists, cell, "left"), name, closest).select(*points.columns, name)
+    shortlisted = lookup_join(celled, shortlists, cell, "left")
+    return derive_once(shortlisted, name, _closest_of("_candidates")).select(*points.columns, name)

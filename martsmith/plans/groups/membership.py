@@ -15,7 +15,6 @@ from martsmith.plans.groups.vault import created_groups
 from martsmith.sources.scratch import materialize
 
 MEMBER = ["group_id", "user_id"]
-MAX_COMPARED_GROUPS = 100_000
 
 
 def daily_membership(log: DataFrame) -> DataFrame:
@@ -57,9 +56,7 @@ def invite_chains(log: DataFrame) -> DataFrame:
 
 def oldest_groups_conversion(log: DataFrame, events: DataFrame, groups: int = 10) -> DataFrame:
     """For the oldest ``groups``, the users who wrote there per user who was added, best first."""
-    if groups > MAX_COMPARED_GROUPS:
-        raise ValueError(f"at most {MAX_COMPARED_GROUPS} groups can be compared; member_conversion covers all")
-    oldest = F.broadcast(created_groups(log).dropna().orderBy("registration_dt", "group_id").limit(groups))
+    oldest = created_groups(log).dropna().orderBy("registration_dt", "group_id").limit(groups)
     added = log.where("event = 'add'").selectExpr(*MEMBER, "false AS writes")
     acts = added.unionByName(_group_messages(events).selectExpr(*MEMBER, "true AS writes"))
     counts = summarize(

@@ -8,6 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
 from martsmith.operators.columns import derive
+from martsmith.operators.learning import warn_unless_converged
 from martsmith.plans.rfm.scores import customer_totals
 from martsmith.sources.scratch import materialize
 
@@ -15,10 +16,13 @@ from martsmith.sources.scratch import materialize
 COORDINATES = ("cast(recency_days AS double)", "ln(order_count)", "log1p(greatest(cast(total_cost AS double), 0))")
 
 
-def customer_clusters(orders: DataFrame, as_of: date, clusters: int = 5, seed: int = 1) -> DataFrame:
+def customer_clusters(
+    orders: DataFrame, as_of: date, clusters: int = 5, seed: int = 1, max_iterations: int = 100, tolerance: float = 0.01
+) -> DataFrame:
     """Each customer's recency in days, order count and total cost, with a k-means ``cluster`` from 1.
 
-    Clusters are numbered by the spend at their centre, so the last one holds the best customers.
+    Clusters are numbered by the spend at their centre, so the last one holds the best customers. Fitting ends
+    when no centre moves by ``tolerance`` standard deviations, and warns if ``max_iterations`` came first.
     """
     recency = f"datediff(DATE '{as_of}', cast(last_order_ts AS date)) AS recency_days"
     totals = customer_totals(orders).selectExpr("user_id", recency, "order_count", "total_cost")
@@ -34,7 +38,8 @@ def customer_clusters(orders: DataFrame, as_of: date, clusters: int = 5, seed: i
         return derive(customers, cluster="1")
     points = derive(customers, features=f"array({', '.join(scaled)})")
 
-    model = KMeans(k=clusters, seed=seed, tol=0.01).fit(points)
+    model = KMeans(k=clusters, seed=seed, maxIter=max_iterations, tol=tolerance).fit(points)
+    warn_unless_converged("k-means", model.summary.numIter, max_iterations)
     spend = [centre[-1] for centre in model.clusterCenters()]
     by_spend = ", ".join(str(found) for found in sorted(range(len(spend)), key=spend.__getitem__))
     number = f"cast(array_position(array({by_spend}), prediction) AS int) AS cluster"

@@ -55,3 +55,11 @@ def test_a_stopped_copy_resumes_after_its_last_stored_batch(spark, warehouse):
     assert copy(lambda batch: stored.append(bag(batch))) == 2
     assert stored == [bag([rows[1], rows[2], rows[6]]), bag(rows[3:5]), bag(rows[5:6])]
     assert copy(store_one) == 0
+
+
+def test_a_copy_with_more_batches_than_one_plan_holds_finishes(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("martsmith.operators.incremental.PLANNED_ENDS", 3)
+    rows, stored = [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 2)], []
+    state = LoadState(warehouse.table("state"))
+    copy_in_batches(frame(spark, FEEDS, rows), state, lambda batch: stored.extend(batch.collect()), "feed", "id", 0, 1)
+    assert bag(stored) == bag(rows)

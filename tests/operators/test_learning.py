@@ -1,3 +1,5 @@
+import pytest
+
 from martsmith.operators.learning import LogisticModel
 from tests.building import frame
 
@@ -18,3 +20,9 @@ def test_unseen_and_null_categories_fall_between_the_learnt_ones(spark):
 def test_without_both_outcomes_every_row_gets_the_base_rate(spark):
     assert set(probabilities(spark, []).values()) == {0.5}
     assert set(probabilities(spark, [("air", 0)] * 8).values()) == {0.1}
+
+
+def test_a_fit_that_is_cut_short_says_so(spark):
+    examples = frame(spark, EXAMPLES, [("barge", 1)] * 9 + [("air", 0)] * 9)
+    with pytest.warns(RuntimeWarning, match="didn't converge"):
+        LogisticModel.fit(examples, "late", {"way": "way"}, max_iterations=1)

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from martsmith.operators.spatial import NearestPlace, pairs_within
+from martsmith.operators.spatial import MAX_INLINE_PLACES, NearestPlace, pairs_within
 from tests.building import bag, frame, plan_of
 
 POINTS = "id bigint, lat double, lon double"
@@ -41,6 +41,16 @@ def test_equal_distances_go_to_the_lowest_id(spark, max_inline):
     assert bag(NearestPlace(places, max_inline).assign(points, "place"), "place") == {(4,): 20, (2,): 1}
 
 
+def test_a_far_place_that_makes_the_list_long_changes_no_close_call(spark):
+    close_calls = [(1, 10.0, 0.1), (2, 10.0, 0.3), (3, 20.0, 5.000002), (4, 20.0, 5.0)]
+    points = [(1, 10.0, 0.2), (2, 20.0, 5.0)]
+    expected = [(point[0], min((km(point, place), place[0]) for place in close_calls)[1]) for point in points]
+    assert expected[1] == (2, 4)
+    for count in (MAX_INLINE_PLACES, MAX_INLINE_PLACES + 1):
+        places = frame(spark, POINTS, close_calls + [(n, -60.0, float(n)) for n in range(5, count + 1)])
+        assert bag(NearestPlace(places).assign(frame(spark, POINTS, points), "place"), "id", "place") == bag(expected)
+
+
 def test_a_short_list_of_places_needs_no_join_or_shuffle(spark):
     points = spark.range(9).selectExpr("double(id) AS lat", "0D AS lon")
     plan = plan_of(NearestPlace(frame(spark, POINTS, [(1, 0.0, 0.0), (2, 9.0, 0.0)])).assign(points, "place"))
