@@ -14,14 +14,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martsmith.operators.columns import derive, derive_once
-from martsmith.operators.json_fields import enveloped
+from martsmith.operators.columns import derive_once
+from martsmith.operators.json_fields import is_one_value
 from martsmith.sizing import over_all_cores
 from martsmith.sources.scratch import materialize
 
 # Spark's variant type spells JSON canonically, except that it reads numbers with an exponent or very many
 # digits as doubles, and orders keys by UTF-16 unit, which misplaces characters beyond the basic plane.
-INEXACT_NUMBER = r"[:,\[]\s*+-?+[\d.]++(?:[eE]|(?<=[\d.]{38}))"
+INEXACT_NUMBER = r"(?:^|[:,\[])\s*+-?+[\d.]++(?:[eE]|(?<=[\d.]{38}))"
 KEY_BEYOND_BASIC_PLANE = r'[\x{10000}-\x{10FFFF}](?:[^"\\]++|\\.)*+":'
 
 
@@ -31,10 +31,8 @@ def with_canonical_json(rows: DataFrame, text: str, name: str) -> DataFrame:
     The work is done on the JVM. Only documents that Spark can't spell exactly, if any, go to Python.
     """
     others = [column for column in rows.columns if column != text]
-    parsed = derive(over_all_cores(rows), _json=f"try_parse_json({enveloped(text)})")
-    whole = "try_variant_get(_json, '$.complete', 'boolean')"
-    spelt = derive_once(parsed, name, f"if({whole}, to_json(variant_get(_json, '$.content')), NULL)")
-    inexact, misordered = f"{enveloped(text)} RLIKE r'{INEXACT_NUMBER}'", f"{name} RLIKE r'{KEY_BEYOND_BASIC_PLANE}'"
+    spelt = derive_once(over_all_cores(rows), name, f"if({is_one_value(text)}, to_json(try_parse_json({text})), NULL)")
+    inexact, misordered = f"{text} RLIKE r'{INEXACT_NUMBER}'", f"{name} RLIKE r'{KEY_BEYOND_BASIC_PLANE}'"
     doubtful = f"{name} IS NULL OR {inexact} OR {misordered}"
     spelt = materialize(spelt.selectExpr(*others, name, f"if({doubtful}, {text}, NULL) AS _doubtful"), "canonical")
 

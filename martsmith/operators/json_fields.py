@@ -7,7 +7,7 @@ A missing or unreadable field is null and spoils no other. Invalid JSON has no f
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, DecimalType, IntegralType, StructType, TimestampNTZType, VariantType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, IntegralType, StructType, TimestampNTZType
 
 from martsmith.functions.text import parse_number, parse_whole_number
 from martsmith.functions.times import parse_time
@@ -22,50 +22,73 @@ STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# A JSON string after its opening quote.
+STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+
 
 def with_json(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
     """Add the column ``name``: the JSON in ``text``, read as ``schema`` (a struct or array type in DDL).
 
-    It is null unless the text is valid JSON of that kind. Amounts are read exactly and rounded half up.
-    ``from_json`` does the bulk. Only texts that it objects to go to the slower variant parser, which reads
-    each field on its own.
+    It is null unless the text is exactly one valid JSON value of that kind. Of a repeated key the last counts.
+    Amounts are read exactly and rounded half up. One ``from_json`` does the bulk. Only texts that it objects to
+    are taken apart level by level, so that each field is read on its own.
     """
     wanted = DataType.fromDDL(schema)
+    parsed = derive(rows, _strict=_in_envelope(text, f"content {wanted.simpleString()}, damage string"))
+    salvaged = f"if({_in_envelope(text, 'complete boolean')}.complete, {_typed(_marked(text), wanted)}, NULL)"
+    value = f"if({is_one_value(text)}, if(_strict.damage IS NULL, _strict.content, {salvaged}), NULL)"
+    return derive_once(parsed, name, value).drop("_strict")
+
+
+def json_member(text: str, key: str) -> str:
+    """The JSON text of the object or array under ``key`` in a valid JSON object, with every number as it was spelt."""
+    return _unmarked(f"from_json({_marked(text)}, 's{key} string').s{key}")
+
+
+def is_one_value(text: str) -> str:
+    """Whether nothing follows the text's first JSON value. Spark's parsers on their own ignore whatever does.
+
+    The text is made the first member of an object. Any rest breaks that object or adds keys to it, and can't end it
+    early in the right way either, since the last key is the text's own hash.
+    """
+    seal = f"string(xxhash64({text}))"
+    return f"""json_object_keys(concat('{{"":', {text}, ',"', {seal}, '":0}}')) <=> array('', {seal})"""
+
+
+def _in_envelope(text: str, fields: str) -> str:
+    """``fields`` of an object that has the text as its ``content`` and is ``complete`` if that is sound."""
     options = ", ".join(f"'{option}', '{value}'" for option, value in STRICT_OPTIONS.items())
-    envelope = f"content {wanted.simpleString()}, complete boolean, damage string"
-    parsed = derive(rows, _strict=f"from_json({enveloped(text)}, '{envelope}', map({options}))")
+    return f"""from_json(concat('{{"content":', {text}, ',"complete":true}}'), '{fields}', map({options}))"""
 
-    loose_envelope = f"struct<content: {_loose_type(wanted)}, complete: boolean>"
-    loose = f"try_variant_get(try_parse_json({enveloped(text)}), '$', '{loose_envelope}')"
-    salvaged = f"transform(array({loose}), _loose -> if(_loose.complete, {_typed('_loose.content', wanted)}, NULL))[0]"
-    value = f"CASE WHEN _strict.damage IS NOT NULL THEN {salvaged} WHEN _strict.complete THEN _strict.content END"
-    return derive_once(parsed, name, value).drop("_strict")
 
+def _marked(text: str) -> str:
+    """The JSON with an ``s`` in front of every string and key, and every number as a string with an ``n`` in front.
 
-def enveloped(text: str) -> str:
-    """The text as ``content`` of an object. Spark's parsers ignore what follows a value; here they trip on it."""
-    return f"""concat('{{"content":', {text}, ',"complete":true}}')"""
+    No number then passes through a double, and no string can be mistaken for a nested value.
+    """
+    strings = f"""regexp_replace({text}, r'"({STRING_REST})', '"s$1')"""
+    return rf"""regexp_replace({strings}, r'\G((?:"{STRING_REST}|[^"\d-]++)*+)([-+.\deE]++)', '$1"n$2"')"""
 
 
-def _loose_type(wanted: DataType) -> str:
-    """The same nesting, with leaves that any JSON value fits."""
-    if isinstance(wanted, StructType):
-        return f"struct<{', '.join(f'{field.name}: {_loose_type(field.dataType)}' for field in wanted)}>"
-    if isinstance(wanted, ArrayType):
-        return f"array<{_loose_type(wanted.elementType)}>"
-    return "variant" if isinstance(wanted, VariantType) else "string"
+def _unmarked(text: str) -> str:
+    return f"""regexp_replace({text}, r'"n([^"]*+)"|(")s({STRING_REST})', '$1$2$3')"""
 
 
 def _typed(value: str, wanted: DataType) -> str:
+    """Read a `_marked` value: the JSON text of an object or array, or else the content of a string."""
     if isinstance(wanted, StructType):
-        fields = ", ".join(f"'{field.name}', {_typed(f'{value}.{field.name}', field.dataType)}" for field in wanted)
-        return f"if({value} IS NULL, NULL, named_struct({fields}))"
+        texts = ", ".join(f"s{field.name} string" for field in wanted)
+        members = rf"from_json(if({value} RLIKE r'^\s*\{{', {value}, NULL), '{texts}')"
+        fields = ", ".join(f"'{field.name}', {_typed(f'_object.s{field.name}', field.dataType)}" for field in wanted)
+        return f"transform(array({members}), _object -> if(_object IS NULL, NULL, named_struct({fields})))[0]"
     if isinstance(wanted, ArrayType):
-        return f"transform({value}, _element -> {_typed('_element', wanted.elementType)})"
+        elements = rf"from_json(if({value} RLIKE r'^\s*\[', {value}, NULL), 'array<string>')"
+        return f"transform({elements}, _element -> {_typed('_element', wanted.elementType)})"
+    content = f"substring({value}, 2)"
     if isinstance(wanted, TimestampNTZType):
-        return parse_time(value)
+        return parse_time(content)
     if isinstance(wanted, DecimalType):
-        return parse_number(value, wanted.simpleString())
+        return parse_number(content, wanted.simpleString())
     if isinstance(wanted, IntegralType):
-        return parse_whole_number(value, wanted.simpleString())
-    return value
+        return parse_whole_number(content, wanted.simpleString())
+    return f"if(left({value}, 1) IN ('s', 'n'), {content}, {_unmarked(value)})"

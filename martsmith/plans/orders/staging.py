@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from martsmith.operators.columns import derive, derive_once
-from martsmith.operators.json_fields import with_json
+from martsmith.operators.columns import derive
+from martsmith.operators.json_fields import json_member
 from martsmith.operators.latest import latest_per_key
 from martsmith.operators.merge import upsert
 from martsmith.plans.orders.messages import AMOUNT
@@ -15,20 +15,19 @@ from martsmith.streaming.runner import Batch
 STAGING = "orders/stg_order_events"
 
 ENVELOPE = MessageFormat(
-    schema="object_id bigint, object_type string, sent_dttm timestamp_ntz, payload variant",
-    required={"object_id": "object_id", "object_type": "object_type", "sent_dttm": "sent_dttm", "body": "payload"},
+    schema=f"""object_id bigint, object_type string, sent_dttm timestamp_ntz,
+        payload struct<final_status: string, cost: {AMOUNT}>""",
+    required={"object_id": "object_id", "object_type": "object_type", "sent_dttm": "sent_dttm", "summary": "payload"},
 )
 
 
 def stage_batch(batch: Batch) -> None:
     """Upsert the messages that have a sound envelope, whatever their payload holds; quarantine the others."""
-    envelopes = derive_once(ENVELOPE.read(batch.rows), "payload", "to_json(body)").drop("body")
-    checked = derive(envelopes, reason="coalesce(reason, if(startswith(payload, '{'), NULL, 'incomplete'))")
+    payload = f"if(reason IS NULL, {json_member('msg_value', 'payload')}, NULL)"
 
     def store(messages: DataFrame) -> None:
-        kept = ["object_id", "object_type", "sent_dttm", "msg_offset", "payload"]
-        last = latest_per_key(messages.select(*kept), ["object_id"], ["msg_offset"])
-        rows = with_json(last, "payload", f"final_status string, cost {AMOUNT}", "summary").select(*kept, "summary.*")
-        upsert(batch.warehouse.table(STAGING), rows, ["object_id"], ["msg_offset"])
+        rows = messages.select("object_id", "object_type", "sent_dttm", "msg_offset", "payload", "summary.*")
+        key, order = ["object_id"], ["msg_offset"]
+        upsert(batch.warehouse.table(STAGING), latest_per_key(rows, key, order), key, order)
 
-    sort_out(batch, checked, "orders/quarantine/staging", store)
+    sort_out(batch, derive(ENVELOPE.read(batch.rows), payload=payload), "orders/quarantine/staging", store)

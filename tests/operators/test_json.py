@@ -24,6 +24,14 @@ READINGS = {
     '{"cost": 3, "items": [{"count": 1}, {"cou': None,
     '{"cost": 3} and more': None,
     '{"cost": 3}}': None,
+    '{"cost": 3},"x":1': None,
+    '{"cost": 3},"complete":true}': None,
+    '{"cost": "much"},"content":{"cost": 3}': None,
+    '{"cost": "much", 1: 2}': None,
+    '{"cost": 1, "cost": 3, "items": [{"count": 2}]}': {"cost": Decimal(3), "items": [{"count": 2}]},
+    '{"cost": 1, "cost": 3, "items": [{"count": 2.0}]}': {"cost": Decimal(3), "items": [{"count": 2}]},
+    ' {"cost": 1.234567890123456789E13, "user": "{\\"id\\": 1}"}': {"cost": Decimal("12345678901234.56789")},
+    '{"cost": false, "user": {"id": {"n": [-1, "s"]}}}': {"user": {"id": '{"n":[-1,"s"]}'}},
     "{'cost': 3}": None,
     '[{"cost": 3}]': None,
     "null": None,
@@ -59,7 +67,7 @@ def test_canonical_text_is_the_same_for_every_spelling_of_a_value(spark):
 
 
 def test_canonical_keys_are_in_code_point_order_and_invalid_json_is_null(spark):
-    invalid = ['{"a": 1', '{"a": 1} x', '{"a": NaN}', "", None]
+    invalid = ['{"a": 1', '{"a": 1} x', '{"a": 1},"x":1', '{"a": NaN}', "", None]
     assert canonical(spark, ['{"🍜": 1, "Ｚ": 2}', *invalid]) == {
         '{"🍜": 1, "Ｚ": 2}': '{"Ｚ":2,"🍜":1}',
         **dict.fromkeys(invalid),

@@ -57,11 +57,12 @@ def test_the_last_whole_record_counts_and_the_rest_is_set_aside(spark, sources,
         json.dumps(delivery("a", "c", 1, 5)),
         None,
         "[]",
+        json.dumps([delivery("z", "c", 1, 6)]) + ',"next":50',
     ]
     sources.add("courier_pages", [(number, "deliveries", 0, body) for number, body in enumerate(bodies)])
     assert bag(jobs.delivery_facts(spark, sources.dir, warehouse.root), "rate", "order_sum") == bag([(None, 2)])
     assert bag(warehouse.read("couriers/stg_deliveries_rejects"), "page_no", "reason") == bag(
-        [(1, "missing_id")] * 2 + [(page, "unreadable_page") for page in (2, 3, 4)]
+        [(1, "missing_id")] * 2 + [(page, "unreadable_page") for page in (2, 3, 4, 6)]
     )
 
 

@@ -123,6 +123,7 @@ def test_a_rejected_message_gets_the_first_reason_that_applies(spark, service):
     cases = [
         (json.dumps(order(1))[:-1], "invalid_json"),
         ([order(1)], "invalid_json"),
+        (json.dumps(order(1)) + ',"x":1', "invalid_json"),
         (order(1, dishes=(), cost=-1), "incomplete"),
         (order(1, order_items=[None]), "incomplete"),
         (order(1, date="unknown"), "incomplete"),
@@ -155,6 +156,15 @@ def test_staging_wants_a_payload_object_but_does_not_look_into_it(spark, service
     assert warehouse.read("orders/quarantine/staging").count() == 3
 
 
+def test_a_staged_payload_keeps_its_numbers_and_repeated_keys(spark, service):
+    # The payload is made up for the test.
+    payload = '{"cost":1.234567890123456789E13,"huge":1E400,"n":"s\\"1","n":[-0.10,true,null]}'
+    text = json.dumps({**order(1), "payload": None}).replace("null", payload)
+    service.add_messages("orders", {1: text, 2: text + ',"x":1'})
+    staged = bag(jobs.order_stage_stream(spark, service.dir), "msg_offset", "payload", "cost")
+    assert staged == bag([(1, payload, Decimal("12345678901234.56789"))])
+
+
 def test_a_status_that_returns_adds_no_row_and_categories_are_the_orders_own(spark, service):
     for hour, status in enumerate(("CLOSED", "CANCELLED", "CLOSED")):
         service.add_messages("orders", {hour: order(1, status, ("soup", "pie"))}, received=f"2022-03-01 1{hour}:00")
