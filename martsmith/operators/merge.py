@@ -1,48 +1,48 @@
 """Merging changes into a stored table. Each function makes exactly one commit.
 
-Only files that hold a changed key are rewritten. Finding them reads nothing but the key columns, and
-merged rows are laid out by key range, so keys that no longer change settle into files that stay untouched.
-A table small enough for one task is simply rewritten. Keys must not be null.
+A batch's changes are only appended, and readers fold them onto the stored rows. Once they make up a fifth of the
+table they are settled: the files that hold a changed key are rewritten, laid out by key range, so keys that no longer
+change end up in files that stay untouched. Over time a batch therefore costs in proportion to its own size, however
+its keys scatter. A table small enough for one task is simply rewritten. Keys must not be null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from martsmith.operators.columns import summarize
-from martsmith.operators.latest import first_per_key, latest_per_key
-from martsmith.operators.skew import lookup_join, narrowed_to
+from martsmith.operators.skew import lookup_join
 from martsmith.sizing import is_small
+from martsmith.sources.folds import Fold
 from martsmith.sources.scratch import materialize
 from martsmith.sources.table import Progress, Table
 
-Reducer = Callable[[DataFrame], DataFrame]
+MAX_PENDING_SHARE = 0.2
 
 
-def merge(
-    table: Table, changes: DataFrame, keys: Sequence[str], combine: Reducer, progress: Progress | None = None
-) -> None:
-    """Merge ``changes`` into a table. Both have one row per key; ``combine`` folds a key's two rows to one or none."""
+def merge(table: Table, changes: DataFrame, fold: Fold, progress: Progress | None = None) -> None:
+    """Merge ``changes``, which have one row per key, into a table that is always merged into by the same ``fold``."""
     if not table.exists:
-        table.append(changes, progress)
+        table.append(changes.where(fold.keep), progress)
     elif is_small(table.read()):
-        table.replace(combine(table.read().unionByName(changes)), progress)
+        table.replace(fold(table.read().unionByName(changes)), progress)
+    elif table.pending_share < MAX_PENDING_SHARE:
+        table.defer(changes, fold, progress)
     else:
-        changes = materialize(changes, "changes")
+        keys, changes = list(fold.keys), materialize(changes, "changes").unionByName(table.read(table.pending))
         in_range = _key_range(changes, keys[0])
-        touched = table.files_holding(lambda stored: stored.where(in_range).join(changes, list(keys), "left_semi"))
+        touched = table.files_holding(lambda stored: stored.where(in_range).join(changes, keys, "left_semi"))
         if touched:
-            changes = combine(table.read(touched).unionByName(changes).repartitionByRange(*keys))
-        table.replace_files(touched, changes, progress)
+            changes = changes.unionByName(table.read(touched))
+        table.replace_files([*touched, *table.pending], fold(changes.repartitionByRange(*keys)), progress)
 
 
 def upsert(
     table: Table, changes: DataFrame, keys: Sequence[str], order: Sequence[str], progress: Progress | None = None
 ) -> None:
     """Merge in ``changes``, one row per key. The greater ``order`` wins, so replays and stale rows change nothing."""
-    merge(table, changes, keys, lambda rows: latest_per_key(rows, keys, order), progress)
+    merge(table, changes, Fold.latest(changes.columns, keys, order), progress)
 
 
 def insert_first(table: Table, rows: DataFrame, keys: Sequence[str], position: str) -> None:
@@ -51,13 +51,8 @@ def insert_first(table: Table, rows: DataFrame, keys: Sequence[str], position: s
     A stored row gives way only to one from an earlier position, so the first write wins even if batches
     come out of order.
     """
-    firsts = first_per_key(rows, keys, [position])
-    if table.exists and not is_small(table.read()):
-        # Rows that would lose are dropped now, so that they cause no file to be rewritten.
-        stored = narrowed_to(table.read().selectExpr(*keys, f"{position} AS _stored"), rows, keys)
-        compared = firsts.join(stored, list(keys), "left")
-        firsts = compared.where(f"_stored IS NULL OR {position} < _stored").select(*rows.columns)
-    merge(table, firsts, keys, lambda candidates: first_per_key(candidates, keys, [position]))
+    fold = Fold.first(rows.columns, keys, [position])
+    merge(table, fold(rows), fold)
 
 
 def insert_absent(table: Table, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> None:
@@ -77,13 +72,9 @@ def add_up(table: Table, increments: DataFrame, keys: Sequence[str], progress: P
 
     Adding twice counts twice: callers record the batch in ``progress`` and check it first.
     """
-    figures = {name: kind for name, kind in increments.dtypes if name not in keys}
-
-    def totals(rows: DataFrame) -> DataFrame:
-        sums = summarize(rows, keys, **{name: f"cast(sum({name}) AS {kind})" for name, kind in figures.items()})
-        return sums.where(" OR ".join(f"{name} != 0" for name in figures)).select(*increments.columns)
-
-    merge(table, totals(increments), keys, totals, progress)
+    sums = {name: f"cast(sum({name}) AS {kind})" for name, kind in increments.dtypes if name not in keys}
+    totals = Fold(keys, sums, keep=" OR ".join(f"{name} != 0" for name in sums))
+    merge(table, totals(increments), totals, progress)
 
 
 def replace_where(table: Table, condition: str, rows: DataFrame, progress: Progress | None = None) -> str:

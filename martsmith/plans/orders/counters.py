@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from martsmith.operators.columns import derive, summarize
+from martsmith.operators.columns import derive
 from martsmith.operators.latest import latest_per_key
 from martsmith.operators.merge import merge
 from martsmith.operators.skew import narrowed_to
+from martsmith.sources.folds import Fold
 from martsmith.sources.scratch import materialize
 from martsmith.sources.warehouse import Warehouse
 from martsmith.streaming.runner import Batch
@@ -55,13 +56,11 @@ class Counter:
         mentions = materialize(mentions, "mentions")
 
         if not batch.is_in(counts):
-            merge(counts, self._totals(mentions), self.keys, self._totals, batch.receipt)
+            names = {name: f"max_by({name}, msg_offset)" for name in self.columns if name not in self.keys}
+            totals = Fold(self.keys, {**names, "order_cnt": "sum(order_cnt)", "msg_offset": "max(msg_offset)"})
+            merge(counts, totals(mentions.select(*self.keys, *totals.aggregates)), totals, batch.receipt)
         counted.append(mentions.where("order_cnt = 1").select(*pair), batch.receipt)
 
-    def _totals(self, rows: DataFrame) -> DataFrame:
-        names = {name: f"max_by({name}, msg_offset)" for name in self.columns if name not in self.keys}
-        return summarize(rows, self.keys, **names, order_cnt="sum(order_cnt)", msg_offset="max(msg_offset)")
-
 
 _CATEGORY = {"category_id": "product.category.id", "category_name": "product.category.name"}
 

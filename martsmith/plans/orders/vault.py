@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame
 
 from martsmith.functions.keys import uuid5
 from martsmith.functions.times import format_time, utc_time
-from martsmith.operators.merge import insert_first
+from martsmith.operators.columns import derive
+from martsmith.operators.latest import first_per_key
+from martsmith.operators.merge import merge
 from martsmith.parallel import side_by_side
+from martsmith.sources.folds import Fold
 from martsmith.sources.warehouse import Warehouse
 
 # The namespace of all vault keys, what separates the values in a compound key, and the name of the source.
@@ -37,8 +40,12 @@ ITEM_ENTITIES = {"product", "category"}
 
 def vault_key(*values: str) -> str:
     """The key of one business value, or of several in order."""
+    return uuid5(KEY_NAMESPACE, _key_text(values))
+
+
+def _key_text(values: Sequence[str]) -> str:
     texts = ", ".join(f"cast({value} AS string)" for value in values)
-    return uuid5(KEY_NAMESPACE, f"concat_ws('{KEY_SEPARATOR}', {texts})")
+    return f"concat_ws('{KEY_SEPARATOR}', {texts})"
 
 
 @dataclass(frozen=True)
@@ -58,15 +65,16 @@ class VaultTable:
         """Add the rows that enriched ``orders`` give and the table lacks, each from its first message."""
         if ITEM_ENTITIES.intersection(self.entities):
             orders = orders.selectExpr("*", "inline(products) AS (product_id, price, quantity, dish, category_name)")
-        columns = {
-            self.key: vault_key(*self.key_values),
-            **{f"h_{entity}_pk": vault_key(BUSINESS_KEYS[entity]) for entity in self.entities},
-            **self.attributes,
-            "load_dt": "received_at",
-            "load_src": f"'{LOAD_SOURCE}'",
+        key_texts = {
+            self.key: _key_text(self.key_values),
+            **{f"h_{entity}_pk": _key_text([BUSINESS_KEYS[entity]]) for entity in self.entities},
         }
-        rows = orders.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()), "msg_offset")
-        insert_first(warehouse.table(f"orders/{self.name}"), rows, [self.key], "msg_offset")
+        columns = {**key_texts, **self.attributes, "load_dt": "received_at", "load_src": f"'{LOAD_SOURCE}'"}
+        mentions = orders.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()), "msg_offset")
+        # Repeats go before the keys are hashed, which is the costly part.
+        firsts = first_per_key(mentions, [self.key], ["msg_offset"])
+        rows = derive(firsts, **{name: vault_key(name) for name in key_texts})
+        merge(warehouse.table(f"orders/{self.name}"), rows, Fold.first(rows.columns, [self.key], ["msg_offset"]))
 
 
 def _hub(entity: str, **attributes: str) -> VaultTable:

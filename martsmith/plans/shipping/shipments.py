@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martsmith.operators.columns import summarize
 from martsmith.operators.merge import merge
 from martsmith.plans.shipping.dictionaries import AGREEMENT, COUNTRY_MEMBER, TRANSFER
+from martsmith.sources.folds import Fold
 from martsmith.sources.warehouse import Warehouse
 from martsmith.streaming.runner import Batch, Pace, run_stream
 
@@ -39,7 +39,8 @@ def shipments(log: DataFrame, *latest: str) -> DataFrame:
 
     The latest row has the greatest ``state_datetime``, then id; these two are kept too, the id as ``last_id``.
     """
-    return _fold(_as_shipments(log, *latest))
+    accounts = _as_shipments(log, *latest)
+    return _fold_of(accounts)(accounts)
 
 
 def shipments_with_terms(log: DataFrame) -> DataFrame:
@@ -51,7 +52,8 @@ def follow_status(log: DataFrame, warehouse: Warehouse, pace: Pace = Pace()) ->
     """Keep `LIVE_STATUS` current from a stream of log rows, which may come in any order."""
 
     def load(batch: Batch) -> None:
-        merge(batch.warehouse.table(LIVE_STATUS), _fold(batch.rows), ["shippingid"], _fold)
+        fold = _fold_of(batch.rows)
+        merge(batch.warehouse.table(LIVE_STATUS), fold(batch.rows), fold)
 
     return run_stream(_as_shipments(log, "status", "state"), load, warehouse, LIVE_STATUS, pace)
 
@@ -68,13 +70,7 @@ def _as_shipments(log: DataFrame, *latest: str) -> DataFrame:
     )
 
 
-def _fold(accounts: DataFrame) -> DataFrame:
-    """Combine partial accounts of shipments. Their order and repetition don't matter."""
-    latest = ", ".join(name for name in accounts.columns if name not in ("shippingid", START, END))
-    folded = summarize(
-        accounts,
-        ["shippingid"],
-        latest=f"max_by(struct({latest}), struct(state_datetime, last_id))",
-        **{moment: f"max({moment})" for moment in (START, END)},
-    )
-    return folded.select("shippingid", "latest.*", START, END)
+def _fold_of(accounts: DataFrame) -> Fold:
+    """How partial accounts of shipments combine. Their order and repetition don't matter."""
+    latest = Fold.latest(accounts.drop(START, END).columns, ["shippingid"], ["state_datetime", "last_id"])
+    return Fold(latest.keys, {**latest.aggregates, **{moment: f"max({moment})" for moment in (START, END)}})

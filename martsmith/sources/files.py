@@ -24,6 +24,10 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._fs.isFile(self._at(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative names that match ``pattern``."""
         depth = pattern.count("/") + 1

@@ -9,7 +9,9 @@ write to a table.
 from __future__ import annotations
 
 import json
+import math
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -21,22 +23,33 @@ from pyspark.sql.types import StructType
 
 from martsmith.sizing import collect_few
 from martsmith.sources.files import Folder
+from martsmith.sources.folds import Fold
 from martsmith.sources.layout import Layout
 
 MAX_FILES = 2_000_000
 
+# So many loads of like size are joined into one, unless they are large. A row is thus copied once per eightfold growth.
+LOADS_PER_SIZE = 8
+LARGE_LOAD_BYTES = 2**30
+
 Progress = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. ``paths`` are whole load folders or single files, relative to the table."""
+    """One version of a table. ``paths`` are whole load folders or single files, relative to the table.
+
+    ``pending`` loads hold changes, which readers apply with ``fold``. ``sizes`` has the bytes of each load.
+    """
 
     version: int = 0
     schema: dict[str, Any] | None = None
     partition_by: Sequence[str] = ()
     paths: Sequence[str] = ()
     progress: Progress = field(default_factory=dict)
+    pending: Sequence[str] = ()
+    fold: dict[str, Any] | None = None
+    sizes: Mapping[str, int] = field(default_factory=dict)
 
 
 class Table:
@@ -64,13 +77,25 @@ class Table:
         """What loaders saved with the data, such as the last id or batch that the table holds."""
         return self._commit.progress
 
+    @property
+    def pending(self) -> Sequence[str]:
+        """The paths of the changes that are folded in at every reading."""
+        return self._commit.pending
+
+    @property
+    def pending_share(self) -> float:
+        """About what share of the table's bytes these are."""
+        return sum(self._commit.sizes[load] for load in self.pending) / max(1, sum(self._commit.sizes.values()))
+
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, or those in some of its ``paths``."""
         scan = self._scan_all() if paths is None else self._scan(paths)
+        if paths is None and self.pending:
+            scan = Fold(**self._commit.fold).onto(scan, self._scan(self.pending))
         return scan.select(*self._schema.names) if self._partition_by else scan
 
     def files_holding(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The files with a row that ``select`` keeps. Only the columns that it uses are read."""
+        """The files, pending ones aside, with a row that ``select`` keeps. Only the columns that it uses are read."""
         if not self._commit.paths:
             return []
         rows = select(self._scan_all().selectExpr("*", "_metadata.file_path AS _file"))
@@ -79,27 +104,32 @@ class Table:
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> str:
         """Add ``rows``. Like all changes, this returns the path that was written."""
-        return self._write(self._commit.paths, rows, progress)
+        return self._write(self._tidied(self._commit.paths), self.pending, rows, progress)
+
+    def defer(self, changes: DataFrame, fold: Fold, progress: Progress | None = None) -> str:
+        """Add ``changes`` for readers to ``fold`` in, without looking at the stored rows. Needs a flat layout."""
+        return self._write(self._commit.paths, self._tidied(self.pending), changes, progress, fold)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> str:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write((), rows, progress)
+        return self._write((), (), rows, progress)
 
     def replace_files(self, files: Sequence[str], rows: DataFrame, progress: Progress | None = None) -> str:
-        """Take ``files`` out of the table and put ``rows`` in."""
+        """Take ``files`` or pending loads out of the table and put ``rows`` in."""
         dropped = set(files)
         broken_up = {file.split("/")[0] for file in files}
         paths = [p for path in self._commit.paths for p in (self._files_in(path) if path in broken_up else [path])]
-        return self._write([path for path in paths if path not in dropped], rows, progress)
+        kept, pending = ([path for path in listed if path not in dropped] for listed in (paths, self.pending))
+        return self._write(kept, pending, rows, progress)
 
     def compact(self) -> None:
-        """Rewrite the table into evenly sized files, as is due after many small appends."""
+        """Rewrite the table into evenly sized files, with all pending changes applied."""
         rows = self.read()
         self.replace(rows if self._partition_by else rows.hint("rebalance"))
 
     def superseded_files(self) -> list[str]:
         """Data files that this version no longer uses. A retention job may delete them while no load runs."""
-        live = set(self._commit.paths)
+        live = {*self._commit.paths, *self.pending}
         unused = [file for file in self._files_in("load=*") if not {file, file.split("/")[0]} & live]
         return [f"{self._folder.path}/{file}" for file in unused]
 
@@ -123,17 +153,47 @@ class Table:
             reader = reader.option("basePath", self._folder.path)
         return reader.parquet(*(f"{self._folder.path}/{path}" for path in paths))
 
-    def _write(self, kept: Sequence[str], rows: DataFrame, progress: Progress | None) -> str:
-        schema = rows.schema
+    def _tidied(self, paths: Sequence[str]) -> Sequence[str]:
+        """The same rows in fewer paths, if enough small loads of like size have gathered."""
+        by_size = defaultdict(list)
+        for path in paths:
+            if (size := self._commit.sizes.get(path, math.inf)) < LARGE_LOAD_BYTES and not self._partition_by:
+                by_size[int(math.log(size + 1, LOADS_PER_SIZE))].append(path)
+        due = [path for alike in by_size.values() if len(alike) >= LOADS_PER_SIZE for path in alike]
+        if not due:
+            return paths
+        return [*(path for path in paths if path not in due), self._new_load(self._scan(due).hint("rebalance"))]
+
+    def _new_load(self, rows: DataFrame) -> str:
+        load = f"load=v{self.version + 1}_{uuid4().hex[:8]}"
+        self._layout.writer(rows).save(f"{self._folder.path}/{load}")
+        return load
+
+    def _write(
+        self,
+        kept: Sequence[str],
+        pending: Sequence[str],
+        rows: DataFrame,
+        progress: Progress | None,
+        fold: Fold | None = None,
+    ) -> str:
+        schema, old = rows.schema, self._commit
         if kept and _column_types(schema) != _column_types(self._schema):
             raise ValueError(f"{self._folder.path} holds {self._schema.simpleString()}, not {schema.simpleString()}")
-        version = self.version + 1
-        load = f"load=v{version}_{uuid4().hex[:8]}"
-        self._layout.writer(rows).save(f"{self._folder.path}/{load}")
+        load = self._new_load(rows)
+        paths, pending = (kept, [*pending, load]) if fold else ([*kept, load], pending)
+        loads = {path.split("/")[0] for path in (*paths, *pending)}
         commit = Commit(
-            version, schema.jsonValue(), self._partition_by, [*kept, load], {**self.progress, **(progress or {})}
+            version=old.version + 1,
+            schema=schema.jsonValue(),
+            partition_by=self._partition_by,
+            paths=paths,
+            progress={**old.progress, **(progress or {})},
+            pending=pending,
+            fold=asdict(fold) if fold else old.fold,
+            sizes={name: old.sizes.get(name) or self._folder.size(name) for name in loads},
         )
-        self._folder.create_text(_commit_file(version), json.dumps(asdict(commit)))
+        self._folder.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
         self._commit, self._listed = commit, None
         return load
 

@@ -3,7 +3,8 @@ import pytest
 from martsmith.operators.merge import add_up, insert_absent, insert_first, replace_groups, replace_where, upsert
 from martsmith.operators.surrogates import with_surrogate_ids
 from martsmith.sources.layout import Layout
-from tests.building import bag, frame
+from martsmith.sources.table import LOADS_PER_SIZE
+from tests.building import bag, frame, settings
 
 
 @pytest.fixture
@@ -23,14 +24,30 @@ def test_upsert_keeps_the_newest_row_however_often_it_runs(table, rows, either_p
         assert bag(table.read()) == bag([(1, 5, "a"), (2, 6, None), (3, 1, "c")])
 
 
-def test_upsert_rewrites_only_the_files_with_a_changed_key(table, rows, tiny_tasks):
+def test_settling_rewrites_only_the_files_with_a_changed_key(table, rows, tiny_tasks):
     table.append(rows((1, 1, "a"), (9, 1, "b")))
     untouched = set(table.read().inputFiles())
     table.append(rows((4, 1, "c"), (5, 1, "d")))
     upsert(table, rows((5, 2, "e")), ["key"], ["version"])
+    assert table.pending and not table.superseded_files()
+    upsert(table, rows((6, 1, "f")), ["key"], ["version"])
     assert untouched < set(table.read().inputFiles())
-    assert len(table.superseded_files()) == 1
-    assert bag(table.read(), "value") == bag(["a", "b", "c", "e"])
+    assert not table.pending and len(table.superseded_files()) == 2
+    assert bag(table.read(), "value") == bag(["a", "b", "c", "e", "f"])
+
+
+def test_small_batches_of_scattered_keys_leave_the_stored_files_alone_and_add_few(spark, warehouse, table):
+    def ones(keys):
+        return keys.selectExpr("md5(string(id)) AS key", "1L AS total")
+
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        add_up(table, ones(spark.range(30_000)), ["key"])
+        base = set(table.read().inputFiles())
+        for batch in range(20):
+            add_up(table, ones(spark.range(batch % 2, 30_000, 1_000, numPartitions=1)), ["key"])
+            assert 0 < len(table.pending) <= 2 * LOADS_PER_SIZE
+    assert base < set(table.read().inputFiles()) and len(table.pending) <= LOADS_PER_SIZE
+    assert bag(warehouse.read("things"), "total") == {(1,): 29_940, (11,): 60}
 
 
 def test_the_first_write_wins_even_when_it_arrives_last(table, rows, either_plan):

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from martsmith.sources.layout import Layout
+from martsmith.sources.table import LOADS_PER_SIZE
 from martsmith.sources.warehouse import Warehouse
 from tests.building import bag, frame, settings, stopped_before_commit_of
 
@@ -65,6 +66,14 @@ def test_compacting_keeps_the_rows_and_frees_the_small_files(spark, tmp_path):
     assert len(table.read().inputFiles()) == 1
 
 
+def test_small_appends_are_joined_as_they_gather(spark, warehouse):
+    table = warehouse.table("numbers")
+    for start in range(LOADS_PER_SIZE + 1):
+        table.append(spark.range(start, start + 1, numPartitions=1))
+    assert len(table.read().inputFiles()) == 2 and table.version == LOADS_PER_SIZE + 1
+    assert bag(warehouse.read("numbers")) == bag(spark.range(LOADS_PER_SIZE + 1))
+
+
 def test_a_refresh_drops_old_partitions_whatever_the_session_prefers(spark, warehouse):
     by_kind = Layout(partition_by=["kind"])
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
