@@ -30,12 +30,12 @@ def rfm_segments(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, group_size: int | None = None
 ) -> DataFrame:
     """Score customers by order status and then by each metric; store the segments and the three scores."""
-    warehouse = Warehouse(spark, warehouse_dir)
     scored = scores.scores_by_status(_orders_with_status(spark, data_dir), group_size=group_size)
-    segments = warehouse.refresh("rfm/segments", scored)
-    score_tables = {f"rfm/{name}": segments.select("user_id", name) for name in scores.METRICS}
-    side_by_side(spark, lambda: scores.check_segments(segments), lambda: warehouse.refresh_all(score_tables))
-    return segments
+    with Warehouse(spark, warehouse_dir).edition() as edition:
+        segments = edition.refresh("rfm/segments", scored)
+        score_tables = {f"rfm/{name}": segments.select("user_id", name) for name in scores.METRICS}
+        side_by_side(spark, lambda: scores.check_segments(segments), lambda: edition.refresh_all(score_tables))
+    return edition.read("rfm/segments")
 
 
 def rfm_segments_closed(
@@ -43,9 +43,9 @@ def rfm_segments_closed(
 ) -> DataFrame:
     """Score customers on their closed orders alone, and store the segments."""
     scored = scores.scores_of_closed(_orders_with_status(spark, data_dir), group_size=group_size)
-    segments = Warehouse(spark, warehouse_dir).refresh("rfm/closed_segments", scored)
-    scores.check_segments(segments)
-    return segments
+    with Warehouse(spark, warehouse_dir).edition() as edition:
+        scores.check_segments(edition.refresh("rfm/closed_segments", scored))
+    return edition.read("rfm/closed_segments")
 
 
 def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from martsmith.functions.keys import hash_key
 from martsmith.functions.text import colon_fields, parse_number
 from martsmith.operators.columns import derive, derive_once, summarize
-from martsmith.sources.scratch import reusable
+from martsmith.parallel import side_by_side
+from martsmith.sources.scratch import materialize, reusable
 from martsmith.sources.warehouse import Warehouse
 
 COUNTRIES = "shipping/country_rates"
@@ -49,8 +51,9 @@ class Description:
         return derive_once(typed, self.name, f"if({complete}, _typed, NULL)").drop("_fields", "_typed")
 
     def spellings(self, log: DataFrame, *alongside: str) -> DataFrame:
-        """The log's distinct descriptions, parsed, with their numbers of ``log_rows``."""
-        distinct = summarize(log, [self.column, *alongside], log_rows="count(*)")
+        """The log's distinct descriptions, parsed, with their numbers of ``log_rows``, which ``log`` may carry."""
+        counted = "sum(log_rows)" if "log_rows" in log.columns else "count(*)"
+        distinct = summarize(log, [self.column, *alongside], log_rows=counted)
         return reusable(self.parse(distinct), f"{self.name}-spellings")
 
     def unusable(self, spellings: DataFrame) -> DataFrame:
@@ -72,6 +75,14 @@ AGREEMENT = Description(
 )
 
 
+def load_all(log: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the three dictionaries in one pass over the log."""
+    spelt = [*COUNTRY_MEMBER, TRANSFER.column, "shipping_transfer_rate", AGREEMENT.column]
+    terms = materialize(summarize(log, spelt, log_rows="count(*)"), "terms")
+    loads = (partial(load, terms, warehouse) for load in (load_countries, load_transfers, load_agreements))
+    side_by_side(warehouse.spark, *loads)
+
+
 def load_countries(log: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace and return the dictionary of destination countries and their base rates."""
     members = log.where("shipping_country IS NOT NULL").select(*COUNTRY_MEMBER).distinct()

@@ -33,17 +33,16 @@ class ShippingTables:
 
     @classmethod
     def migrate(cls, log: DataFrame, warehouse: Warehouse) -> ShippingTables:
-        """Replace all five tables from the log, and check their keys."""
-        countries, transfers, agreements, facts = side_by_side(
-            warehouse.spark,
-            lambda: dictionaries.load_countries(log, warehouse),
-            lambda: dictionaries.load_transfers(log, warehouse),
-            lambda: dictionaries.load_agreements(log, warehouse),
-            lambda: _load_facts(log, warehouse),
-        )
-        tables = cls(countries, transfers, agreements, facts[INFO], facts[STATUS])
-        tables.check()
-        return tables
+        """Replace all five tables from the log, provided that their keys hold."""
+        with warehouse.edition() as edition:
+            side_by_side(warehouse.spark, lambda: dictionaries.load_all(log, edition), lambda: _load_facts(log, edition))
+            cls.stored_in(edition).check()
+        return cls.stored_in(edition)
+
+    @classmethod
+    def stored_in(cls, warehouse: Warehouse) -> ShippingTables:
+        names = (dictionaries.COUNTRIES, dictionaries.TRANSFERS, dictionaries.AGREEMENTS, INFO, STATUS)
+        return cls(*map(warehouse.read, names))
 
     def check(self) -> None:
         """Raise unless every primary key is unique and every foreign key finds its row."""

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martsmith.parallel import side_by_side
+from martsmith.sources.files import Folder, OwnFolder
 from martsmith.sources.layout import Layout
 from martsmith.sources.scratch import scratch_path
 from martsmith.sources.table import Table
 
+# Where the former content of refreshed tables is left for a retention job.
+SUPERSEDED = "_superseded"
+
 
 class Warehouse:
     """Tables by name under ``root``. Without a root they go to scratch space, which suits trial runs.
@@ -41,16 +47,60 @@ class Warehouse:
         return table.read() if table.exists else self.spark.read.parquet(self.path(name))
 
     def refresh(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
-        """Replace a plain table's content with ``rows`` and return what was written."""
-        layout.writer(rows).mode("overwrite").save(self.path(name))
-        written = self.spark.read.schema(rows.schema).parquet(self.path(name))
-        return written.select(*rows.columns) if layout.partition_by else written
+        """Replace a plain table's content with ``rows`` and return what was written. If that fails, it stays."""
+        with self.edition() as edition:
+            edition.refresh(name, rows, layout)
+        return edition.read(name)
 
     def refresh_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Refresh several independent tables side by side."""
         writes = [partial(self.refresh, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, side_by_side(self.spark, *writes)))
 
+    @contextmanager
+    def edition(self) -> Iterator[Edition]:
+        """Write and check plain tables aside. They take the place of the published ones only if the block ends well."""
+        drafts = OwnFolder(self.spark, self.path("_drafts"), "edition")
+        try:
+            edition = Edition(self.spark, drafts.path)
+            yield edition
+            edition.move_into(self)
+        finally:
+            drafts.remove()
+
     def publish(self, mart: str, run_date: date, rows: DataFrame) -> DataFrame:
         """Replace one run date's edition of a mart, leaving all others as they are."""
         return self.refresh(f"{mart}/date={run_date.isoformat()}", rows)
+
+
+class Edition(Warehouse):
+    """New content for some plain tables. Scans made before it is published end with that; `read` gives new ones."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._schemas: dict[str, StructType] = {}
+
+    def read(self, name: str) -> DataFrame:
+        schema = self._schemas[name]
+        scan = self.spark.read.schema(schema).parquet(self.path(name))
+        return scan if scan.columns == schema.names else scan.select(*schema.names)
+
+    def refresh(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        layout.writer(rows).save(self.path(name))
+        self._schemas[name] = rows.schema
+        return self.read(name)
+
+    def move_into(self, warehouse: Warehouse) -> None:
+        """Swap the tables in by renaming their folders, in the order of their names."""
+        folder, drafts = Folder(self.spark, warehouse.root), self.root.removeprefix(f"{warehouse.root}/")
+        for name in sorted(self._schemas):
+            former = f"{SUPERSEDED}/{drafts.rpartition('/')[2]}/{name}"
+            if folder.exists(name):
+                folder.publish(name, former)
+            try:
+                folder.publish(f"{drafts}/{name}", name)
+            except Exception:
+                if folder.exists(former):
+                    folder.publish(former, name)
+                raise
+        self.root = warehouse.root

@@ -6,7 +6,7 @@ import pytest
 
 from martsmith.parallel import side_by_side
 from martsmith.sizing import collect_few, is_broadcast_by_spark, is_small
-from martsmith.sources.scratch import materialize, shared_folder, short_lived_scratch
+from martsmith.sources.scratch import Passes, materialize, shared_folder, short_lived_scratch
 
 
 def test_materialized_rows_lie_in_the_shared_folder_and_no_longer_change(spark):
@@ -23,6 +23,13 @@ def test_short_lived_scratch_takes_only_its_own_tables_with_it(spark):
     assert [Path(urlparse(table.inputFiles()[0]).path).exists() for table in tables] == [True, False, True]
 
 
+def test_an_iteration_keeps_only_its_newest_pass(spark):
+    passes = Passes("doubling")
+    first = passes.materialize(spark.range(1, 2))
+    second = passes.materialize(first.selectExpr("2 * id AS id"))
+    assert second.first().id == 2 and not Path(urlparse(first.inputFiles()[0]).path).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

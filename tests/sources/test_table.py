@@ -86,3 +86,13 @@ def test_publishing_replaces_one_run_date_only(spark, warehouse):
     for day, rows in ((1, 1), (2, 5), (2, 2)):
         warehouse.publish("mart", date(2022, 6, day), spark.range(rows))
     assert bag(warehouse.read("mart"), "day(date)") == {(1,): 1, (2,): 2}
+
+
+def test_a_refresh_that_fails_in_writing_or_checking_leaves_the_old_content(spark, warehouse):
+    warehouse.refresh("mart", spark.range(2))
+    with pytest.raises(Exception, match="bad row"):
+        warehouse.refresh("mart", spark.range(5).selectExpr("if(id = 3, raise_error('bad row'), id) AS id"))
+    with pytest.raises(ZeroDivisionError), warehouse.edition() as edition:
+        assert 1 / edition.refresh("mart", spark.range(0)).count()
+    assert bag(warehouse.read("mart")) == bag([(0,), (1,)])
+    assert not any(Path(warehouse.path("_drafts")).iterdir())
