@@ -19,30 +19,24 @@ from martsmith.sources.warehouse import Warehouse
 
 BEFORE_ALL_IDS = -(2**63)
 
+# A stop costs at most one batch of a copy. This many rows are some minutes of work for a cluster.
+BATCH_ROWS = 100_000_000
+
 
 def outbox_incremental_copy(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch_rows: int | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
-    """Copy the new bonus events into staging. By default a batch takes up to half of the source's rows."""
-    outbox = _events(spark, data_dir)
-    batch_rows = batch_rows or max(1, (outbox.count() + 1) // 2)
-    staged, state = staging.copy_table(outbox, "bonus_outbox", Warehouse(spark, warehouse_dir), batch_rows)
+    """Copy the new bonus events into staging, in batches of at most ``batch_rows``."""
+    outbox, warehouse = _events(spark, data_dir), Warehouse(spark, warehouse_dir)
+    staged, state = staging.copy_table(outbox, "bonus_outbox", warehouse, batch_rows)
     return staged.withColumn("last_loaded_id", state.position_of(F.lit("bonus_outbox")).cast("bigint"))
 
 
 def documents_incremental_copy(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    batch_rows: int | None = None,
-    backfill_until: datetime = datetime(2022, 3, 1),
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch_rows: int = BATCH_ROWS
 ) -> DataFrame:
-    """Copy the changed documents into staging: in one run those up to ``backfill_until``, in a second the rest."""
-    documents, warehouse = _documents(spark, data_dir), Warehouse(spark, warehouse_dir)
-    staging.copy_documents(documents.where(f"update_ts <= {time_literal(backfill_until)}"), warehouse, batch_rows)
-    staged, state = staging.copy_documents(documents, warehouse, batch_rows)
-    saved = state.position_of(F.col("collection_name")).cast("timestamp_ntz").alias("last_loaded_ts")
-    return staged.select(*staging.OBJECT, "change_id", "update_ts", "object_value", saved)
+    """Copy the changed documents into staging, in batches of about ``batch_rows`` per collection."""
+    return staging.copy_documents(_documents(spark, data_dir), Warehouse(spark, warehouse_dir), batch_rows)
 
 
 def documents_next_batch(
@@ -123,14 +117,13 @@ def settlement_report(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     warehouse = Warehouse(spark, warehouse_dir)
     staged_documents, staged_events = side_by_side(
         spark,
-        lambda: staging.copy_documents(documents, warehouse, position="change_id", start=BEFORE_ALL_IDS),
+        lambda: staging.copy_table(documents, "document_versions", warehouse, start=BEFORE_ALL_IDS, key="change_id"),
         lambda: staging.copy_table(events, "bonus_outbox", warehouse, start=BEFORE_ALL_IDS),
     )
     layer, published = Snowflake(warehouse), warehouse.table(report.REPORT)
     layer.load_sales(staged_documents.rows, staged_events.rows)
-    current = report.daily_settlement(layer.listed_sales(), layer.orders(), layer.restaurants())
-    report.merge_report(published, current, keep_names=False)
-    return published.read().where("merge_action != 'stale'").drop("merge_action")
+    report.update_report(published, layer)
+    return published.read().drop("edition")
 
 
 def settlement_late_corrections(
@@ -141,7 +134,8 @@ def settlement_late_corrections(
     If nothing is published yet, the report from the rows before ``published_at`` is published first.
     """
     documents, events = _documents(spark, data_dir), _events(spark, data_dir)
-    published, before = Warehouse(spark, warehouse_dir).table(report.REPORT), f"< {time_literal(published_at)}"
+    published = Warehouse(spark, warehouse_dir).table(report.CORRECTED_REPORT)
+    before = f"< {time_literal(published_at)}"
 
     def publish_first_edition() -> None:
         if not published.exists:

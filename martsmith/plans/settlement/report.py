@@ -7,12 +7,16 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from martsmith.operators.columns import derive, summarize
+from martsmith.operators.merge import merge
 from martsmith.operators.skew import lookup_join
 from martsmith.plans.settlement.documents import collection, current_documents, current_orders, sales_lines
-from martsmith.sources.scratch import reusable
+from martsmith.plans.settlement.snowflake import Snowflake
+from martsmith.sources.folds import Fold
+from martsmith.sources.scratch import materialize, reusable
 from martsmith.sources.table import Table
 
 REPORT = "settlement/report"
+CORRECTED_REPORT = "settlement/corrected_report"
 PROCESSING_FEE = Decimal("0.25")
 
 KEY = ["restaurant_id", "settlement_date"]
@@ -45,6 +49,33 @@ def daily_settlement(lines: DataFrame, orders: DataFrame, restaurants: DataFrame
     return named.select("restaurant_id", "restaurant_name", "settlement_date", *FIGURES)
 
 
+def update_report(published: Table, layer: Snowflake) -> None:
+    """Compute again the restaurant-days that have changed in ``layer``, and note their new ``edition``.
+
+    A day that has no closed order left is taken out. If nothing was loaded, nothing is written.
+    """
+    mark, reported = layer.mark(), published.progress.get("layer")
+    if mark == reported:
+        return
+    orders, restaurants, edition = layer.orders(), layer.restaurants(), str(published.version + 1)
+    if reported is None:
+        rows = daily_settlement(layer.listed_sales(orders), orders, restaurants)
+        published.replace(derive(rows, edition=edition), {"layer": mark})
+        return
+
+    days = layer.days_changed_since(reported)
+    if mark["restaurants"] != reported["restaurants"]:
+        names = restaurants.selectExpr("restaurant_id", "restaurant_name AS current_name")
+        renamed = published.read().join(names, "restaurant_id").where("NOT restaurant_name <=> current_name")
+        days = days.unionByName(renamed.select(KEY))
+    days = materialize(days.distinct(), "changed-days")
+    dated = derive(orders, settlement_date="cast(order_ts AS date)")
+    orders = materialize(lookup_join(dated, days, KEY, "left_semi"), "orders-of-changed-days")
+    rows = days.join(daily_settlement(layer.listed_sales(orders), orders, restaurants), KEY, "left")
+    rows = derive(rows, edition=edition).select(published.read().columns)
+    merge(published, rows, Fold.latest(rows.columns, KEY, ["edition"], keep="orders_count > 0"), {"layer": mark})
+
+
 def settlement_from_sources(documents: DataFrame, events: DataFrame) -> DataFrame:
     """The same report straight from a selection of source rows, without storing any layer in between."""
     restaurants = current_documents(documents, "restaurants", "name string, menu array<struct<_id: string>>")
@@ -59,10 +90,10 @@ def settlement_from_sources(documents: DataFrame, events: DataFrame) -> DataFram
     )
 
 
-def merge_report(published: Table, report: DataFrame, keep_names: bool = True) -> None:
+def merge_report(published: Table, report: DataFrame) -> None:
     """Upsert a complete ``report`` into the published one in a single commit, noting each row's ``merge_action``.
 
-    A published row takes the new figures (``updated`` or ``unchanged``), and with ``keep_names`` still shows
+    A published row takes the new figures (``updated`` or ``unchanged``), and still shows
     the name that it was published under. One that the new report lacks stays, as ``stale``; a new one is
     ``inserted``.
     """
@@ -75,7 +106,7 @@ def merge_report(published: Table, report: DataFrame, keep_names: bool = True) -
 
     merged = derive(
         side(published.read(), "old").join(side(report, "new"), KEY, "full"),
-        restaurant_name=f"if({'old IS NULL' if keep_names else 'new IS NOT NULL'}, new_name, old_name)",
+        restaurant_name="if(old IS NULL, new_name, old_name)",
         figures="coalesce(new, old)",
         merge_action="""CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'stale'
             WHEN old <=> new THEN 'unchanged' ELSE 'updated' END""",

@@ -13,8 +13,8 @@ from martsmith.functions.times import END_OF_TIME, second_start, time_literal, t
 from martsmith.operators.columns import derive, summarize
 from martsmith.operators.incremental import Increment, increment_for
 from martsmith.operators.latest import latest_per_key
-from martsmith.operators.merge import absent_from, replace_groups, replace_where, upsert
-from martsmith.operators.skew import lookup_join
+from martsmith.operators.merge import absent_from, merge, replace_groups, replace_where, upsert
+from martsmith.operators.skew import lookup_join, narrowed_to
 from martsmith.operators.surrogates import with_surrogate_ids
 from martsmith.parallel import side_by_side
 from martsmith.plans.settlement.documents import (
@@ -27,6 +27,7 @@ from martsmith.plans.settlement.documents import (
     sales_lines,
     with_fields,
 )
+from martsmith.sources.folds import Fold
 from martsmith.sources.layout import Layout
 from martsmith.sources.scratch import materialize, reusable
 from martsmith.sources.table import Progress, Table
@@ -35,6 +36,7 @@ from martsmith.sources.warehouse import Warehouse
 OPEN_END = time_literal(END_OF_TIME)
 MENU_FIELDS = "menu array<struct<_id: string, name: string, price: decimal(14,5)>>"
 PRODUCT = ["restaurant_sk", "product_id"]
+DISH = ("product_name", "product_price", "active_from", "active_to")
 
 
 class Snowflake:
@@ -62,23 +64,47 @@ class Snowflake:
 
     def products(self) -> DataFrame:
         """The dishes on current menus. Withdrawn ones stay stored, and get their old id if they come back."""
-        return self._products.read().where(f"active_to = {OPEN_END}").drop("restaurant_sk")
+        return self._products.read().where("listed").select("id", "restaurant_id", "product_id", *DISH)
 
     def orders(self) -> DataFrame:
         """The orders whose user, restaurant and time are known."""
-        return self._orders.read().where("resolved").drop("resolved", *VERSION)
+        return self._orders.read().where("resolved").drop("resolved", "days", "stored_in", *VERSION)
 
     def product_sales(self) -> DataFrame:
-        """The sales lines of such orders, for dishes that are on a current menu."""
+        """The sales lines of such orders, for dishes that have ever been on a menu."""
         known_orders = self.orders().selectExpr("id AS order_sk")
-        lines = lookup_join(self.listed_sales(), known_orders, ["order_sk"], "left_semi", counted_in=self._sales.read())
+        lines = lookup_join(self._sales.read().where("resolved"), known_orders, ["order_sk"], "left_semi")
         amounts = ("quantity", "price", "total_sum", "bonus_payment", "bonus_grant")
         return lines.select("event_id", "line_no", "order_key", "product_id", *amounts)
 
-    def listed_sales(self) -> DataFrame:
-        """The stored sales lines for dishes that are on a current menu, for readers that join the orders anyway."""
+    def listed_sales(self, orders: DataFrame) -> DataFrame:
+        """The stored sales lines for dishes on a current menu, as far as a join with ``orders`` needs them."""
+        lines = narrowed_to(self._sales.read().where("resolved"), orders, ["order_key"])
         listed = self.products().select("product_id").distinct()
-        return lookup_join(self._sales.read().where("resolved"), listed, ["product_id"], "left_semi")
+        return lookup_join(lines, listed, ["product_id"], "left_semi")
+
+    def mark(self) -> Progress:
+        """How far the layer has been loaded, for `days_changed_since`."""
+        return {
+            "orders": self._orders.version,
+            "products": self._products.version,
+            "restaurants": self._restaurants.version,
+            "event_id": self._sales.progress.get("id"),
+        }
+
+    def days_changed_since(self, mark: Progress) -> DataFrame:
+        """Each ``restaurant_id`` and ``settlement_date`` whose sales may differ from what they were at ``mark``.
+
+        These are the present and former days of orders that were stored again, have new lines, or have a line of a
+        dish that came onto a menu or left it.
+        """
+        lines, orders = self._sales.read(), self._orders.read()
+        affected = lines if mark["event_id"] is None else lines.where(f"event_id > {mark['event_id']}L")
+        if mark["products"] != self._products.version:
+            relisted = self._products.read().where(f"relisted_in > {mark['products']}").select("product_id").distinct()
+            affected = affected.unionByName(lookup_join(lines, reusable(relisted, "dishes"), ["product_id"], "left_semi"))
+        resold = orders.join(reusable(affected.select("order_key").distinct(), "orders"), "order_key", "left_semi")
+        return resold.unionByName(orders.where(f"stored_in > {mark['orders']}")).selectExpr("inline(days)").dropna()
 
     def load_users(self, documents: DataFrame) -> None:
         columns = ("object_id AS user_id", "name AS user_name", "login AS user_login")
@@ -90,34 +116,31 @@ class Snowflake:
 
     def load_timestamps(self, documents: DataFrame) -> None:
         if increment := increment_for(self._timestamps, collection(documents, "orders"), "change_id"):
-            self._add_moments(_orders_by_second(increment.rows), increment.progress)
+            self._add_moments(current_orders(increment.rows), increment.progress)
 
     def load_products(self, documents: DataFrame) -> None:
-        """Load the restaurants, and then their dishes."""
+        """Load the restaurants, and then the dishes of all their menus, current or not."""
         self.load_restaurants(documents)
         # The restaurant dimension decides which version is current, so it must have seen every one taken here.
         seen = f"change_id <= {self._restaurants.progress.get('change_id', 'NULL')}"
         increment = increment_for(self._products, collection(documents, "restaurants").where(seen), "change_id")
         if increment is None:
             return
-        current = self._restaurants.read().selectExpr("change_id", "id AS restaurant_sk", "restaurant_id", "update_ts")
-        versions = increment.rows.select("change_id", "object_value").join(current, "change_id")
-        menus = reusable(with_fields(versions, MENU_FIELDS), "menus")
-        listed = menu_entries(menus, ["restaurant_sk"]).selectExpr(
-            "restaurant_sk",
-            "restaurant_id",
-            "product_id",
-            "name AS product_name",
-            "price AS product_price",
-            "update_ts AS active_from",
-            f"{OPEN_END} AS active_to",
+        current = self._restaurants.read().selectExpr(
+            "restaurant_id", "id AS restaurant_sk", "change_id AS current_change_id", "update_ts AS current_ts"
         )
-        dishes = with_surrogate_ids(listed, self._products, PRODUCT)
+        versions = increment.rows.selectExpr("object_id AS restaurant_id", *VERSION, "object_value")
+        menus = reusable(with_fields(lookup_join(versions, current, ["restaurant_id"]), MENU_FIELDS), "menus")
+        changed = menus.select("restaurant_sk", "current_change_id", "current_ts").distinct()
+        entries = menu_entries(menus, ["restaurant_sk", "change_id"]).withColumnsRenamed(
+            {"name": "product_name", "price": "product_price", "update_ts": "active_from"}
+        )
+        entries = derive(entries, active_to=OPEN_END, listed="false", relisted_in="0")
         if self._products.exists:
-            before = lookup_join(self._products.read(), menus.select("restaurant_sk", "update_ts"), ["restaurant_sk"])
-            withdrawn = derive(before.join(listed, PRODUCT, "left_anti"), active_to="least(active_to, update_ts)")
-            dishes = dishes.unionByName(withdrawn.drop("update_ts"))
-        replace_groups(self._products, menus.select("restaurant_sk"), dishes, increment.progress)
+            entries = entries.unionByName(lookup_join(self._products.read().drop("id"), changed, ["restaurant_sk"]))
+        dishes = _newest_entries(entries, self._products.version + 1)
+        numbered = with_surrogate_ids(dishes, self._products, PRODUCT)
+        replace_groups(self._products, changed.select("restaurant_sk"), numbered, increment.progress)
 
     def load_orders(self, documents: DataFrame, with_products: bool = False) -> None:
         """Load users, restaurants and times (and the products, if asked), and then the orders."""
@@ -136,8 +159,14 @@ class Snowflake:
             waiting = self._orders.read().where("NOT resolved").select(*increment.rows.columns)
             completed = self._resolve_orders(waiting).where("resolved")
             changes = latest_per_key(changes.unionByName(completed), ["order_key"], VERSION)
-        changes = with_surrogate_ids(changes, self._orders, ["order_key"])
-        upsert(self._orders, changes, ["order_key"], [*VERSION, "resolved"], progress)
+        changes = derive(
+            with_surrogate_ids(changes, self._orders, ["order_key"]),
+            days="array(struct(restaurant_id, cast(order_ts AS date) AS settlement_date))",
+            stored_in=str(self._orders.version + 1),
+        )
+        newest = Fold.latest(changes.columns, ["order_key"], [*VERSION, "resolved"])
+        trail = {"days": "array_distinct(flatten(collect_list(days)))", "stored_in": "max(stored_in)"}
+        merge(self._orders, changes, Fold(newest.keys, {**newest.aggregates, **trail}), progress)
 
     def load_sales(self, documents: DataFrame, events: DataFrame) -> None:
         """Load all dimensions, and then the lines of the bonus events past the saved id."""
@@ -162,13 +191,14 @@ class Snowflake:
         """Parse the new order documents once, for both the time dimension and the order table."""
         increment = increment_for(self._orders, collection(documents, "orders"), "change_id")
         if increment is None:
-            return Increment(_orders_by_second(documents.limit(0)), {})
-        orders = materialize(_orders_by_second(increment.rows), "orders")
+            return Increment(current_orders(documents.limit(0)), {})
+        orders = materialize(current_orders(increment.rows), "orders")
         self._add_moments(orders, increment.progress)
         return Increment(orders, increment.progress)
 
     def _add_moments(self, orders: DataFrame, progress: Progress) -> None:
-        moments = absent_from(self._timestamps, orders.selectExpr("order_ts AS ts").dropna().distinct(), ["ts"])
+        seconds = orders.selectExpr(f"{second_start('order_ts')} AS ts").dropna().distinct()
+        moments = absent_from(self._timestamps, seconds, ["ts"])
         calendar = {"year": "year(ts)", "month": "month(ts)", "day": "day(ts)", "date": "cast(ts AS date)"}
         numbered = with_surrogate_ids(moments, self._timestamps, ["ts"])
         self._timestamps.append(derive(numbered, **calendar, time=time_of_day("ts")), progress)
@@ -177,11 +207,11 @@ class Snowflake:
         keys = {
             "user_id": self._users.read().selectExpr("user_id", "id AS user_sk"),
             "restaurant_id": self._restaurants.read().selectExpr("restaurant_id", "id AS restaurant_sk"),
-            "order_ts": self._timestamps.read().selectExpr("ts AS order_ts", "id AS timestamp_sk"),
+            "ts": self._timestamps.read().selectExpr("ts", "id AS timestamp_sk"),
         }
-        keyed = orders
+        keyed = timed = derive(orders, ts=second_start("order_ts"))
         for natural_key, members in keys.items():
-            keyed = lookup_join(keyed, members, [natural_key], "left", counted_in=orders)
+            keyed = lookup_join(keyed, members, [natural_key], "left", counted_in=timed)
         surrogates = ("user_sk", "restaurant_sk", "timestamp_sk")
         resolved = " AND ".join(f"{name} IS NOT NULL" for name in surrogates)
         return keyed.selectExpr(*orders.columns, *surrogates, f"{resolved} AS resolved")
@@ -209,8 +239,21 @@ def _load_members(
         upsert(dimension, with_surrogate_ids(members, dimension, [key]), [key], VERSION, increment.progress)
 
 
-def _orders_by_second(documents: DataFrame) -> DataFrame:
-    return derive(current_orders(documents), order_ts=second_start("order_ts"))
+def _newest_entries(entries: DataFrame, load: int) -> DataFrame:
+    """Each dish as its newest menu has it. ``relisted_in`` is the last load in which it joined or left the current one."""
+    newest = summarize(
+        entries,
+        ["restaurant_id", *PRODUCT, "current_change_id", "current_ts"],
+        entry=f"max_by(struct({', '.join(DISH)}, change_id), struct(active_from, change_id))",
+        was_listed="any(listed)",
+        relisted_in="max(relisted_in)",
+    )
+    dishes = derive(
+        newest.selectExpr("*", "entry.*", "entry.change_id = current_change_id AS listed"),
+        active_to="if(listed, active_to, least(active_to, current_ts))",
+        relisted_in=f"if(listed = was_listed, relisted_in, {load})",
+    )
+    return dishes.drop("entry", "was_listed", "current_change_id", "current_ts")
 
 
 def _has_reached(table: Table, progress: Progress) -> bool:

@@ -113,9 +113,15 @@ SELECT DISTINCT date_trunc('second', order_ts) AS ts, year(ts)::INT AS year, mon
     day(ts)::INT AS day, ts::DATE AS date, strftime(ts, '%H:%M:%S') AS time
 FROM placed"""
 
-DDS_ORDERS = f"WITH {_sales()} SELECT * REPLACE (date_trunc('second', order_ts) AS order_ts) FROM known_orders"
+DDS_ORDERS = f"WITH {_sales()} SELECT * FROM known_orders"
 
-DDS_PRODUCT_SALES = f"WITH {_sales()} SELECT * FROM known_lines"
+DDS_PRODUCT_SALES = f"""
+WITH {_sales()},
+ever_listed AS (
+    SELECT unnest(try_cast(object_value AS JSON) ->> '$.menu[*]._id') AS product_id
+    FROM source_documents WHERE collection_name = 'restaurants'
+)
+SELECT * FROM lines SEMI JOIN known_orders USING (order_key) SEMI JOIN ever_listed USING (product_id)"""
 
 DDS_PRODUCT_HISTORY = f"""
 WITH {_MENU_VERSIONS}

@@ -7,6 +7,7 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martsmith.functions.times import time_literal
 from martsmith.operators.canonical_json import with_canonical_json
@@ -34,38 +35,39 @@ class Staged(NamedTuple):
 
 
 def copy_table(
-    source: DataFrame, name: str, warehouse: Warehouse, batch_rows: int | None = None, start: int = START_ID
+    source: DataFrame,
+    name: str,
+    warehouse: Warehouse,
+    batch_rows: int | None = None,
+    start: int = START_ID,
+    key: str = "id",
 ) -> Staged:
-    """Copy the new rows of a relational table with a rising, unique ``id`` into ``stg_<name>``."""
+    """Copy the new rows of a table with a rising, unique ``key`` into ``stg_<name>``."""
     staging = warehouse.table(f"settlement/stg_{name}")
     state = LoadState(warehouse.table(f"settlement/load_state/{name}"))
 
     def store(batch: DataFrame) -> None:
-        upsert(staging, batch.drop("feed"), ["id"], ["id"])
+        upsert(staging, batch.drop("feed"), [key], [key])
 
-    copy_in_batches(derive(source, feed=f"'{name}'"), state, store, "feed", "id", start, batch_rows)
+    copy_in_batches(derive(source, feed=f"'{name}'"), state, store, "feed", key, start, batch_rows)
     return Staged(staging.read() if staging.exists else source.limit(0), state)
 
 
-def copy_documents(
-    source: DataFrame,
-    warehouse: Warehouse,
-    batch_rows: int | None = None,
-    position: str = "update_ts",
-    start: datetime | int = START_TIME,
-) -> Staged:
-    """Merge each collection's new versions into staging, which keeps every object's newest.
+def copy_documents(source: DataFrame, warehouse: Warehouse, batch_rows: int | None = None) -> DataFrame:
+    """Merge each collection's versions after its saved ``update_ts`` into staging, which keeps every object's newest.
 
-    Collections advance by ``update_ts``, or by ``change_id``, which also catches versions exported late.
+    Returns the staged documents, each with the time now saved for its collection.
     """
     staging = warehouse.table("settlement/stg_documents")
-    state = LoadState(warehouse.table(f"settlement/load_state/documents_by_{position}"))
+    state = LoadState(warehouse.table("settlement/load_state/documents_by_update_ts"))
 
     def store(batch: DataFrame) -> None:
         upsert(staging, latest_per_key(batch, OBJECT, VERSION), OBJECT, VERSION)
 
-    copy_in_batches(source, state, store, "collection_name", position, start, batch_rows)
-    return Staged(staging.read() if staging.exists else source.limit(0), state)
+    copy_in_batches(source, state, store, "collection_name", "update_ts", START_TIME, batch_rows)
+    saved = state.position_of(F.col("collection_name")).cast("timestamp_ntz").alias("last_loaded_ts")
+    staged = staging.read() if staging.exists else source.limit(0)
+    return staged.select(*OBJECT, "change_id", "update_ts", "object_value", saved)
 
 
 def next_batches(documents: DataFrame, batch_limits: Sequence[int], saved: datetime = START_TIME) -> DataFrame:

@@ -1,5 +1,6 @@
 import json
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -55,8 +56,8 @@ def test_the_detail_layer_matches_its_sql_when_loaded_table_by_table(spark, any_
         rows = job(spark, any_data_dir, warehouse.root)
         assert_matches_sql(rows, any_data_dir, statement, ("id", "user_sk", "restaurant_sk", "timestamp_sk"))
         assert_one_to_one(rows, "id", *natural_key)
-    for key, natural_key in (("user_sk", "user_id"), ("restaurant_sk", "restaurant_id"), ("timestamp_sk", "order_ts")):
-        assert_one_to_one(rows, key, natural_key)
+    for key, natural_key in (("user_sk", "user_id"), ("restaurant_sk", "restaurant_id"), ("timestamp_sk", "second")):
+        assert_one_to_one(rows.selectExpr("*", "left(string(order_ts), 19) AS second"), key, natural_key)
     assert_matches_sql(jobs.dds_product_sales(spark, any_data_dir, warehouse.root), any_data_dir, sql.DDS_PRODUCT_SALES)
 
 
@@ -96,6 +97,44 @@ def test_two_loads_with_a_stop_give_the_report_of_one(spark, data_dir, sources,
     assert_matches_sql(jobs.settlement_report(spark, sources.dir, warehouse.root), data_dir, sql.SETTLEMENT_REPORT)
 
 
+def test_the_report_recomputes_only_the_days_that_changed(spark, sources, warehouse):
+    def editions() -> dict:
+        jobs.settlement_report(spark, sources.dir, warehouse.root)
+        stored = warehouse.read(report.REPORT)
+        assert_matches_sql(stored.drop("edition"), sources.dir, sql.SETTLEMENT_REPORT)
+        return dict(stored.selectExpr("day(settlement_date)", "edition").collect())
+
+    orders = {"a": 1, "b": 2, "c": 2, "d": 3, "e": 4}
+    sources.add_documents(user(1, "Ann"), menu(1, ("soup", 5), ("pie", 5)), *(order(*placed) for placed in orders.items()))
+    sources.add("bonus_outbox", [sale(n, key, "pie" if key == "e" else "soup") for n, key in enumerate(orders)])
+    assert editions() == {1: 1, 2: 1, 3: 1, 4: 1}
+    files = set(Path(warehouse.root).rglob("*"))
+    assert editions() == {1: 1, 2: 1, 3: 1, 4: 1} and set(Path(warehouse.root).rglob("*")) == files
+
+    cancelled, moved = order("b", 2, "CANCELLED", updated="2022-05-01"), order("d", 9, updated="2022-05-01")
+    sources.add_documents(cancelled, moved, menu(2, ("soup", 6)))
+    assert editions() == {1: 1, 2: 2, 9: 2}
+    sources.add("bonus_outbox", [sale(8, "a", "soup")])
+    assert editions() == {1: 3, 2: 2, 9: 2}
+    sources.add_documents(menu(3, ("soup", 6), ("pie", 5), name="Tavern"))
+    assert editions() == {1: 4, 2: 4, 4: 4, 9: 4}
+
+
+def test_orders_within_one_second_keep_their_times_and_share_its_row(spark, sources, warehouse):
+    moments = {"a": "2022-01-02 12:00:00.750", "b": "2022-01-02 12:00:00"}
+    placed = [(*order(key, 2)[:3], {**order(key, 2)[3], "date": moment}) for key, moment in moments.items()]
+    sources.add_documents(user(1, "Ann"), menu(1), *placed)
+    orders = jobs.dds_orders(spark, sources.dir, warehouse.root)
+    (second,) = jobs.dds_timestamps(spark, sources.dir, warehouse.root).collect()
+    assert bag(orders, "order_ts", "timestamp_sk") == bag([(at(moment), second.id) for moment in moments.values()])
+
+
+def test_a_sale_of_a_withdrawn_dish_stays_in_the_fact(spark, sources):
+    sources.add_documents(user(1, "Ann"), menu(1, ("soup", 5)), menu(5), order("o", 2))
+    sources.add("bonus_outbox", [sale(1, "o", "soup"), sale(2, "o", "never offered")])
+    assert bag(jobs.dds_product_sales(spark, sources.dir), "product_id") == bag([("soup",)])
+
+
 def test_a_sale_waits_for_its_order_and_the_order_for_its_user(spark, sources, warehouse):
     sources.add("bonus_outbox", [sale(1, "o", "soup")])
     counts = []
@@ -133,9 +172,9 @@ def test_late_corrections_keep_the_published_name_and_survive_a_stop(spark, sour
 
     sources.add_documents(order("o1", 1, "CANCELLED", updated="2022-05-01"), menu(2, ("soup", 5), name="Tavern"))
     sources.add("bonus_outbox", [sale(8, "o2", "soup", "2022-05-01"), sale(9, "o4", "soup", "2022-05-01")])
-    with stopped_before_commit_of(report.REPORT):
+    with stopped_before_commit_of(report.CORRECTED_REPORT):
         jobs.settlement_late_corrections(spark, sources.dir, warehouse.root)
-    assert bag(warehouse.read(report.REPORT)) == published
+    assert bag(warehouse.read(report.CORRECTED_REPORT)) == published
     merged = jobs.settlement_late_corrections(spark, sources.dir, warehouse.root)
     assert bag(merged, "day(settlement_date)", "restaurant_name", "restaurant_reward_sum", "merge_action") == bag(
         [
