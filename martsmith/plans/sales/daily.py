@@ -17,9 +17,12 @@ from martsmith.operators.columns import summarize
 from martsmith.operators.merge import replace_where
 from martsmith.parallel import side_by_side
 from martsmith.plans.sales.retention import PERIOD_OF_FACT, RETENTION_MART, weekly_retention
-from martsmith.plans.sales.staging import STAGING, FileSet, newest_file, stage
+from martsmith.plans.sales.staging import REJECTS, STAGING, FileSet, newest_file, stage
 from martsmith.plans.sales.star import CITIES, CUSTOMERS, ITEMS, fact_table, sales_facts
 from martsmith.sizing import collect_few
+from martsmith.sources.delimited import readable, unreadable
+from martsmith.sources.scratch import materialize
+from martsmith.sources.table import Table
 from martsmith.sources.warehouse import Warehouse
 
 FILE_LOG = "sales/loaded_files"
@@ -27,13 +30,22 @@ FILE_LOG_COLUMNS = pa.schema({"file_date": pa.date32(), "lines_read": pa.int64()
 
 
 def run_days(lines: DataFrame, warehouse: Warehouse, first_day: date | None = None, last_day: date = date.max) -> None:
-    """Load the files of a range of run dates together; without ``first_day``, those after the last finished day."""
+    """Load the files of a range of run dates together; without ``first_day``, all that no run has finished.
+
+    That includes a file which lands after later ones. If ``lines`` come straight from `read_files`, they are
+    parsed once, and the unreadable ones go to `REJECTS`.
+    """
     file_log = warehouse.table(FILE_LOG)
-    first_day = first_day or newest_file(file_log) + timedelta(days=1)
-    lines = lines.where(f"file_date >= DATE '{first_day}' AND file_date <= DATE '{last_day}'")
+    due = f"file_date >= DATE '{first_day}'" if first_day else _missing_from(file_log)
+    lines, are_text = lines.where(due).where(f"file_date <= DATE '{last_day}'"), "unreadable_line" in lines.columns
+    if are_text:
+        lines = materialize(lines, "sales-lines")
     files = FileSet.of(lines)
     if file_log.exists and not files.lines_read:
         return
+    if are_text:
+        files.swap_into(warehouse.table(REJECTS), unreadable(lines, "file_date"))
+        lines = readable(lines)
 
     staged = stage(lines, files, warehouse)
     dimensions = [partial(dimension.add_new_members, staged, warehouse) for dimension in (CUSTOMERS, ITEMS, CITIES)]
@@ -73,6 +85,16 @@ def load_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _missing_from(file_log: Table) -> str:
+    """Holds for the files that the log lacks. It is spelt with ranges, by which a scan can skip all the others."""
+    loaded = {day for (day,) in collect_few(file_log.read().select("file_date"))} if file_log.exists else set()
+    if not loaded:
+        return "true"
+    first, last = min(loaded), max(loaded)
+    gaps = {first + timedelta(days=days) for days in range((last - first).days)} - loaded
+    return f"file_date < DATE '{first}' OR file_date > DATE '{last}' OR {FileSet(dict.fromkeys(gaps, 0)).condition}"
+
+
 def _load_facts_and_mart(new_facts: DataFrame, weeks: set[str], files: FileSet, warehouse: Warehouse) -> None:
     """Swap the files' facts, each into the day of its sale, and rebuild the mart for the weeks that changed."""
     facts, mart = fact_table(warehouse), warehouse.table(RETENTION_MART)

@@ -1,4 +1,4 @@
-"""Entry points of the sales warehouse. They read the files' lines, ``user_order_log``, from ``data_dir``."""
+"""Entry points of the sales warehouse. Most read the files' lines, ``user_order_log``, from ``data_dir``."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.parallel import side_by_side
 from martsmith.plans.sales import daily, retention, star
-from martsmith.plans.sales.staging import staged_lines
+from martsmith.plans.sales.staging import read_files, staged_lines
 from martsmith.sources.raw import read_raw
 from martsmith.sources.scratch import reusable
 from martsmith.sources.warehouse import Warehouse
@@ -28,16 +28,18 @@ def sales_daily_load(
     return daily.load_report(warehouse)
 
 
-def sales_daily_catchup(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, stop_after: date = date(2022, 5, 23)
+def sales_files_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, multi_line: bool = False
 ) -> DataFrame:
-    """Rehearse an outage: load up to ``stop_after``, catch up, repeat the last day, and report on every file."""
+    """Load the new CSV files in the ``file_date=`` folders of ``data_dir``, through to the retention mart.
+
+    Returns the mart, with what this run did to each row. Set ``multi_line`` if values may hold line breaks.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    lines = _lines(spark, data_dir)
-    daily.run_days(lines, warehouse, last_day=stop_after)
-    daily.run_days(lines, warehouse)
-    daily.run_days(lines, warehouse, first_day=daily.last_finished_day(warehouse))
-    return daily.load_report(warehouse)
+    before = warehouse.table(retention.RETENTION_MART)
+    daily.run_days(read_files(spark, data_dir, multi_line), warehouse)
+    mart = warehouse.read(retention.RETENTION_MART)
+    return retention.with_revisions(mart, before.read() if before.exists else mart.limit(0))
 
 
 def sales_customer_dimension(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -73,8 +75,10 @@ def sales_fact_load(
 ) -> DataFrame:
     """Load the facts of the sale day ``first_day``, of the days from it to ``last_day``, or else of all days."""
     facts = star.fact_table(Warehouse(spark, warehouse_dir))
-    staged = _staged(spark, data_dir, *star.FACT_SOURCE_COLUMNS)
-    star.load_sale_days(facts, staged, first_day or date.min, last_day or first_day or date.max)
+    lines, days = _lines(spark, data_dir), (first_day or date.min, last_day or first_day or date.max)
+    if first_day or last_day:
+        lines = star.lines_behind(lines, *days)
+    star.load_sale_days(facts, _pruned_and_staged(lines, *star.FACT_SOURCE_COLUMNS), *days)
     return facts.read().drop("file_date")
 
 
@@ -96,5 +100,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return _pruned_and_staged(_lines(spark, data_dir), *columns)
+
+
+def _pruned_and_staged(lines: DataFrame, *columns: str) -> DataFrame:
     """Staged lines with only the named ``columns``: Catalyst can't prune inside a picked row."""
-    return staged_lines(_lines(spark, data_dir).select("line_no", "file_date", "id", "status", *columns))
+    return staged_lines(lines.select("line_no", "file_date", "id", "status", *columns))

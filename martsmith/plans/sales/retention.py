@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martsmith.functions.times import date_of_key, iso_week, week_start
 from martsmith.operators.columns import derive, summarize
@@ -48,6 +49,15 @@ def weekly_retention(facts: DataFrame) -> DataFrame:
     return weekly.selectExpr("'weekly' AS period_name", f"{iso_week('week')} AS period_id", "item_id", *figures)
 
 
+def with_revisions(mart: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The weekly ``mart`` with each row's ``revision`` since an ``earlier`` state: added, revised or unchanged."""
+    row = f"struct({', '.join(mart.columns)})"
+    same_key = F.expr("period_id = earlier.period_id AND item_id <=> earlier.item_id")
+    revision = f"CASE WHEN earlier IS NULL THEN 'added' WHEN earlier <=> {row} THEN 'unchanged' ELSE 'revised' END"
+    compared = mart.join(earlier.selectExpr(f"{row} AS earlier"), same_key, "left")
+    return compared.selectExpr(*mart.columns, f"{revision} AS revision")
+
+
 def cohort_retention(staged: DataFrame) -> DataFrame:
     """For the customers who first bought in each week, how many bought, and for how much, in each later week."""
     purchases = staged.where("customer_id IS NOT NULL AND date_time IS NOT NULL AND status != 'refunded'")

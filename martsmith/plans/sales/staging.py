@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.operators.columns import derive
 from martsmith.operators.latest import first_per_key
@@ -15,6 +15,7 @@ from martsmith.sizing import collect_few
 from martsmith.sources.delimited import DelimitedFormat, readable, unreadable
 from martsmith.sources.layout import Layout
 from martsmith.sources.scratch import materialize
+from martsmith.sources.table import Table
 from martsmith.sources.warehouse import Warehouse
 
 STAGING = "sales/stg_order_log"
@@ -29,7 +30,6 @@ SALES_FILES = DelimitedFormat(
     first_name string, last_name string, item_id bigint, item_name string, quantity bigint,
     payment_amount decimal(14,2), status string""",
     added_later=1,
-    multi_line=True,
 )
 
 
@@ -83,12 +83,20 @@ def stage(lines: DataFrame, files: FileSet, warehouse: Warehouse) -> DataFrame:
     return table.read([written]).where(files.condition)
 
 
-def stage_files(files_path: str, warehouse: Warehouse) -> DataFrame:
+def read_files(spark: SparkSession, files_path: str, multi_line: bool = False) -> DataFrame:
+    """The lines of the files in the ``file_date=`` folders of ``files_path``.
+
+    Large files are split between tasks, unless ``multi_line`` says that quoted values may hold line breaks.
+    """
+    return replace(SALES_FILES, multi_line=multi_line).read(spark, files_path, "file_date date")
+
+
+def stage_files(files_path: str, warehouse: Warehouse, multi_line: bool = False) -> DataFrame:
     """Stage the files in the ``file_date=`` folders of ``files_path``, and return the whole staging table.
 
     Lines that can't be read go to `REJECTS`.
     """
-    lines = materialize(SALES_FILES.read(warehouse.spark, files_path, "file_date date"), "sales-lines")
+    lines = materialize(read_files(warehouse.spark, files_path, multi_line), "sales-lines")
     files = FileSet.of(lines)
     side_by_side(
         warehouse.spark,

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martsmith.functions.times import date_key, iso_week, month_start, week_start
+from martsmith.functions.times import date_key, iso_week, month_start, time_literal, week_start
 from martsmith.operators.columns import derive
 from martsmith.operators.latest import latest_per_key
 from martsmith.operators.merge import insert_absent, replace_where
@@ -65,6 +66,15 @@ def fact_table(warehouse: Warehouse) -> Table:
     return warehouse.table("sales/f_sales", Layout(partition_by=["date_id"]))
 
 
+def lines_behind(lines: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The lines of the sales in a range of days, and the other lines with their numbers, which may overrule them."""
+    start, end = time_literal(datetime.combine(first_day, time.min)), time_literal(datetime.combine(last_day, time.max))
+    sold = lines.where(f"date_time >= {start} AND date_time <= {end}")
+    numbers = materialize(sold.select("file_date", "id").distinct(), "sale-numbers")
+    in_their_files = lines.where(FileSet.of(numbers).condition)
+    return in_their_files.join(numbers.toDF("day", "number"), F.expr("file_date = day AND id <=> number"), "left_semi")
+
+
 def load_sale_days(facts: Table, staged: DataFrame, first_day: date = date.min, last_day: date = date.max) -> None:
     """Replace the facts of a range of sale days, whichever files brought them. Other days stay as they are."""
     low, high = (day.year * 10000 + day.month * 100 + day.day for day in (first_day, last_day))

@@ -3,9 +3,10 @@ from decimal import Decimal
 
 import pytest
 
-from martsmith.plans.sales import daily, jobs, sql, staging
+from martsmith.plans.sales import daily, jobs, sql, staging, star
 from martsmith.plans.sales.retention import RETENTION_MART
-from tests.building import Sources, at, bag, stopped_before_commit_of
+from martsmith.sources.raw import read_raw
+from tests.building import Sources, at, bag, plan_of, stopped_before_commit_of
 from tests.comparison import assert_matches_sql
 
 
@@ -54,7 +55,10 @@ def assert_fully_loaded(warehouse, data_dir: str) -> None:
 
 
 def test_catching_up_leaves_every_table_as_one_full_load_would(spark, data_dir, warehouse):
-    assert_matches_sql(jobs.sales_daily_catchup(spark, data_dir, warehouse.root), data_dir, sql.SALES_LOAD_REPORT)
+    jobs.sales_daily_load(spark, data_dir, warehouse.root, last_day=date(2022, 5, 23))
+    jobs.sales_daily_load(spark, data_dir, warehouse.root)
+    repeated = jobs.sales_daily_load(spark, data_dir, warehouse.root, first_day=daily.last_finished_day(warehouse))
+    assert_matches_sql(repeated, data_dir, sql.SALES_LOAD_REPORT)
     assert_matches_sql(warehouse.read("sales/d_customer"), data_dir, sql.SALES_CUSTOMER_DIMENSION)
     assert_fully_loaded(warehouse, data_dir)
 
@@ -106,3 +110,30 @@ def test_files_with_and_without_a_status_column_are_staged_once(warehouse, tmp_p
         staged = staging.stage_files(str(tmp_path / "landing"), warehouse)
         assert bag(staged, "line_no", "item_name", "status") == bag([(1, 'a, "b"', "shipped"), (3, "c", "refunded")])
         assert bag(warehouse.read(staging.REJECTS)) == bag([(date(2022, 1, 2), "4,cut off")])
+
+
+def test_one_sale_day_reads_only_its_files_and_a_line_of_another_day_can_still_overrule(spark, sources):
+    sources.add("user_order_log", [line(1, 3, 2), line(2, 3, 3, id=1), line(3, 3, 3, id=None), line(4, 9, 9)])
+    behind = star.lines_behind(read_raw(spark, sources.dir, "user_order_log"), date(2022, 1, 3), date(2022, 1, 3))
+    assert "EqualTo(file_date,2022-01-03)" in plan_of(behind)
+    assert bag(jobs.sales_fact_load(spark, sources.dir, first_day=date(2022, 1, 3)), "line_no") == bag([(3,)])
+
+
+def test_a_file_that_lands_after_a_later_one_reaches_the_mart(spark, warehouse, tmp_path):
+    def run(files: dict[int, str]) -> dict:
+        for day, text in files.items():
+            folder = tmp_path / "landing" / f"file_date=2022-01-0{day}"
+            folder.mkdir(parents=True)
+            (folder / "sales.csv").write_text(f"header\n{text}")
+        mart = jobs.sales_files_load(spark, str(tmp_path / "landing"), warehouse.root)
+        return dict(mart.select("item_id", "revision").collect())
+
+    def sale(day: int, customer: int, item: int) -> str:
+        return f"{day},1,2022-01-0{day} 12:00:00,,,{customer},,,{item},,1,5.00,shipped"
+
+    assert run({3: sale(3, customer=1, item=1), 5: sale(5, customer=2, item=2)}) == {1: "added", 2: "added"}
+    # The short line is made up for the test.
+    assert run({4: sale(4, customer=1, item=3) + "\n9,cut off"}) == {1: "revised", 2: "unchanged", 3: "added"}
+    assert warehouse.read(staging.REJECTS).count() == 1
+    stored = set((tmp_path / "warehouse").rglob("*"))
+    assert set(run({}).values()) == {"unchanged"} and set((tmp_path / "warehouse").rglob("*")) == stored
