@@ -7,7 +7,8 @@ Each stage has its own checkpoint, and every one of its writes is unaffected by
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -22,9 +23,11 @@ from martsmith.plans.orders.messages import ENRICHED_ORDER, ORDER_REPORT, enrich
 from martsmith.plans.orders.staging import STAGING, stage_batch
 from martsmith.sources.warehouse import Warehouse
 from martsmith.streaming.formats import sort_out
-from martsmith.streaming.runner import Batch, Pace, run_stream
+from martsmith.streaming.runner import Batch, Pace, Service, run_stream
 from martsmith.streaming.topics import FolderTopic, Source, Topic
 
+RAW_QUARANTINE = "orders/quarantine/raw_orders"
+
 
 class OrderChain:
     """The chain from ``source`` into ``warehouse``. The two topics in between default to folders there."""
@@ -47,15 +50,27 @@ class OrderChain:
 
     def run(self) -> list[StreamingQuery]:
         """Let each stage catch up in turn or, at a polling pace, start all three."""
-        stages = {
-            "staging": (self.source, self._stage_and_enrich),
-            "vault": (self.enriched, self._load_vault_and_report),
-            "counters": (self.reports, self._count),
-        }
-        return [
-            run_stream(topic.stream(self.warehouse.spark, self.pace), load, self.warehouse, f"chain/{name}", self.pace)
-            for name, (topic, load) in stages.items()
-        ]
+        return list(self._started())
+
+    @contextmanager
+    def serving(self) -> Iterator[Service]:
+        """Keep all three stages polling while the block runs. A later start resumes where they are stopped."""
+        if not self.pace.every:
+            raise ValueError("a service needs a pace with a polling interval")
+        with ExitStack() as running:
+            service = Service([])
+            for stream in self._started():
+                running.callback(stream.stop)
+                service.streams.append(stream)
+            yield service
+
+    def outcomes(self) -> DataFrame:
+        """What became of each raw message: ``accepted``, with the names that it was given, or why it was rejected."""
+        reported = ORDER_REPORT.read(self.reports.read(self.warehouse.spark)).selectExpr(
+            "msg_offset", "'accepted' AS outcome", "username", "restaurant_name", "products.name AS product_names"
+        )
+        rejected = self.warehouse.read(RAW_QUARANTINE).selectExpr("msg_offset", "reason AS outcome")
+        return reported.unionByName(rejected, allowMissingColumns=True)
 
     def sizes(self) -> DataFrame:
         """The number of rows in each table and topic, and the sum of each counter."""
@@ -73,6 +88,16 @@ class OrderChain:
         ]
         return reduce(DataFrame.union, sizes).toDF("target", "row_count", "order_cnt_sum")
 
+    def _started(self) -> Iterator[StreamingQuery]:
+        stages = {
+            "staging": (self.source, self._stage_and_enrich),
+            "vault": (self.enriched, self._load_vault_and_report),
+            "counters": (self.reports, self._count),
+        }
+        for name, (topic, load) in stages.items():
+            messages = topic.stream(self.warehouse.spark, self.pace)
+            yield run_stream(messages, load, self.warehouse, f"chain/{name}", self.pace)
+
     def _stage_and_enrich(self, batch: Batch) -> None:
         def pass_on(orders: DataFrame) -> None:
             self.enriched.publish(enriched_messages(orders), batch.label)
@@ -80,7 +105,7 @@ class OrderChain:
         side_by_side(
             batch.warehouse.spark,
             lambda: stage_batch(batch),
-            lambda: sort_out(batch, self.catalog.check(batch.rows), "orders/quarantine/raw_orders", pass_on),
+            lambda: sort_out(batch, self.catalog.check(batch.rows), RAW_QUARANTINE, pass_on),
         )
 
     def _load_vault_and_report(self, batch: Batch) -> None:

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-import math
-import time
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.operators.columns import derive_once
+from martsmith.operators.merge import upsert
 from martsmith.operators.skew import lookup_join
+from martsmith.parallel import side_by_side
 from martsmith.plans.orders.messages import ENRICHED_ORDER, RAW_ORDER
-from martsmith.plans.settlement.documents import USER_FIELDS, current_documents
+from martsmith.plans.settlement.documents import USER_FIELDS, VERSION, current_documents
 from martsmith.sizing import is_broadcast_by_spark
 from martsmith.sources.scratch import reusable
+from martsmith.sources.table import Table
 from martsmith.sources.warehouse import Warehouse
 from martsmith.streaming.topics import MESSAGE_COLUMNS
 
-MAX_AGE = timedelta(minutes=15)
 RESTAURANT_FIELDS = "name string, menu array<struct<_id: string, name: string, category: string>>"
 
 NEGATIVE_AMOUNT = "if(cost < 0 OR payment < 0, 'negative_amount', NULL)"
@@ -31,16 +30,15 @@ UNKNOWN_NAME = """CASE
 class Catalog:
     """The current users, and the current restaurants with their menus.
 
-    ``read_documents`` is called for the first batch, and again whenever the copy is older than ``max_age``.
-    The copy lies in scratch space, where Spark knows its size. One catalog serves one stream.
+    ``read_documents`` is called for every batch, so an order meets all documents that landed before it. Only new
+    versions are parsed. The copy lies in scratch space, where Spark knows its size. One catalog serves one stream.
     """
 
-    def __init__(self, spark: SparkSession, read_documents: Callable[[], DataFrame], max_age: timedelta = MAX_AGE):
+    def __init__(self, spark: SparkSession, read_documents: Callable[[], DataFrame]):
         self._read_documents = read_documents
-        self._max_age = max_age
-        self._store = Warehouse(spark)
-        self._copy: dict[str, DataFrame] = {}
-        self._fresh_until = -math.inf
+        store = Warehouse(spark)
+        self._users, self._restaurants = store.table("users"), store.table("restaurants")
+        self._versions_seen, self._last_change_id = 0, None
 
     def check(self, messages: DataFrame) -> DataFrame:
         """Every raw order message with the columns of an enriched order, and the first ``reason`` against it.
@@ -62,18 +60,33 @@ class Catalog:
         return enriched.selectExpr(*MESSAGE_COLUMNS, *ENRICHED_ORDER.required, *ENRICHED_ORDER.optional, reason)
 
     def _users_and_restaurants(self) -> tuple[DataFrame, DataFrame]:
-        if time.monotonic() >= self._fresh_until:
-            documents = self._read_documents()
-            users = current_documents(documents, "users", USER_FIELDS).selectExpr(
-                "object_id AS user_id", "name AS user_name", "login AS user_login"
-            )
-            restaurants = current_documents(documents, "restaurants", RESTAURANT_FIELDS).selectExpr(
-                "object_id AS restaurant_id",
-                "name AS restaurant_name",
-                "menu._id AS dish_ids",
-                "menu.name AS dish_names",
-                "menu.category AS dish_categories",
+        self._catch_up(self._read_documents().where("collection_name IN ('users', 'restaurants')"))
+        users = self._users.read().selectExpr("object_id AS user_id", "name AS user_name", "login AS user_login")
+        restaurants = self._restaurants.read().selectExpr(
+            "object_id AS restaurant_id",
+            "name AS restaurant_name",
+            "menu._id AS dish_ids",
+            "menu.name AS dish_names",
+            "menu.category AS dish_categories",
+        )
+        return users, restaurants
+
+    def _catch_up(self, documents: DataFrame) -> None:
+        """Merge in the versions past the last one seen. If any have landed out of turn, copy everything anew."""
+        is_new = "true" if self._last_change_id is None else f"change_id > {self._last_change_id}L"
+        versions, new, last = documents.selectExpr("count(*)", f"count_if({is_new})", "max(change_id)").first()
+        in_turn = self._restaurants.exists and self._users.exists and versions - new == self._versions_seen
+
+        def copy(table: Table, name: str, fields: str) -> None:
+            if in_turn:
+                upsert(table, current_documents(documents.where(is_new), name, fields), ["object_id"], VERSION)
+            else:
+                table.replace(current_documents(documents, name, fields))
+
+        if new or not in_turn:
+            side_by_side(
+                documents.sparkSession,
+                lambda: copy(self._users, "users", USER_FIELDS),
+                lambda: copy(self._restaurants, "restaurants", RESTAURANT_FIELDS),
             )
-            self._copy = self._store.refresh_all({"users": users, "restaurants": restaurants})
-            self._fresh_until = time.monotonic() + self._max_age.total_seconds()
-        return self._copy["users"], self._copy["restaurants"]
+        self._versions_seen, self._last_change_id = versions, last

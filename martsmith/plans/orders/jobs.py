@@ -19,6 +19,7 @@ from martsmith.plans.orders.hourly import HOURLY, follow_hourly_figures
 from martsmith.plans.orders.messages import ENRICHED_ORDER, ORDER_REPORT, RAW_ORDER, enriched_messages, report_messages
 from martsmith.plans.orders.staging import STAGING, stage_batch
 from martsmith.plans.promos.campaigns import CAMPAIGN
+from martsmith.sources.files import Folder
 from martsmith.sources.raw import read_raw
 from martsmith.sources.warehouse import Warehouse
 from martsmith.streaming.formats import accepted, rejected
@@ -36,6 +37,26 @@ def order_chain(
     return chain.sizes()
 
 
+def order_service(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str,
+    topic_dir: str | None = None,
+    batch_bytes: int = Pace.batch_bytes,
+    every: str = "25 seconds",
+) -> DataFrame:
+    """Keep the chain polling, until a file named ``STOP`` appears in ``warehouse_dir``; then finish and report.
+
+    It follows ``broker_messages``, or the folder topic at ``topic_dir``. Users and menus are taken up as they land.
+    """
+    source = FolderTopic(topic_dir) if topic_dir else LandedTopic(data_dir, "orders")
+    warehouse, pace = Warehouse(spark, warehouse_dir), Pace(batch_bytes, every=every)
+    chain = OrderChain(source, _catalog(spark, data_dir), warehouse, pace=pace)
+    with chain.serving() as service:
+        service.run_until(lambda: Folder(spark, warehouse.root).exists("STOP"))
+    return chain.sizes()
+
+
 def order_stage_stream(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, batch_bytes: int = Pace.batch_bytes
 ) -> DataFrame:

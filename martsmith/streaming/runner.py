@@ -56,6 +56,27 @@ class Batch:
             table.append(rows, self.receipt)
 
 
+@dataclass(frozen=True)
+class Service:
+    """Polling streams, each fed by the one before. Both methods raise the failure of any of them."""
+
+    streams: list[StreamingQuery]
+
+    def catch_up(self) -> None:
+        """Return when all that has arrived so far has passed every stream."""
+        for stream in self.streams:
+            # The first call may return on a poll that began before the last message was there.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+
+    def run_until(self, should_stop: Callable[[], bool]) -> None:
+        """Ask ``should_stop`` every few seconds, and catch up once it says so. A stream that is stopped ends it too."""
+        while not should_stop():
+            if any(stream.awaitTermination(timeout=1) for stream in self.streams):
+                return
+        self.catch_up()
+
+
 def run_stream(
     rows: DataFrame, load: Callable[[Batch], None], warehouse: Warehouse, name: str, pace: Pace = Pace()
 ) -> StreamingQuery:

@@ -1,18 +1,20 @@
 import json
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
 from decimal import Decimal
 from itertools import groupby
+from pathlib import Path
 
 import pytest
 
 from martsmith.plans.orders import counters, jobs, sql, vault_views
+from martsmith.plans.orders.chain import OrderChain
 from martsmith.plans.orders.enrichment import Catalog
 from martsmith.plans.orders.staging import STAGING
 from martsmith.sources.raw import read_raw
-from martsmith.streaming.topics import FolderTopic, LandedTopic
-from tests.building import at, bag, forget_last_batches, interleaved_parts, stopped_before_commit_of
+from martsmith.streaming.runner import Pace
+from martsmith.streaming.topics import MESSAGE, FolderTopic, LandedTopic
+from tests.building import at, bag, forget_last_batches, frame, interleaved_parts, stopped_before_commit_of
 from tests.comparison import assert_matches_sql, run_sql
 
 
@@ -138,14 +140,36 @@ def test_a_rejected_message_gets_the_first_reason_that_applies(spark, service):
     assert rejected == bag([(offset, case[1]) for offset, case in enumerate(cases)])
 
 
-@pytest.mark.parametrize(("max_age", "reason"), [(timedelta(hours=1), "unknown_user"), (timedelta(0), None)])
-def test_the_catalog_learns_of_a_new_user_once_its_copy_is_too_old(spark, service, max_age, reason):
+def test_the_catalog_learns_of_a_document_that_lands_out_of_turn(spark, service):
     service.add_messages("orders", {1: order(1, user={"id": "newcomer"})})
     messages = LandedTopic(service.dir, "orders").read(spark)
-    catalog = Catalog(spark, lambda: read_raw(spark, service.dir, "source_documents"), max_age)
+    catalog = Catalog(spark, lambda: read_raw(spark, service.dir, "source_documents"))
     assert catalog.check(messages).first().reason == "unknown_user"
-    service.add_documents(("users", "newcomer", "2022-03-01", {"name": "Bo"}))
-    assert catalog.check(messages).first().reason == reason
+    service.add("source_documents", [(0, "users", "newcomer", at("2022-03-01"), '{"name": "Bo"}')])
+    assert catalog.check(messages).first().user_name == "Bo"
+
+
+def test_the_service_accepts_a_user_added_between_two_batches_and_resumes_after_a_stop(spark, service, warehouse):
+    catalog = Catalog(spark, lambda: read_raw(spark, service.dir, "source_documents"))
+    topic, pace = FolderTopic(warehouse.path("incoming")), Pace(every="200 milliseconds")
+    chain = OrderChain(topic, catalog, warehouse, pace=pace)
+
+    def send(offset: int) -> None:
+        message = json.dumps(order(offset, user={"id": "newcomer"}))
+        topic.publish(frame(spark, MESSAGE, [(offset, at("2022-03-01"), message)]), str(offset))
+
+    with chain.serving() as running:
+        send(1)
+        running.catch_up()
+        service.add_documents(("users", "newcomer", "2022-03-01", {"name": "Bo"}))
+        send(2)
+        running.catch_up()
+    send(3)
+    Path(warehouse.path("STOP")).touch()
+    jobs.order_service(spark, service.dir, warehouse.root, topic.path, every=pace.every)
+    assert not spark.streams.active
+    assert bag(chain.outcomes(), "msg_offset", "outcome") == bag([(1, "unknown_user"), (2, "accepted"), (3, "accepted")])
+    assert bag(counters.USER_PRODUCTS.read(warehouse), "order_cnt") == bag([(2,)])
 
 
 def test_staging_wants_a_payload_object_but_does_not_look_into_it(spark, service, warehouse):
