@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martsmith.parallel import side_by_side
 from martsmith.plans.couriers import tables
-from martsmith.plans.couriers.ledger import TIERS, Tier, discrepancies, monthly_pay
-from martsmith.plans.couriers.pages import DELIVERIES
+from martsmith.plans.couriers.ledger import TIERS, Tier, discrepancies, monthly_pay, payouts
+from martsmith.plans.couriers.pages import DELIVERIES, read_page_bundles, read_page_files
 from martsmith.sources.layout import Layout
 from martsmith.sources.raw import read_raw
 from martsmith.sources.warehouse import Warehouse
 
+LEDGER = "couriers/ledger"
+BY_COURIER = Layout(sort_by=["courier_id", "settlement_year", "settlement_month"])
+
 
 def courier_dimension(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the courier dimension from the landed pages."""
@@ -33,8 +36,25 @@ def courier_ledger(
     couriers, deliveries = side_by_side(
         spark, lambda: tables.load_couriers(pages, warehouse), lambda: tables.load_deliveries(pages, warehouse)
     )
-    layout = Layout(sort_by=["courier_id", "settlement_year", "settlement_month"])
-    return warehouse.refresh("couriers/ledger", monthly_pay(deliveries, couriers, tiers), layout)
+    return warehouse.refresh(LEDGER, monthly_pay(deliveries, couriers, tiers), BY_COURIER)
+
+
+def courier_files_payout(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    bundled: bool = False,
+    tiers: Sequence[Tier] = TIERS,
+) -> DataFrame:
+    """Rebuild everything up to the ledger from the page files in ``data_dir``, and state each pay day's total.
+
+    Pages lie one per file as ``<endpoint>/<page_no>-<page_offset>.json``, or are ``bundled`` as JSON lines.
+    """
+    pages = (read_page_bundles if bundled else read_page_files)(spark, data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    couriers = tables.load_couriers(pages, warehouse)
+    deliveries = tables.load_deliveries(pages, warehouse)
+    return payouts(warehouse.refresh(LEDGER, monthly_pay(deliveries, couriers, tiers), BY_COURIER))
 
 
 def delivery_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ from martsmith.plans.settlement.documents import current_documents
 PROCESSING_FEE = Decimal("0.25")
 TIPS_PAID_OUT = Decimal("0.95")
 
+# A month is paid on this day of the next.
+PAY_DAY = 10
+
 
 @dataclass(frozen=True)
 class Tier:
@@ -64,6 +67,21 @@ def monthly_pay(deliveries: DataFrame, couriers: DataFrame, tiers: Sequence[Tier
     return named.selectExpr("courier_id", "courier_name", *months.columns[1:], reward)
 
 
+def payouts(ledger: DataFrame) -> DataFrame:
+    """What is due on each month's pay day, and how many couriers lack a name or an amount."""
+    month = ["settlement_year", "settlement_month"]
+    return summarize(
+        derive(ledger, pay_date=f"add_months(make_date({', '.join(month)}, {PAY_DAY}), 1)"),
+        [*month, "pay_date"],
+        couriers="count(*)",
+        unnamed_couriers="count_if(courier_name IS NULL)",
+        unsettled_couriers="count_if(courier_reward_sum IS NULL)",
+        deliveries="sum(orders_count)",
+        tips_sum="sum(courier_tips_sum)",
+        amount_due="sum(courier_reward_sum)",
+    )
+
+
 def discrepancies(deliveries: DataFrame, documents: DataFrame) -> DataFrame:
     """The orders on which the courier service and the order system disagree, each with the first ``finding``."""
     delivered = summarize(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martsmith.operators.json_fields import with_json
 from martsmith.operators.latest import latest_per_key
 from martsmith.sizing import over_all_cores
+from martsmith.sources.raw import SCHEMAS
 from martsmith.sources.warehouse import Warehouse
 
 POSITION = ("page_no", "position")
@@ -73,5 +74,10 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_page_bundles(spark: SparkSession, path: str) -> DataFrame:
+    """Pages that were landed many to a file: one JSON object per line, with the text of a page as its ``body``."""
+    return spark.read.schema(SCHEMAS["courier_pages"]).json(path, mode="FAILFAST")
+
+
 def _records(parsed: DataFrame) -> DataFrame:
     return parsed.selectExpr("page_no", "posexplode(records) AS (position, record)").select(*POSITION, "record.*")

@@ -52,6 +52,23 @@ def group_log_tiered_layout(
     return storage.partition_sizes(table)
 
 
+def group_files_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_dt: datetime = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Load the CSV files in ``data_dir`` through staging into the whole vault, and sum up each membership's history."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    return GroupVault(storage.stage_log_files(data_dir, warehouse), warehouse, load_dt).load_all()
+
+
+def group_log_upkeep(spark: SparkSession, data_dir: str, warehouse_dir: str, as_of: date) -> DataFrame:
+    """Add a delivery of new log rows to the stored log, merge the partitions that have aged, and report on all.
+
+    ``data_dir`` names the delivery. One that is stored already isn't added again, so the job then only ages the log.
+    """
+    table = storage.tiered_log(Warehouse(spark, warehouse_dir))
+    return storage.add_and_age(table, _log(spark, data_dir), data_dir.rstrip("/"), as_of)
+
+
 def group_conversion(spark: SparkSession, data_dir: str, groups: int = 10) -> DataFrame:
     """Writers per added user in the oldest groups."""
     return membership.oldest_groups_conversion(_log(spark, data_dir), read_raw(spark, data_dir, "geo_events"), groups)

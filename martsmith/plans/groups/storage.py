@@ -46,6 +46,24 @@ def store_tiered(table: Table, log: DataFrame, as_of: date) -> None:
     table.replace(derive(log, **_period("cast(datetime AS date)", as_of)))
 
 
+def add_and_age(table: Table, new_rows: DataFrame, delivery: str, as_of: date) -> DataFrame:
+    """Add ``new_rows``, unless the ``delivery`` of that name is stored already, and age the table to ``as_of``.
+
+    Returns every partition's size, the number of earlier partitions in it, and whether it is new, kept or merged.
+    """
+    before = table.read() if table.exists else None
+    if not table.progress.get(f"delivery {delivery}"):
+        table.append(derive(new_rows, **_period("cast(datetime AS date)", as_of)), {f"delivery {delivery}": True})
+    regroup_aged(table, as_of)
+
+    earlier = (table.read().limit(0) if before is None else before).select(*PERIOD).distinct()
+    moved = derive(earlier, old_tier="tier", **_period("period_start", as_of))
+    stacked = table.read().select(*PERIOD).unionByName(moved, allowMissingColumns=True)
+    action = "CASE WHEN count(old_tier) = 0 THEN 'new' WHEN any(old_tier = tier) THEN 'kept' ELSE 'merged' END"
+    sizes = {"row_count": "count_if(old_tier IS NULL)", "old_partitions": "count(old_tier)"}
+    return summarize(stacked, PERIOD, **sizes, action=action).where("row_count > 0")
+
+
 def regroup_aged(table: Table, as_of: date) -> None:
     """Merge the partitions that have aged into a coarser tier by ``as_of``. The others are not rewritten."""
     due = _period("period_start", as_of)["tier"]

@@ -18,6 +18,9 @@ from martsmith.parallel import side_by_side
 from martsmith.sources.layout import Layout
 from martsmith.sources.warehouse import Warehouse
 
+USER_HUB, GROUP_HUB = "groups/h_users", "groups/h_groups"
+LINK, HISTORY = "groups/l_user_group_activity", "groups/s_auth_history"
+
 LOAD_SOURCE = "S3"
 BY_LOAD_DAY = Layout(partition_by=["load_date"], regroup=False)
 LINK_KEY = "hk_l_user_group_activity"
@@ -43,45 +46,60 @@ class GroupVault:
 
     def load_hubs(self) -> tuple[DataFrame, DataFrame]:
         """Replace and return the user hub and the group hub."""
-        users = self._log.select("user_id").dropna().distinct().selectExpr(USER_KEY, "user_id")
-        user_hub, group_hub = side_by_side(
-            self._warehouse.spark, lambda: self._store("h_users", users), self._load_group_hub
-        )
-        return user_hub, group_hub
+        with self._warehouse.edition() as edition:
+            side_by_side(edition.spark, lambda: self._store_user_hub(edition), lambda: self._store_group_hub(edition))
+        return _read(edition, USER_HUB), _read(edition, GROUP_HUB)
 
     def load_link(self) -> DataFrame:
         """Replace and return the link, which has one row per user and group that they were active in."""
-        link, _ = self._load(with_history=False)
-        return link
+        return _read(self._load(LINK), LINK)
 
     def load_history(self) -> DataFrame:
         """Replace the link and its satellite, and return the satellite: one row per usable log row."""
-        _, history = self._load(with_history=True)
-        return history
-
-    def _load(self, with_history: bool) -> tuple[DataFrame, DataFrame]:
-        known_groups = self._load_group_hub().selectExpr("group_id", "true AS group_known")
-        checked = lookup_join(self._log, known_groups, ["group_id"], "left")
-        usable = checked.where("group_known AND user_id IS NOT NULL")
-        left_out = count_violations(
-            checked,
-            {"unknown_group": "group_known IS NULL", "unknown_user": "group_known AND user_id IS NULL"},
-        )
-        pairs = usable.select("user_id", "group_id").distinct().selectExpr(PAIR_KEY, USER_KEY, GROUP_KEY, "*")
-        acts = usable.selectExpr(PAIR_KEY, "user_id", "group_id", "user_id_from", "event", "datetime AS event_dt")
-
-        link, history, _ = side_by_side(
-            self._warehouse.spark,
-            lambda: self._store("l_user_group_activity", pairs),
-            lambda: self._store("s_auth_history", acts) if with_history else acts.limit(0),
-            lambda: self._warehouse.refresh("groups/left_out", left_out.toDF("reason", "log_rows")),
-        )
-        enforce([count_broken_keys(history, {LINK_KEY: link})])
-        return link, history
-
-    def _load_group_hub(self) -> DataFrame:
-        return self._store("h_groups", created_groups(self._log).selectExpr(GROUP_KEY, "*"))
-
-    def _store(self, name: str, rows: DataFrame) -> DataFrame:
+        return _read(self._load(LINK, HISTORY), HISTORY)
+
+    def load_all(self) -> DataFrame:
+        """Replace the whole vault, and sum up from it the history of each user in each group."""
+        stored = self._load(USER_HUB, LINK, HISTORY)
+        acts = {f"{event}s": f"count_if(event = '{event}')" for event in ("create", "add", "leave")}
+        span = {"first_event_dt": "min(event_dt)", "last_event_dt": "max(event_dt)"}
+        histories = summarize(_read(stored, HISTORY), [LINK_KEY], history_rows="count(*)", **acts, **span)
+        pairs = link = _read(stored, LINK).select(LINK_KEY, "hk_user_id", "hk_group_id")
+        for hub, key in ((USER_HUB, "user_id"), (GROUP_HUB, "group_id")):
+            pairs = lookup_join(pairs, _read(stored, hub).select(f"hk_{key}", key), [f"hk_{key}"], counted_in=link)
+        return pairs.join(histories, LINK_KEY).select("user_id", "group_id", *histories.columns[1:])
+
+    def _load(self, *tables: str) -> Warehouse:
+        """Write the group hub and ``tables``, and publish them if the satellite finds all its links."""
+        with self._warehouse.edition() as edition:
+            known_groups = self._store_group_hub(edition).selectExpr("group_id", "true AS group_known")
+            checked = lookup_join(self._log, known_groups, ["group_id"], "left")
+            usable = checked.where("group_known AND user_id IS NOT NULL")
+            reasons = {"unknown_group": "group_known IS NULL", "unknown_user": "group_known AND user_id IS NULL"}
+            left_out = count_violations(checked, reasons).toDF("reason", "log_rows")
+            pairs = usable.select("user_id", "group_id").distinct().selectExpr(PAIR_KEY, USER_KEY, GROUP_KEY, "*")
+            acts = usable.selectExpr(PAIR_KEY, "user_id", "group_id", "user_id_from", "event", "datetime AS event_dt")
+
+            stores = {
+                USER_HUB: lambda: self._store_user_hub(edition),
+                LINK: lambda: self._store(edition, LINK, pairs),
+                HISTORY: lambda: self._store(edition, HISTORY, acts),
+            }
+            side_by_side(edition.spark, lambda: edition.refresh("groups/left_out", left_out), *map(stores.get, tables))
+            history = edition.read(HISTORY) if HISTORY in tables else acts.limit(0)
+            enforce([count_broken_keys(history, {LINK_KEY: edition.read(LINK)})])
+        return edition
+
+    def _store_user_hub(self, edition: Warehouse) -> DataFrame:
+        return self._store(edition, USER_HUB, self._log.select("user_id").dropna().distinct().selectExpr(USER_KEY, "*"))
+
+    def _store_group_hub(self, edition: Warehouse) -> DataFrame:
+        return self._store(edition, GROUP_HUB, created_groups(self._log).selectExpr(GROUP_KEY, "*"))
+
+    def _store(self, edition: Warehouse, name: str, rows: DataFrame) -> DataFrame:
         stamped = derive(derive(rows, **self._stamp), load_date="cast(load_dt AS date)")
-        return self._warehouse.refresh(f"groups/{name}", stamped, BY_LOAD_DAY).drop("load_date")
+        return edition.refresh(name, stamped, BY_LOAD_DAY)
+
+
+def _read(warehouse: Warehouse, name: str) -> DataFrame:
+    return warehouse.read(name).drop("load_date")

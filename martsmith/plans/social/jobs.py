@@ -3,27 +3,26 @@
 from __future__ import annotations
 
 from datetime import date, datetime, time
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martsmith.parallel import side_by_side
 from martsmith.plans import DEFAULT_RUN_DATE
 from martsmith.plans.social import contacts, friends, streams, travel, zones
+from martsmith.plans.social.city_files import read_city_files
 from martsmith.plans.social.events import Cities, flattened, with_nearest_city
 from martsmith.plans.social.friend_ranking import ranked_candidates
 from martsmith.plans.social.hotspots import hotspots
+from martsmith.plans.social.marts import city_report, publish_marts
 from martsmith.sources.layout import Layout
-from martsmith.sources.raw import read_raw, stream_raw
+from martsmith.sources.raw import SCHEMAS, read_raw, stream_raw
 from martsmith.sources.warehouse import Warehouse
 from martsmith.streaming.runner import Pace
 
 
 def geo_events_ods(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refile all raw events by type and day, so that later jobs can skip what they don't need."""
-    events = _events(spark, data_dir)
-    layout = Layout(partition_by=["event_type", "date"]).fitted_to(events)
-    return flattened(Warehouse(spark, warehouse_dir).refresh("social/events", events, layout))
+    return flattened(_refiled(_events(spark, data_dir), Warehouse(spark, warehouse_dir)))
 
 
 def geo_nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,23 +76,33 @@ def geo_daily_run(
 
     Each mart replaces its own folder, so a run that stopped is finished by starting it again.
     """
-    root = Warehouse(spark, warehouse_dir).root
-    marts = {
-        "users": (geo_user_mart, "user_id"),
-        "zones": (geo_zone_mart, "zone_id"),
-        "friends": (geo_friend_recommendations, "user_left"),
-    }
-
-    def publish(name: str) -> DataFrame:
-        job, key = marts[name]
-        return job(spark, data_dir, root, run_date).selectExpr(
+    marts = publish_marts(_events(spark, data_dir), _cities(spark, data_dir), Warehouse(spark, warehouse_dir), run_date)
+    sizes = (
+        marts[name].selectExpr(
             f"'{name}' AS mart",
             f"DATE '{run_date}' AS run_date",
             "count(*) AS row_count",
             f"count(DISTINCT {key}) AS distinct_ids",
         )
+        for name, key in (("users", "user_id"), ("zones", "zone_id"), ("friends", "user_left"))
+    )
+    return reduce(DataFrame.unionByName, sizes)
 
-    return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(publish, name) for name in marts)))
+
+def geo_lake_run(
+    spark: SparkSession,
+    data_dir: str,
+    city_file: str,
+    warehouse_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Refile the raw events in the ``date=`` folders of ``data_dir``, publish the marts, and report on each city.
+
+    ``city_file`` is separated by semicolons, and has decimal points and time zones.
+    """
+    warehouse, cities = Warehouse(spark, warehouse_dir), read_city_files(spark, {"point": city_file})
+    layer = _refiled(spark.read.schema(SCHEMAS["geo_events"]).parquet(data_dir), warehouse)
+    return city_report(cities, publish_marts(layer, Cities(cities), warehouse, run_date))
 
 
 def friend_candidate_ranking(spark: SparkSession, data_dir: str, cut_off: date | None = None) -> DataFrame:
@@ -146,6 +155,10 @@ def geo_user_location_stream(
     return warehouse.read(streams.USER_LOCATIONS)
 
 
+def _refiled(events: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return warehouse.refresh("social/events", events, Layout(partition_by=["event_type", "date"]).fitted_to(events))
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "geo_events")
 

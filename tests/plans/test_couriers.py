@@ -1,4 +1,5 @@
 import json
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -70,3 +71,16 @@ def test_pages_can_be_read_from_their_own_files(spark, tmp_path):
     (tmp_path / "couriers").mkdir()
     (tmp_path / "couriers" / "12-550.json").write_text("[\n]")
     assert bag(read_page_files(spark, str(tmp_path))) == bag([(12, "couriers", 550, "[\n]")])
+
+
+def test_page_files_give_the_total_of_each_pay_day(spark, tmp_path):
+    pages = {
+        "couriers/1-0": json.dumps([{"_id": "c", "name": "Cy"}]),
+        "deliveries/2-0": json.dumps([delivery("a", "c", 5, 3_000), delivery("b", "unlisted", None, 1)]),
+        "deliveries/3-50": "",
+    }
+    for name, body in pages.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / f"{name}.json").write_text(body)
+    due = [(2022, 1, date(2022, 2, 10), 2, 1, 1, 2, 20, Decimal("309.5"))]
+    assert bag(jobs.courier_files_payout(spark, str(tmp_path))) == bag(due)

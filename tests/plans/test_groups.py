@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from martsmith.plans.groups import jobs, sql, storage
-from tests.building import at, bag
+from tests.building import Sources, at, bag
 from tests.comparison import assert_matches_sql, assert_one_to_one
 
 
@@ -90,3 +90,30 @@ def test_conversion_tells_a_silent_group_from_one_with_only_anonymous_messages(s
     sources.add("group_log", log + [(1, 5, None, "add", None), (2, 5, None, "add", None), (3, None, None, "add", None)])
     sources.add("geo_events", [{"event": {"message_group": 2}, "event_type": "message", "date": start.date()}])
     assert bag(jobs.group_conversion(spark, sources.dir), "group_id", "group_conversion") == bag([(1, None), (2, 0.0)])
+
+
+def test_upkeep_adds_a_delivery_once_and_ages_the_rest(spark, tmp_path, warehouse):
+    def upkeep(delivery: Sources, as_of: date):
+        report = jobs.group_log_upkeep(spark, delivery.dir, warehouse.root, as_of)
+        return bag(report, "tier", "row_count", "old_partitions", "action")
+
+    old, new = Sources(tmp_path / "old"), Sources(tmp_path / "new")
+    old.add("group_log", [(1, 1, None, "add", day and at(day)) for day in ("2021-12-01", "2021-12-02", None)])
+    new.add("group_log", [(1, 2, None, "add", at("2022-05-01"))])
+    upkeep(old, date(2021, 12, 31))
+    assert upkeep(new, date(2022, 5, 31)) == bag([("month", 2, 2, "merged"), ("undated", 1, 1, "kept"), ("day", 1, 0, "new")])
+    version = storage.tiered_log(warehouse).version
+    assert {row[-1] for row in upkeep(new, date(2022, 5, 31))} == {"kept"}
+    assert storage.tiered_log(warehouse).version == version
+
+
+def test_files_go_through_staging_into_the_vault_however_often(spark, tmp_path, warehouse):
+    # The short line is made up for the test.
+    lines = ["header", "1,7,,create,2022-01-01 10:00:00", "1,8,7,add,", "1,8,,leave,2022-01-03 10:00:00", "2,8,,add,", "1,"]
+    (tmp_path / "log.csv").write_text("\n".join(lines))
+    for _ in range(2):
+        histories = jobs.group_files_load(spark, str(tmp_path / "log.csv"), warehouse.root)
+    first, last = at("2022-01-01 10:00"), at("2022-01-03 10:00")
+    assert bag(histories) == bag([(7, 1, 1, 1, 0, 0, first, first), (8, 1, 2, 0, 1, 1, last, last)])
+    assert warehouse.read("groups/stg_log_rejects").count() == 1
+    assert bag(warehouse.read("groups/left_out")) == bag([("unknown_group", 1), ("unknown_user", 0)])

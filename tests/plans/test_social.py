@@ -202,3 +202,13 @@ def test_city_files_of_both_formats_are_read_and_a_bad_line_is_an_error(spark, t
     paths["comma"].write_bytes(b"id;city;lat;lng\r2;Bay;south;179,5")
     with pytest.raises(ConstraintError):
         read_city_files(spark, names)
+
+
+def test_the_lake_runs_from_a_raw_folder_and_a_city_file(spark, sources, tmp_path):
+    messages = [message(1, "2022-01-01"), message(1, "2022-01-20"), message(1, "2022-03-01", BAY)]
+    sources.add("geo_events", [*messages, message(2, "2022-03-01", BAY), subscription(1, 7), subscription(2, 7)])
+    read_raw(spark, sources.dir, "geo_events").write.partitionBy("date").parquet(str(tmp_path / "raw"))
+    lines = [";".join(map(str, city)) for city in (*CITIES, (3, "Far", -80.0, 0.0, "UTC"))]
+    (tmp_path / "cities.csv").write_text("\n".join(["header", *lines]))
+    report = jobs.geo_lake_run(spark, str(tmp_path / "raw"), str(tmp_path / "cities.csv")).drop("zone_id", "timezone")
+    assert bag(report) == bag([("Alm", 2, 0, 0, 1, 0, 1, 0), ("Bay", 2, 0, 0, 1, 2, 0, 1), ("Far", 0, 0, 0, 0, 0, 0, 0)])
