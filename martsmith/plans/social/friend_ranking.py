@@ -1,27 +1,35 @@
 """Orders each user's friend suggestions by how likely the two are to start writing.
 
-The model is fitted by replaying the past. Everything it knows about a pair comes from the events before a
-cut-off day. Neighbours who first wrote to each other after that day are the positive examples, and that
-day's suggestions that came to nothing are the negative ones.
+The model is fitted by replaying the past. Its examples are the users who, on a cut-off day, were near each other
+and had never written: those who did afterwards against those who didn't. Everything that it knows about a pair comes
+from the events before that day.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martsmith.functions.sphere import haversine_km
+from martsmith.functions.sphere import EARTH_RADIUS_KM, haversine_km
 from martsmith.operators.columns import derive, summarize
 from martsmith.operators.learning import LogisticModel
 from martsmith.operators.ordered import OrderedGroups
 from martsmith.operators.skew import fan_out_join, lookup_join
+from martsmith.operators.spatial import pairs_within
 from martsmith.parallel import side_by_side
 from martsmith.plans.social.contacts import PAIR, contact_edges, correspondence
+from martsmith.plans.social.events import Cities
 from martsmith.plans.social.friends import NEARBY_KM, last_positions, nearby_strangers
 from martsmith.sources.scratch import materialize
 
+SILENT_PAIRS = 10_000_000
+
 FEATURES = {
+    "zone": "string(least(left_zone_id, right_zone_id))",
+    "shared_channels": "log1p(shared_channels)",
     "distance": "distance_km",
     "common_contacts": "log1p(common_contacts)",
     "fewer_contacts": "log1p(least(left_contacts, right_contacts))",
@@ -34,16 +42,16 @@ FEATURES = {
 class _Network:
     """Positions and contacts as a set of events shows them."""
 
-    def __init__(self, events: DataFrame):
+    def __init__(self, events: DataFrame, cities: Cities):
         self.edges = materialize(contact_edges(events).select("user_id", "contact_id", "sent"), "contacts")
         activity = summarize(self.edges, ["user_id"], contacts="count(*)", sent="sum(sent)")
-        users = last_positions(events).drop("datetime").join(activity, "user_id", "left")
+        users = cities.with_zone(last_positions(events).drop("datetime")).join(activity, "user_id", "left")
         self.users = materialize(users.fillna(0, ["contacts", "sent"]), "users")
 
     def with_users(self, pairs: DataFrame) -> DataFrame:
         """Add both users' positions and activity, and the distance between them."""
         for side in ("left", "right"):
-            facts = (f"{name} AS {side}_{name}" for name in ("lat", "lon", "contacts", "sent"))
+            facts = (f"{name} AS {side}_{name}" for name in ("lat", "lon", "zone_id", "contacts", "sent"))
             pairs = lookup_join(pairs, self.users.selectExpr(f"user_id AS user_{side}", *facts), [f"user_{side}"])
         return derive(pairs, distance_km=haversine_km("left_lat", "left_lon", "right_lat", "right_lon"))
 
@@ -62,7 +70,9 @@ class _Network:
         return pairs.join(counts, PAIR, "left").fillna(0, ["common_contacts"])
 
 
-def ranked_candidates(events: DataFrame, cut_off: date | None = None, radius_km: float = NEARBY_KM) -> DataFrame:
+def ranked_candidates(
+    events: DataFrame, cities: Cities, cut_off: date | None = None, radius_km: float = NEARBY_KM
+) -> DataFrame:
     """Every suggestion from both users' sides, with a ``score`` between 0 and 1 and its ``place`` from 1.
 
     ``cut_off`` defaults to a third of the way through the events. Equal scores, as when the past holds no
@@ -70,12 +80,14 @@ def ranked_candidates(events: DataFrame, cut_off: date | None = None, radius_km:
     """
 
     def current_suggestions() -> DataFrame:
-        network = _Network(events)
+        network = _Network(events, cities)
         return network.with_common_contacts(network.with_users(nearby_strangers(events, network.users, radius_km)))
 
-    model, suggestions = side_by_side(
-        events.sparkSession, lambda: _fit(events, cut_off or _default_cut_off(events), radius_km), current_suggestions
-    )
+    def fitted_model() -> LogisticModel:
+        examples = past_outcomes(events, cities, cut_off or _default_cut_off(events), radius_km)
+        return LogisticModel.fit(examples, "wrote", FEATURES)
+
+    model, suggestions = side_by_side(events.sparkSession, fitted_model, current_suggestions)
     evidence = ["distance_km", "shared_channels", "common_contacts"]
     both_sides = model.with_probability(suggestions, "score").selectExpr(
         "stack(2, user_left, user_right, user_right, user_left) AS (user_id, candidate_id)",
@@ -87,16 +99,29 @@ def ranked_candidates(events: DataFrame, cut_off: date | None = None, radius_km:
     return ranked.rows.selectExpr("user_id", "cast(place AS int) AS place", "candidate_id", "score", *evidence)
 
 
+def past_outcomes(
+    events: DataFrame, cities: Cities, cut_off: date, radius_km: float = NEARBY_KM, silent_pairs: int = SILENT_PAIRS
+) -> DataFrame:
+    """The nearby strangers of the ``cut_off`` day, with what was known about them and whether they later ``wrote``.
+
+    Where there are more than about ``silent_pairs`` of them, users are dealt into lots by a hash, and pairs that stayed
+    silent are taken only within a lot. That shifts all scores alike and changes no order.
+    """
+    before, after = events.where(f"date < DATE '{cut_off}'"), events.where(f"date >= DATE '{cut_off}'")
+    network = _Network(before, cities)
+    patch = 2 * math.degrees(radius_km / EARTH_RADIUS_KM)
+    crowds = network.users.groupBy(F.floor(F.col("lat") / patch), F.floor(F.col("lon") / patch)).count()
+    (lots,) = crowds.selectExpr(f"greatest(1, ceil(sum(pow(count, 2)) / {2 * silent_pairs}))").first()
+    dealt = derive(network.users, lot=f"pmod(xxhash64(user_id), {lots})")
+    neighbours = pairs_within(dealt, "user_id", radius_km, sharing=["lot"]).selectExpr("left_id", "right_id", "0")
+
+    outcomes = summarize(correspondence(after).selectExpr(*PAIR, "1 AS wrote").union(neighbours), PAIR, wrote="max(wrote)")
+    strangers = network.with_users(outcomes.join(correspondence(before), PAIR, "left_anti"))
+    channels = nearby_strangers(before, network.users, radius_km).select(*PAIR, "shared_channels")
+    examples = strangers.where(f"distance_km <= {radius_km}").join(channels, PAIR, "left").fillna(0, ["shared_channels"])
+    return network.with_common_contacts(examples)
+
+
 def _default_cut_off(events: DataFrame) -> date:
     first, last = events.selectExpr("min(date)", "max(date)").first()
     return first + (last - first) // 3 if first else date.today()
-
-
-def _fit(events: DataFrame, cut_off: date, radius_km: float) -> LogisticModel:
-    before, after = events.where(f"date < DATE '{cut_off}'"), events.where(f"date >= DATE '{cut_off}'")
-    network = _Network(before)
-    began_writing = correspondence(after).join(correspondence(before), PAIR, "left_anti")
-    suggested = nearby_strangers(before, network.users, radius_km)
-    outcomes = began_writing.selectExpr(*PAIR, "1 AS wrote").unionByName(suggested.selectExpr(*PAIR, "0 AS wrote"))
-    examples = network.with_users(summarize(outcomes, PAIR, wrote="max(wrote)")).where(f"distance_km <= {radius_km}")
-    return LogisticModel.fit(network.with_common_contacts(examples), "wrote", FEATURES)

@@ -107,7 +107,7 @@ def geo_lake_run(
 
 def friend_candidate_ranking(spark: SparkSession, data_dir: str, cut_off: date | None = None) -> DataFrame:
     """Each user's friend suggestions, the likeliest first, by a model fitted on what followed ``cut_off``."""
-    return ranked_candidates(_events(spark, data_dir), cut_off)
+    return ranked_candidates(_events(spark, data_dir), _cities(spark, data_dir), cut_off)
 
 
 def geo_contact_edges(spark: SparkSession, data_dir: str) -> DataFrame:

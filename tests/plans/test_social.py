@@ -8,6 +8,7 @@ from martsmith.operators.audit import ConstraintError
 from martsmith.plans.social import jobs, sql, travel, zones
 from martsmith.plans.social.city_files import read_city_files
 from martsmith.plans.social.events import Cities
+from martsmith.plans.social.friend_ranking import past_outcomes
 from martsmith.sources.raw import read_raw
 from tests.building import at, bag, forget_last_batches, interleaved_parts, plan_of
 from tests.comparison import assert_matches_sql, run_sql
@@ -191,6 +192,19 @@ def test_ranking_learns_that_friends_of_friends_start_writing(spark, lake):
     assert bag(held_out, "place", "candidate_id - user_id", "score > 0.5") == {(1, 1, True): 20, (2, 2, False): 20}
 
 
+def test_both_outcomes_are_learnt_from_nearby_strangers_whatever_their_channels(spark, lake):
+    """Each two users live apart from all others. The first four pairs are near and have never written."""
+    events, nowhere = [], (None, None)
+    for pair in range(6):
+        apart = 0.1 if pair == 4 else 0.001
+        events += [message(2 * pair + side, "2022-01-01", (pair + side * apart, 10.0)) for side in (0, 1)]
+    events += [subscription(user, 1) for user in (0, 1, 2, 3)] + [message(10, "2022-01-02", nowhere, message_to=11)]
+    events += [message(user, "2022-03-01", nowhere, message_to=user + 1) for user in (0, 4, 8, 10)]
+    lake.add("geo_events", events)
+    examples = past_outcomes(*events_and_cities(spark, lake), cut_off=date(2022, 2, 1))
+    assert bag(examples, "user_left", "shared_channels", "wrote") == bag([(0, 1, 1), (2, 1, 0), (4, 0, 1), (6, 0, 0)])
+
+
 def test_city_files_of_both_formats_are_read_and_a_bad_line_is_an_error(spark, tmp_path):
     paths = {"point": tmp_path / "point.csv", "comma": tmp_path / "comma.csv"}
     paths["point"].write_bytes("id;city;lat;lng;timezone\n1; Orr's Ж;-33.5;151;Asia/Tokyo\n".encode())
