@@ -15,6 +15,9 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 REMEMBERED_STEPS = 10
 
+# What the bias's square costs in the summed loss: just enough to keep it finite where all targets are alike.
+BIAS_RIDGE = 1e-4
+
 
 @dataclass(frozen=True)
 class SparseMatrix:
@@ -55,17 +58,17 @@ def fit_logistic(
     """The weights and bias with the least mean cross-entropy to ``targets`` (0 to 1) plus ``penalty`` of the weights.
 
     ``penalty`` returns its value and gradient. Fitting ends when the last steps together gained less than the share
-    ``tolerance``, and warns if ``max_steps`` came first. One imagined undecided example keeps the bias finite
-    where all targets are alike.
+    ``tolerance``, and warns if ``max_steps`` came first.
     """
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
-        logits, wanted = np.append(features.times(weights), 0) + bias, np.append(targets, 0.5)
-        errors = (sigmoid(logits) - wanted) / len(wanted)
+        logits, count = features.times(weights) + bias, max(1, len(targets))
+        loss = np.sum(np.logaddexp(0, logits) - targets * logits) + BIAS_RIDGE * bias**2
+        errors = sigmoid(logits) - targets
+        gradient = np.append(features.transposed_times(errors), errors.sum() + 2 * BIAS_RIDGE * bias)
         cost, slope = penalty(weights)
-        loss = np.mean(np.logaddexp(0, logits) - wanted * logits)
-        return loss + cost, np.append(features.transposed_times(errors[:-1]) + slope, errors.sum())
+        return loss / count + cost, gradient / count + np.append(slope, 0)
 
     best = _minimize(objective, np.append(np.full(features.width, lowest_weight), -np.inf), max_steps, tolerance)
     return best[:-1], float(best[-1])
