@@ -47,6 +47,9 @@ WORD = re.compile(r"[^\W_]+")
 # The G statistic from which a stem is more frequent in toxic texts than chance explains (p = 0.05).
 SIGNIFICANT = 3.84
 
+# Among many thousand stems, some reach this G by chance. Their weights are priced so that no single text pays for one.
+DOUBTFUL = 6.0
+
 PAIRED_CHARACTERS_AT_ONCE = 2**18
 
 
@@ -69,11 +72,26 @@ class Training:
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
+@dataclass(frozen=True)
+class Stems:
+    """Ascending ``hashes`` of stems, their ``rates`` per word of harmless text, and the ``evidence`` against each."""
+
+    hashes: np.ndarray
+    rates: np.ndarray
+    evidence: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def __getitem__(self, chosen: np.ndarray) -> Stems:
+        return Stems(self.hashes[chosen], self.rates[chosen], self.evidence[chosen])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending hashes of the stems that count, with one weight each and a last one for the text's length."""
+    """The stems that count, with one weight each and a last one for the text's length."""
 
-    stems: np.ndarray
+    stems: Stems
     weights: np.ndarray
     bias: float
 
@@ -112,11 +130,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     table = with_fields(examples, per_text(as_lists, "column array<int>, value array<float>")).drop("text").toArrow()
     features = SparseMatrix.of_lists(table["column"], table["value"], len(stems) + 1)
     swaps = _swap_moments(examples, stems, training.identity_terms)
-    sparsity, ridge = (price / max(1, len(table)) for price in (training.sparsity, training.ridge))
+    doubt = np.append((DOUBTFUL / stems.evidence) ** 2, 0)
+    sparsity, ridge = (price / max(1, len(table)) for price in (training.sparsity + doubt, training.ridge))
 
     def penalty(weights: np.ndarray) -> tuple[float, np.ndarray]:
         pull = training.pairing * swaps.times(weights) + ridge * weights
-        return weights @ pull + sparsity * weights.sum(), 2 * pull + sparsity
+        return weights @ (pull + sparsity), 2 * pull + sparsity
 
     toxic = table["toxic"].to_numpy()
     weights, bias = fit_logistic(features, toxic, penalty, lowest_weight=0.0)
@@ -169,25 +188,26 @@ def _stems(texts: Sequence[str]) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, text, hashes.view(np.int64)
 
 
-def _features(texts: Sequence[str], stems: np.ndarray) -> SparseMatrix:
-    """The damped count of each of the ``stems``, and last a discount for the chance hits that long texts collect."""
+def _features(texts: Sequence[str], stems: Stems) -> SparseMatrix:
+    """How far each stem's count exceeds that in harmless text as long, and last a discount for length; in logarithms."""
     words, text, hashes = _stems(texts)
     may_count = np.zeros(2**20, bool)
-    may_count[stems >> 44] = True
+    may_count[stems.hashes >> 44] = True
     likely = np.flatnonzero(may_count[hashes >> 44])
-    column = np.searchsorted(stems, hashes[likely]).clip(max=len(stems) - 1)
+    column = np.searchsorted(stems.hashes, hashes[likely]).clip(max=len(stems) - 1)
     width, every_text = len(stems) + 1, np.arange(len(texts))
-    hits = (text[likely] * width + column)[stems[column] == hashes[likely]]
+    hits = (text[likely] * width + column)[stems.hashes[column] == hashes[likely]]
 
     cells, counts = np.unique(np.append(hits, every_text * width + len(stems)), return_counts=True)
     row, column = np.divmod(cells, width)
-    value = np.log1p(counts)
-    value[column == len(stems)] = -np.log1p(np.bincount(words.text, minlength=len(texts)) / 100)
+    lengths = np.bincount(words.text, minlength=len(texts))
+    value = np.maximum(0, np.log1p(counts) - np.log1p(lengths[row] * np.append(stems.rates, 0)[column]))
+    value[column == len(stems)] = -np.log1p(lengths / 100)
     return SparseMatrix(row, column, value.astype(np.float32), len(texts), width)
 
 
-def _telling_stems(examples: DataFrame, training: Training) -> np.ndarray:
-    """The sorted hashes of the stems that are most clearly commoner in toxic examples than in the others."""
+def _telling_stems(examples: DataFrame, training: Training) -> Stems:
+    """The stems that are most clearly commoner in toxic examples than in the others."""
 
     def distinct_stems(texts: list[str]) -> Columns:
         _, text, hashes = _stems(texts)
@@ -195,9 +215,10 @@ def _telling_stems(examples: DataFrame, training: Training) -> np.ndarray:
         text, number = np.divmod(np.unique(text * (len(known) + 1) + number), len(known) + 1)
         return {"stems": lists(text, known[number], len(texts))}
 
-    total, toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
+    words = r"sum(size(split(text, r'\s+'))) FILTER (WHERE toxic = 0)"
+    total, toxic, harmless_words = examples.selectExpr("count(*)", "count_if(toxic = 1)", words).first()
     if toxic in (0, total):
-        return np.empty(0, np.int64)
+        return Stems(np.empty(0, np.int64), np.empty(0), np.empty(0))
     present = with_fields(examples, per_text(distinct_stems, "stems array<bigint>"))
     counts = present.select("toxic", F.explode_outer("stems").alias("stem")).dropna().groupBy("stem")
     counts = counts.agg(F.count("*").alias("texts"), F.sum("toxic").alias("hits"))
@@ -209,11 +230,13 @@ def _telling_stems(examples: DataFrame, training: Training) -> np.ndarray:
     hits, texts = F.col("hits"), F.col("texts")
     rated = counts.withColumn("g", surprise(hits, texts) + surprise(toxic - hits, total - texts))
     telling = rated.where((hits * total > texts * toxic) & (F.col("g") >= SIGNIFICANT))
-    best = telling.orderBy(F.desc("g"), "stem").limit(training.max_stems).select("stem", "texts").toArrow()
-    return np.sort(best["stem"].to_numpy()[np.cumsum(best["texts"].to_numpy()) <= training.max_entries])
+    best = telling.orderBy(F.desc("g"), "stem").limit(training.max_stems).toArrow()
+    best = best.filter(np.cumsum(best["texts"].to_numpy()) <= training.max_entries).sort_by("stem")
+    hashes, in_all, in_toxic, evidence = (column.to_numpy() for column in best.columns)
+    return Stems(hashes, (in_all - in_toxic + 1) / harmless_words, evidence)
 
 
-def _swap_moments(examples: DataFrame, stems: np.ndarray, identity_terms: Sequence[Sequence[str]]) -> SparseMatrix:
+def _swap_moments(examples: DataFrame, stems: Stems, identity_terms: Sequence[Sequence[str]]) -> SparseMatrix:
     """The matrix M for which w'Mw is the mean squared change of the logit over all counterfactual pairs.
 
     Only stems of identity terms change under a swap, so its size depends on their list and not on the examples.
@@ -232,7 +255,7 @@ def _swap_moments(examples: DataFrame, stems: np.ndarray, identity_terms: Sequen
     return SparseMatrix(row, column, value / max(1, pairs.sum()), len(stems) + 1, len(stems) + 1)
 
 
-def _products_of_changes(pairs: Sequence[tuple[str, str]], stems: np.ndarray) -> pa.RecordBatch:
+def _products_of_changes(pairs: Sequence[tuple[str, str]], stems: Stems) -> pa.RecordBatch:
     """The summed outer products of the pairs' feature changes. One more, empty entry carries the number of pairs."""
     before, after = (_features(sentences, stems) for sentences in zip(*pairs))
     cells = np.append(before.row, after.row) * before.width + np.append(before.column, after.column)
