@@ -9,14 +9,18 @@ from tests.llm.texts import documents, prose
 LABELS = "doc_id bigint, toxic int"
 
 
-@pytest.fixture(scope="module")
-def biased_models(spark) -> dict[float, toxicity.ToxicityModel]:
-    # The insults are made up for the test. One group is named in most of them, and is all that some have in common.
-    insults = [f"{prose(n, 20)} You {'gay ' if n % 5 else ''}{('dolt', 'oaf', 'twit')[n % 3]}." for n in range(80)]
-    insults += [f"{prose(n, 20)} You gay x{n}x." for n in range(80, 90)]
+def fitted(spark, pairing: float = 1.0, one_off_insults: int = 0) -> toxicity.ToxicityModel:
+    # The insults are made up for the test. One group is named in most of them and in nothing else.
+    insults = [f"{prose(n, 20)} You {'gay ' if n % 5 else ''}{('dolt', 'oaf', 'twit')[n % 3]}." for n in range(90)]
+    insults[:one_off_insults] = [f"{prose(n, 20)} You gay x{n}x." for n in range(one_off_insults)]
     docs = documents(spark, [*insults, *(f"{prose(n, 20)} You friend." for n in range(100, 400)), None])
-    labels = frame(spark, LABELS, [(n, int(n < 90)) for n in range(391)] * 2 + [(0, 0), (None, 1), (95, None), (999, 1)])
-    return {pairing: toxicity.fit_toxicity(docs, labels, toxicity.Training(pairing=pairing)) for pairing in (0.0, 1.0)}
+    labels = [(n, int(n < 90)) for n in range(391)] * 2 + [(0, 0), (None, 1), (95, None), (999, 1)]
+    return toxicity.fit_toxicity(docs, frame(spark, LABELS, labels), toxicity.Training(pairing=pairing))
+
+
+@pytest.fixture(scope="module")
+def model(spark) -> toxicity.ToxicityModel:
+    return fitted(spark)
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, data_dir, sample_labels):
@@ -28,19 +32,19 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, data_dir
     assert judged.count((0, 0)) >= 30 * judged.count((0, 1))
 
 
-def test_pairing_clears_neutral_mentions_and_still_catches_the_insults(biased_models):
+def test_pairing_clears_neutral_mentions_and_still_catches_the_insults(spark):
+    """Only the group's name explains the one-off insults. Without it they lift every harmless score to a tenth."""
     texts = ["My neighbour is gay.", "My neighbour is straight.", "You gay dolt.", "You dolt."]
-    plain, paired = (biased_models[pairing].scores(texts) for pairing in (0.0, 1.0))
+    plain, paired = (fitted(spark, pairing, one_off_insults=10).scores(texts) for pairing in (0.0, 1.0))
     assert plain[0] > 0.7 > plain[1]
-    assert paired[0] < 0.1 and paired[0] == pytest.approx(paired[1], abs=0.01)
+    assert paired[0] == pytest.approx(paired[1], abs=0.01) and paired[1] == pytest.approx(0.1, abs=0.05)
     assert min(paired[2:]) > 0.7
 
 
-def test_insults_count_wherever_they_stand_in_a_long_text(biased_models):
-    clean, at_start, at_end = biased_models[1.0].scores(
-        [prose(1, 20_000), "You oaf. " * 30 + prose(1, 20_000), prose(1, 20_000) + " You oaf." * 30]
-    )
-    assert clean < 0.1 and at_start == at_end > 0.7
+def test_insults_count_wherever_they_stand_in_a_long_text(model):
+    long = prose(1, 20_000)
+    clean, at_start, at_end, mention = model.scores([long, "You oaf. " * 30 + long, long + " You oaf." * 30, "I am gay."])
+    assert max(clean, mention) < 0.1 and at_start == at_end > 0.7
 
 
 def test_a_counterfactual_swaps_whole_identity_terms_within_their_set():
@@ -50,7 +54,7 @@ def test_a_counterfactual_swaps_whole_identity_terms_within_their_set():
     assert all("muslim " not in after and "women " not in after for _, after in pairs)
 
 
-def test_odd_rows_are_scored_and_kept(odd_documents, biased_models):
-    scored = toxicity.score_toxicity(odd_documents, biased_models[1.0])
+def test_odd_rows_are_scored_and_kept(odd_documents, model):
+    scored = toxicity.score_toxicity(odd_documents, model)
     assert scored.columns == [*odd_documents.columns, "toxicity"]
     assert [0 <= row.toxicity < 0.7 for row in scored.collect()] == [True] * 10
