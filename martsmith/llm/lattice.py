@@ -1,8 +1,8 @@
 """Cutting words into SentencePiece pieces along a lattice that a suffix array yields.
 
 The words of a batch are concatenated and their suffixes sorted. Two binary searches per piece give the range of
-its occurrences, each of which is an edge of the lattice. The edges are sorted by position and relaxed in one pass,
-which leaves at every position the last piece of the right segmentation up to there.
+its occurrences, each of which is an edge of the lattice. The edges are sorted by their position in the word and
+relaxed for all words at once, which leaves at every position the last piece of the right segmentation up to there.
 
 For a unigram model that is the path with the highest score. A BPE model's scores are ranks of merges, which don't
 add up. Its result is the only path on which no merge would join any two neighbours, so there an edge is taken if
@@ -12,13 +12,15 @@ it can follow the piece before it. Both give the ids that SentencePiece itself g
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache, lru_cache
-from itertools import accumulate, pairwise
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 
+from martsmith.llm.batches import HASH_MULTIPLIER
+
 # No piece holds this character, so no edge crosses it.
 SEPARATOR = "\0"
 LAST_CHARACTER = "\U0010ffff"
@@ -29,9 +31,11 @@ NO_PIECE = -1
 # How far a unigram model scores an unknown character below its rarest piece.
 UNKNOWN_PENALTY = 10.0
 
-REMEMBERED_PAIRS = 2**18
+# Which piece can follow which is remembered in a table with this many address bits.
+MEMO_BITS = 21
 
-Edges = Iterator[tuple[int, int, int]]
+# The starts, ends and ids of the edges that end at one position of their words, position by position.
+Edges = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -54,68 +58,79 @@ class Segmenter:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._lengths = [len(piece) for piece in vocabulary.pieces]
-        self._longest = max(self._lengths)
-        self._ids = np.argsort(self._lengths)[::-1][: np.count_nonzero(self._lengths)]
-        searched = [vocabulary.pieces[piece_id] for piece_id in self._ids]
-        self._lowest = np.array(searched, f"<U{self._longest}")
+        self._lengths = np.array([*map(len, vocabulary.pieces), 1])
+        self._longest = int(self._lengths.max())
+        pieces = np.array(vocabulary.pieces, f"<U{self._longest}")
+        self._ids = np.argsort(pieces)[np.count_nonzero(self._lengths == 0) :]
+        self._lowest = pieces[self._ids]
         self._highest = np.strings.ljust(self._lowest, self._longest, LAST_CHARACTER)
-        self._can_follow = _neighbour_test(vocabulary)
-
-    def encode(self, words: Sequence[str]) -> list[list[int]]:
-        """The ids of each word."""
-        text = SEPARATOR.join([*words, ""])
+        self._merges = _Merges(vocabulary)
+
+    def encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in order, and before that for each the number of its word."""
+        codes = np.frombuffer(SEPARATOR.join([*words, ""]).encode("utf-32-le"), "<u4")
+        widths = np.array([len(word) + 1 for word in words], np.int64)
+        word_starts, word = np.cumsum(widths) - widths, np.repeat(np.arange(len(words)), widths)
+        position = np.arange(len(codes)) - word_starts[word]
         relax = self._relax_by_merges if self._vocabulary.is_bpe else self._relax_by_scores
-        last = relax(self._edges(text), len(text))
-        starts = accumulate((len(word) + 1 for word in words), initial=0)
-        return [self._path(text, last, start, start + len(word)) for word, start in zip(words, starts)]
-
-    def _edges(self, text: str) -> Edges:
-        """The start, end and id of every occurrence of a piece: by end, and the longest first."""
-        codes = np.frombuffer((text + SEPARATOR * self._longest).encode("utf-32-le"), "<u4")
-        order = suffix_array(codes[: len(text)], self._longest)
-        windows = np.lib.stride_tricks.sliding_window_view(codes, self._longest)
+        last = relax(self._edges(codes, position), len(codes))
+
+        is_cut, cuts = np.zeros(len(codes), bool), word_starts + widths - 1
+        while len(cuts := cuts[position[cuts] > 0]):
+            is_cut[cuts] = True
+            cuts = cuts - self._lengths[last[cuts]]
+        ends = np.flatnonzero(is_cut)
+        return self._with_unknowns_spelt(word[ends], last[ends], codes[ends - 1])
+
+    def _edges(self, codes: np.ndarray, position: np.ndarray) -> Edges:
+        """Every occurrence of a piece, and `NO_PIECE` over each character that isn't a piece itself."""
+        order = suffix_array(codes, self._longest)
+        windows = np.lib.stride_tricks.sliding_window_view(np.pad(codes, (0, self._longest)), self._longest)
         suffixes = windows[order].view(self._lowest.dtype).ravel()
         first = np.searchsorted(suffixes, self._lowest, side="left")
         counts = np.searchsorted(suffixes, self._highest, side="right") - first
-
-        number = np.repeat(np.arange(len(counts)), counts)
-        start = order[np.arange(len(number)) + (first - (np.cumsum(counts) - counts))[number]]
-        lengths = np.strings.str_len(self._lowest)
-        end, number = np.divmod(np.sort((start + lengths[number]) * len(counts) + number), len(counts))
-        return zip((end - lengths[number]).tolist(), end.tolist(), self._ids[number].tolist())
-
-    def _relax_by_merges(self, edges: Edges, length: int) -> list[int]:
-        last, can_follow = [NO_PIECE] * (length + 1), self._can_follow
+        piece = np.repeat(self._ids, counts)
+        end = order[np.arange(len(piece)) + np.repeat(first + counts - np.cumsum(counts), counts)] + self._lengths[piece]
+
+        is_bare = position > 0
+        is_bare[end[self._lengths[piece] == 1]] = False
+        end, piece = np.append(end, np.flatnonzero(is_bare)), np.append(piece, np.full(is_bare.sum(), NO_PIECE))
+        # The narrower the type, the fewer passes a radix sort takes.
+        in_word = position.astype(np.min_scalar_type(position.max(initial=0)))[end]
+        by_position = np.argsort(in_word, kind="stable")
+        end, piece = end[by_position], piece[by_position]
+        start = end - self._lengths[piece]
+        return ((start[a:b], end[a:b], piece[a:b]) for a, b in pairwise(np.cumsum(np.bincount(in_word)).tolist()))
+
+    def _relax_by_merges(self, edges: Edges, length: int) -> np.ndarray:
+        last = np.full(length, NO_PIECE, np.int32)
         for start, end, piece in edges:
-            if last[end] == NO_PIECE and can_follow(last[start], piece):
-                last[end] = piece
+            fits = self._merges.can_follow(last[start], piece)
+            last[end[fits]] = piece[fits]
         return last
 
-    def _relax_by_scores(self, edges: Edges, length: int) -> list[int]:
-        scores = self._vocabulary.scores
-        unknown = min(scores[piece] for piece in self._ids) - UNKNOWN_PENALTY
-        last, best = [NO_PIECE] * (length + 1), [0.0]
+    def _relax_by_scores(self, edges: Edges, length: int) -> np.ndarray:
+        scores = np.array(self._vocabulary.scores)
+        scores = np.append(scores, scores[self._ids].min() - UNKNOWN_PENALTY)
+        last, best = np.full(length, NO_PIECE, np.int32), np.zeros(length)
         for start, end, piece in edges:
-            while len(best) <= end:
-                best.append(best[-1] + unknown)
-            if (score := best[start] + scores[piece]) > best[end]:
-                best[end], last[end] = score, piece
+            score = best[start] + scores[piece]
+            ranked = np.lexsort((start, -score, end))
+            winners = ranked[np.diff(end[ranked], prepend=-1) != 0]
+            best[end[winners]], last[end[winners]] = score[winners], piece[winners]
         return last
 
-    def _path(self, text: str, last: list[int], start: int, end: int) -> list[int]:
-        byte_ids, unknown_id, backwards = self._vocabulary.byte_ids, self._vocabulary.unknown_id, []
-        while end > start:
-            if (piece := last[end]) != NO_PIECE:
-                backwards.append(piece)
-                end -= self._lengths[piece]
-                continue
-            end -= 1
-            if byte_ids:
-                backwards += [byte_ids[byte] for byte in reversed(text[end].encode())]
-            elif backwards[-1:] != [unknown_id]:
-                backwards.append(unknown_id)
-        return backwards[::-1]
+    def _with_unknowns_spelt(self, word: np.ndarray, ids: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Replace each `NO_PIECE`, whose character ``codes`` has, by its bytes, or each run of them by one unknown."""
+        is_unknown = ids == NO_PIECE
+        if not self._vocabulary.byte_ids:
+            stays = ~is_unknown | np.diff(is_unknown, prepend=False) | (np.diff(word, prepend=-1) != 0)
+            return word[stays], np.where(is_unknown, self._vocabulary.unknown_id, ids)[stays]
+        encoded, copies = [chr(code).encode() for code in codes[is_unknown].tolist()], np.ones(len(ids), np.int64)
+        copies[is_unknown] = list(map(len, encoded))
+        ids = np.repeat(ids, copies)
+        ids[ids == NO_PIECE] = np.take(self._vocabulary.byte_ids, np.frombuffer(b"".join(encoded), np.uint8))
+        return np.repeat(word, copies), ids
 
 
 def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
@@ -129,23 +144,36 @@ def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def _neighbour_test(vocabulary: Vocabulary) -> Callable[[int, int], bool]:
-    """Whether BPE turns the characters of two pieces, written side by side, into just these two pieces."""
-    score_of = {piece: score for piece, score in zip(vocabulary.pieces, vocabulary.scores) if piece}
-    growth = cache(lambda piece_id: _growth(vocabulary.pieces[piece_id], score_of))
+class _Merges:
+    """Tells whether BPE turns the characters of two pieces, written side by side, into just these two pieces."""
 
-    @lru_cache(maxsize=REMEMBERED_PAIRS)
-    def can_follow(left_id: int, right_id: int) -> bool:
-        right = growth(right_id)
-        if right[-1][1] != vocabulary.pieces[right_id]:
+    def __init__(self, vocabulary: Vocabulary):
+        self._pieces = vocabulary.pieces
+        self._score_of = score_of = {piece: score for piece, score in zip(vocabulary.pieces, vocabulary.scores) if piece}
+        self._growth = cache(lambda piece_id: _growth(vocabulary.pieces[piece_id], score_of))
+        self._memo = np.zeros(2**MEMO_BITS, np.int64)
+
+    def can_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The answer for each pair of ids. A slot of the memo holds the last pair that it saw, and that answer."""
+        pair = (right + 2) << 31 | (left + 1)
+        slot = (pair.view(np.uint64) * HASH_MULTIPLIER >> (64 - MEMO_BITS)).view(np.int64)
+        entry = self._memo[slot]
+        if len(missed := np.flatnonzero(entry >> 1 != pair)):
+            _, first, same = np.unique(pair[missed], return_index=True, return_inverse=True)
+            answers = np.array(list(map(self._replay, left[missed[first]].tolist(), right[missed[first]].tolist())))
+            entry[missed] = self._memo[slot[missed]] = pair[missed] << 1 | answers[same]
+        return entry & 1 == 1
+
+    def _replay(self, left_id: int, right_id: int) -> bool:
+        """Run both sides' merges in the order that BPE would: the best score first, and among equals the leftmost."""
+        if right_id == NO_PIECE or (right := self._growth(right_id))[-1][1] != self._pieces[right_id]:
             return False
         if left_id == NO_PIECE:
             return True
-        # Replay both sides' merges in the order that BPE would: the best score first, and among equals the leftmost.
-        left, on_left, on_right = growth(left_id), 0, 0
+        left, on_left, on_right = self._growth(left_id), 0, 0
         while True:
             (left_score, _, before), (right_score, after, _) = left[on_left], right[on_right]
-            across = score_of.get(before + after, -math.inf)
+            across = self._score_of.get(before + after, -math.inf)
             if across > left_score and across >= right_score:
                 return False
             if right_score > left_score:
@@ -155,8 +183,6 @@ def _neighbour_test(vocabulary: Vocabulary) -> Callable[[int, int], bool]:
             else:
                 return True
 
-    return can_follow
-
 
 def _growth(piece: str, score_of: Mapping[str, float]) -> list[tuple[float, str, str]]:
     """The stages of merging a piece's characters: the next merge's score, and the first and last symbol before it."""

@@ -6,7 +6,6 @@ distinct words, which `martsmith.llm.lattice` cuts into pieces.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
@@ -18,15 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from martsmith.llm.batches import Columns, blocks, per_text
+from martsmith.llm.batches import Columns, blocks, lists, per_text
 from martsmith.llm.corpus import with_fields
-from martsmith.llm.lattice import Segmenter, Vocabulary
+from martsmith.llm.lattice import SEPARATOR, Segmenter, Vocabulary
 
 SPACE_MARK = "\u2581"
 
-# The larger a block of texts, the fewer of its words are distinct. A lattice takes some 500 bytes per character.
-BLOCK_BYTES = 2**23
-LATTICE_BYTES = 2**17
+# The larger a block of texts, the fewer of its words are distinct. A lattice takes some 250 bytes per character.
+BLOCK_BYTES = 2**24
+LATTICE_BYTES = 2**18
+
+DECODED_IDS_AT_ONCE = 2**18
 
 
 class PieceModel:
@@ -63,15 +64,18 @@ class PieceModel:
         normalized = pa.array([self._processor.normalize(text).replace(SPACE_MARK, " ") for text in texts], pa.string())
         words, first_words = self._words(normalized)
         distinct = words.dictionary_encode()
-        encoded = [
-            pa.array(self._segmenter.encode(distinct.dictionary[block].to_pylist()), pa.list_(pa.int32()))
-            for block in blocks(pc.binary_length(distinct.dictionary).to_numpy(), LATTICE_BYTES)
-        ]
+        sizes = pc.binary_length(distinct.dictionary).to_numpy()
+        batches = (distinct.dictionary[block].to_pylist() for block in blocks(sizes, LATTICE_BYTES))
+        encoded = [lists(*self._segmenter.encode(batch), len(batch)) for batch in batches]
         by_word = pa.concat_arrays(encoded).take(distinct.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
     def decode(self, sequences: pa.ListArray) -> list[str | None]:
         """The text of each sequence of ids."""
+        lengths = pc.list_value_length(sequences).fill_null(0).to_numpy()
+        return [text for block in blocks(lengths, DECODED_IDS_AT_ONCE) for text in self._spelt(sequences[block])]
+
+    def _spelt(self, sequences: pa.ListArray) -> list[str | None]:
         ids, surfaces = sequences.flatten().fill_null(-1).to_numpy(), self._surfaces
         ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, self.vocabulary.unknown_id)
         offsets = np.append(0, np.cumsum(pc.list_value_length(sequences).fill_null(0))).astype(np.int32)
@@ -93,9 +97,7 @@ class PieceModel:
         _, offsets, data = texts.buffers()
         text_starts = np.frombuffer(offsets, np.int32, len(texts) + 1)
         is_start = np.zeros(text_starts[-1] + 1, bool)
-        if self._pieces_stay_within_words:
-            is_space = np.frombuffer(data, np.uint8, text_starts[-1]) == ord(" ")
-            is_start[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_start[1:-1] = self._is_gap[_byte_pairs(np.frombuffer(data, np.uint8, text_starts[-1]))]
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start).astype(np.int32)
         words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
@@ -110,8 +112,13 @@ class PieceModel:
         return Segmenter(self.vocabulary)
 
     @cached_property
-    def _pieces_stay_within_words(self) -> bool:
-        return not any(re.search("[^ ] ", piece) for piece in self.vocabulary.pieces)
+    def _is_gap(self) -> np.ndarray:
+        """For every two bytes, whether no piece has them side by side and a word may start with the second."""
+        second = np.arange(2**16) % 256
+        # Without byte fallback, neighbouring unknown characters share one id and must stay together.
+        is_gap = second >> 6 != 0b10 if self.vocabulary.byte_ids else second == ord(" ")
+        is_gap[_byte_pairs(np.frombuffer(SEPARATOR.join(self.vocabulary.pieces).encode(), np.uint8))] = False
+        return is_gap
 
     @cached_property
     def _surfaces(self) -> pa.BinaryArray:
@@ -154,8 +161,10 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     """
 
     def decoded(sequences: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(sequences).fill_null(0).to_numpy()
-        parts = [pa.array(model.decode(sequences[block]), pa.string()) for block in blocks(lengths, BLOCK_BYTES // 4)]
-        return pa.concat_arrays(parts)
+        return pa.array(model.decode(sequences), pa.string())
 
     return rows.withColumn("text", F.arrow_udf(decoded, "string")("token_ids"))
+
+
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]

@@ -61,10 +61,11 @@ def test_a_unigram_vocabulary_gives_the_path_with_the_highest_score():
         return max((scores[piece] + best(word[len(piece) :]) for piece in known if word.startswith(piece)), default=0)
 
     words = ["".join(pick.choices("ab", k=pick.randrange(14))) for _ in range(200)]
-    for word, ids in zip(words, segmenter.encode(words)):
-        path = [known[piece_id - 1] for piece_id in ids]
+    owners, ids = segmenter.encode(words)
+    for number, word in enumerate(words):
+        path = [known[piece_id - 1] for piece_id in ids[owners == number]]
         assert "".join(path) == word and sum(map(scores.get, path)) == pytest.approx(best(word))
-    assert segmenter.encode(["a??b"]) == [[1, 0, 2]]
+    assert segmenter.encode(["a??b?", "?"])[1].tolist() == [1, 0, 2, 0, 0]
 
 
 def test_odd_rows_come_back_from_their_ids(odd_documents, model):
