@@ -13,9 +13,9 @@ from martsmith.operators.columns import derive
 from martsmith.operators.latest import latest_per_key
 from martsmith.operators.merge import insert_absent, replace_where
 from martsmith.operators.skew import with_group_figures
-from martsmith.plans.sales.staging import NEWEST_FILE
+from martsmith.plans.sales.staging import NEWEST_FILE, FileSet
 from martsmith.sources.layout import Layout
-from martsmith.sources.scratch import reusable
+from martsmith.sources.scratch import materialize, reusable
 from martsmith.sources.table import Table
 from martsmith.sources.warehouse import Warehouse
 
