@@ -9,16 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from martsmith.sources.raw import SCHEMAS
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run ``sql`` over the source tables that ``data_dir`` has."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 

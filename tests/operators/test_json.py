@@ -53,7 +53,9 @@ def test_each_field_is_read_on_its_own_and_invalid_json_has_none(spark):
 
 def test_filters_on_parsed_fields_do_not_parse_again(spark):
     read = with_json(spark.range(5).selectExpr("string(id) AS text"), "text", "a int, b int", "value")
-    assert plan_of(read.where("value.a > 1 AND value.b > 1").select("value.*")).count("from_json(") == 1
+    filtered = plan_of(read.where("value.a > 1 AND value.b > 1").select("value.*"))
+    assert filtered.count("from_json(StructField(content") == 1
+    assert filtered.count("from_json(") == plan_of(read).count("from_json(")
 
 
 def test_canonical_text_is_the_same_for_every_spelling_of_a_value(spark):

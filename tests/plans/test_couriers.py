@@ -84,3 +84,20 @@ def test_page_files_give_the_total_of_each_pay_day(spark, tmp_path):
         (tmp_path / f"{name}.json").write_text(body)
     due = [(2022, 1, date(2022, 2, 10), 2, 1, 1, 2, 20, Decimal("309.5"))]
     assert bag(jobs.courier_files_payout(spark, str(tmp_path))) == bag(due)
+
+
+def test_an_order_gets_the_first_finding_that_applies(spark, sources):
+    statuses = {"fine": "CLOSED", "lost": "CLOSED", "early": "OPEN", "twice": "CLOSED", "dear": "CLOSED", "off": "CANCELLED"}
+    sources.add_documents(*(("orders", key, "2022-01-01", {"final_status": status, "cost": 5}) for key, status in statuses.items()))
+    delivered = [delivery(key, "c", 5, 6 if key == "dear" else 5.0) for key in ("fine", "early", "twice", "dear", "stray")]
+    sources.add("courier_pages", [(1, "deliveries", 0, json.dumps([*delivered, {**delivered[2], "delivery_id": "again"}]))])
+    findings = jobs.delivery_order_reconciliation(spark, sources.dir)
+    assert bag(findings, "order_id", "finding", "deliveries", "delivered_sum") == bag(
+        [
+            ("stray", "unknown_order", 1, 5),
+            ("lost", "not_delivered", 0, None),
+            ("early", "not_closed", 1, 5),
+            ("twice", "delivered_twice", 2, 10),
+            ("dear", "amount_differs", 1, 6),
+        ]
+    )

@@ -117,3 +117,12 @@ def test_files_go_through_staging_into_the_vault_however_often(spark, tmp_path,
     assert bag(histories) == bag([(7, 1, 1, 1, 0, 0, first, first), (8, 1, 2, 0, 1, 1, last, last)])
     assert warehouse.read("groups/stg_log_rejects").count() == 1
     assert bag(warehouse.read("groups/left_out")) == bag([("unknown_group", 1), ("unknown_user", 0)])
+
+
+def test_a_joiner_converts_with_their_first_message_from_joining_on(spark, sources):
+    joins = [(1, 7, "10:00"), (1, 7, "15:00"), (1, 8, "10:00"), (1, 9, "10:00"), (1, 6, "10:00"), (2, 7, "10:00")]
+    writes = [(7, "09:00"), (7, "13:00"), (7, "20:00"), (8, "10:00"), (9, "09:59"), (5, "12:00")]
+    sources.add("group_log", [(group, user, None, "add", at(f"2022-01-01 {time}")) for group, user, time in joins])
+    sent = [{"message_from": user, "message_group": 1, "message_ts": at(f"2022-01-01 {time}")} for user, time in writes]
+    sources.add("geo_events", [{"event": event, "event_type": "message"} for event in sent])
+    assert bag(jobs.group_member_conversion(spark, sources.dir)) == bag([(1, 4, 2, 0.5, 1.5), (2, 1, 0, 0, None)])

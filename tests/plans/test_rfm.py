@@ -75,3 +75,25 @@ def test_there_is_no_share_of_a_revenue_of_zero(spark, sources):
     sources.add("shop_orders", [order(1, 8, -10), order(2, 7, 5), order(3, 6, 5)])
     ranking = bag(jobs.customer_spend_rank(spark, sources.dir).drop("total_cost"))
     assert ranking == bag([(6, 1, 5, None), (7, 2, 10, None), (8, 3, 0, None)])
+
+
+def test_the_audit_names_every_rule_that_a_row_breaks(spark, sources):
+    noon = at("2022-01-01 12:00")
+    amounts = {2: (Decimal(-1), None, Decimal(0)), 3: (Decimal(5), Decimal(3), Decimal(1))}
+    sources.add("shop_orders", [order(1, 1, 5), *((number, noon, 1, *paid) for number, paid in amounts.items())])
+    sources.add("order_status_log", [(1, 1, 4, noon), (2, 1, 4, noon), (3, 2, 6, None), (4, 2, 6, None), (5, None, 1, noon)])
+    assert bag(jobs.shop_orders_audit(spark, sources.dir), "rule", "row_id") == bag(
+        [("null_amount", 2), ("negative_amount", 2), ("cost_mismatch", 3), ("no_log", 3), ("repeated_change", 2)]
+        + [("unknown_status", 3), ("null_time", 3), ("unknown_status", 4), ("null_time", 4), ("unknown_order", 5)]
+    )
+
+
+def test_segments_that_fail_their_check_do_not_replace_the_published_ones(spark, sources, warehouse, monkeypatch):
+    sources.add("shop_orders", [order(1, 1, 5)])
+    sources.add("order_status_log", [(1, 1, 4, at("2022-01-01"))])
+    published = bag(jobs.rfm_segments(spark, sources.dir, warehouse.root))
+    out_of_range = warehouse.read("rfm/segments").selectExpr("user_id", "9 AS recency", "frequency", "monetary")
+    monkeypatch.setattr(scores, "scores_by_status", lambda *_, **__: out_of_range)
+    with pytest.raises(ConstraintError):
+        jobs.rfm_segments(spark, sources.dir, warehouse.root)
+    assert bag(warehouse.read("rfm/segments")) == published

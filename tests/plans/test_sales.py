@@ -137,3 +137,29 @@ def test_a_file_that_lands_after_a_later_one_reaches_the_mart(spark, warehouse,
     assert warehouse.read(staging.REJECTS).count() == 1
     stored = set((tmp_path / "warehouse").rglob("*"))
     assert set(run({}).values()) == {"unchanged"} and set((tmp_path / "warehouse").rglob("*")) == stored
+
+
+def test_a_refund_is_an_order_and_marks_its_customer_for_all_their_items(spark, sources):
+    week = [line(1, 3, 3), line(2, 4, 4, item_id=2, status="refunded"), line(3, 4, 4, customer=2)]
+    sources.add("user_order_log", [*week, line(4, 4, 4, customer=None, status="refunded"), line(5, 4, 2)])
+    assert bag(jobs.customer_retention_weekly(spark, sources.dir)) == bag(
+        [
+            ("weekly", "2021-W52", 1, 1, 0, 0, 10, None, 0),
+            ("weekly", "2022-W01", 1, 1, 1, 1, 10, 10, 1),
+            ("weekly", "2022-W01", 2, 0, 1, 1, None, -10, 1),
+        ]
+    )
+
+
+def test_a_cohort_starts_with_the_first_purchase_and_refunds_are_none(spark, sources):
+    bought = [line(1, 3, 3), line(2, 9, 9, customer=2), line(3, 17, 17), line(4, 18, 18, payment_amount=None)]
+    sources.add("user_order_log", [*bought, line(5, 2, 2, status="refunded"), line(6, 10, 10, customer=None)])
+    monday = date(2022, 1, 3)
+    assert bag(jobs.customer_cohort_retention(spark, sources.dir)) == bag([(monday, 0, 2, 2, 1, 20), (monday, 2, 2, 1, 0.5, 10)])
+
+
+def test_the_calendar_has_every_day_of_a_month_with_a_sale(spark, sources):
+    sources.add("user_order_log", [line(1, 20, 20), line(2, 20, None)])
+    days = sorted(jobs.sales_calendar(spark, sources.dir).collect())
+    assert [day.date_id for day in days] == list(range(20220101, 20220132))
+    assert days[0][1:] == (date(2022, 1, 1), "2021-W52", date(2021, 12, 27), date(2022, 1, 1), 6)

@@ -198,3 +198,19 @@ def test_canonical_documents_equal_their_originals_and_point_to_the_first_equal_
         assert json.loads(row.canonical, parse_float=Decimal) == value
         assert list(json.loads(row.canonical)) == sorted(value)
         assert row.first_change_id == next(change for change, content in own if content == value)
+
+
+def test_a_sale_is_compared_with_the_menu_of_its_moment(spark, sources):
+    menus = menu(2, ("soup", 90), ("soup", 1)), menu(4, ("soup", 105)), menu(6)
+    sources.add_documents(*menus, *(order(f"o{day}", day, "CANCELLED") for day in (1, 3, 5, 7)))
+    sources.add("bonus_outbox", [sale(day, f"o{day}", "soup") for day in (1, 3, 5, 7, 9)])
+    compared = bag(jobs.sales_at_menu_price(spark, sources.dir), "event_id", "menu_price", "price_gap")
+    assert compared == bag([(1, None, None), (3, 90, 10), (5, 105, -5), (7, None, None)])
+
+
+def test_an_account_has_the_last_reported_balance_and_the_sums_of_all_transactions(spark, sources):
+    payments = [{"bonus_payment": 1, "bonus_grant": 2.5}, {"bonus_grant": 4}]
+    events = [("user_balance", {"balance": 7}), ("user_balance", {"balance": 3}), ("user_balance", {})]
+    events += [("user_rank", {"rank_id": 2}), ("bonus_transaction", {"product_payments": payments}), ("bonus_transaction", {})]
+    sources.add("bonus_outbox", [(n, None, kind, json.dumps({"user_id": "u", **body})) for n, (kind, body) in enumerate(events)])
+    assert bag(jobs.bonus_user_accounts(spark, sources.dir)) == bag([("u", 3, 2, 2, Decimal("6.5"), 1)])

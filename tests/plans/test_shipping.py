@@ -114,3 +114,30 @@ def test_every_later_booking_gets_a_probability(spark, any_data_dir):
     forecast = jobs.shipping_delay_model(spark, any_data_dir)
     assert_matches_sql(forecast, any_data_dir, sql.DELAYS_SINCE_APRIL, ("delay_probability",))
     assert set(bag(forecast, "delay_probability BETWEEN 0 AND 1")) == {(True,)}
+
+
+def test_the_audit_counts_rows_shipments_or_members_as_each_rule_says(spark, sources):
+    dearer = {"shipping_country_base_rate": Decimal("0.5"), "vendor_agreement_description": "7:a-1:0.04:0.1"}
+    unusable = {"shipping_transfer_description": "1p", "vendor_agreement_description": None}
+    log = [log_row(1, 1, "booked", "2022-01-01"), log_row(2, 1, "queued", "2022-01-01", vendorid=5)]
+    log += [log_row(3, 2, "booked", "2022-01-01", **dearer), *(log_row(n, None, "booked", "2022-01-01", **unusable) for n in (4, 5))]
+    sources.add("shipping_log", log)
+    assert dict(jobs.shipping_constraint_audit(spark, sources.dir).collect()) == {
+        **dict.fromkeys(("null_shippingid", "bad_transfer", "bad_agreement"), 2),
+        **dict.fromkeys(("conflicting_facts", "tied_last_state", "country_rates", "agreement_terms"), 1),
+    }
+
+
+def test_the_scorecard_takes_the_delay_share_of_delivered_shipments_only(spark, sources):
+    states = [(1, "received", "03 12:00"), (2, "recieved", "04 00:00"), (2, "returned", "05 00:00"), (3, "booked", "01 00:00")]
+    log = [log_row(n, shipment, state, f"2022-01-{time}") for n, (shipment, state, time) in enumerate(states)]
+    sources.add("shipping_log", [*log, log_row(9, 4, "received", "2022-01-09", shipping_country=None)])
+    expected = (None, "1p", 3, 2, 1, 1, 0.5, Decimal("300.30"), Decimal("30.03"))
+    assert bag(jobs.shipping_vendor_scorecard(spark, sources.dir)) == bag([expected])
+
+
+def test_a_move_is_timed_from_the_first_row_of_a_run_of_equal_states(spark, sources):
+    states = [(1, "booked", "00:00"), (1, "booked", "00:05"), (1, "recieved", "00:10:00.9"), (1, "received", "00:20")]
+    states += [(2, "booked", "00:00"), (2, "received", "00:05")]
+    sources.add("shipping_log", [log_row(n, *state, f"2022-01-01 {time}") for n, (*state, time) in enumerate(states)])
+    assert bag(jobs.shipping_state_durations(spark, sources.dir)) == bag([("north", "booked", "received", 2, 450, 600)])

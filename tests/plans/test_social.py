@@ -226,3 +226,32 @@ def test_the_lake_runs_from_a_raw_folder_and_a_city_file(spark, sources, tmp_pat
     (tmp_path / "cities.csv").write_text("\n".join(["header", *lines]))
     report = jobs.geo_lake_run(spark, str(tmp_path / "raw"), str(tmp_path / "cities.csv")).drop("zone_id", "timezone")
     assert bag(report) == bag([("Alm", 2, 0, 0, 1, 0, 1, 0), ("Bay", 2, 0, 0, 1, 2, 0, 1), ("Far", 0, 0, 0, 0, 0, 0, 0)])
+
+
+def test_a_trip_belongs_to_the_month_of_its_arrival(spark, lake):
+    shuttle = [("2022-01-31", ALM), ("2022-02-01", BAY), ("2022-02-01", BAY), ("2022-02-02", ALM), ("2022-02-03", BAY)]
+    lake.add("geo_events", [*(message(1, *stop) for stop in shuttle), *(message(2, *stop) for stop in shuttle[:2])])
+    february = date(2022, 2, 1)
+    assert bag(jobs.geo_travel_flows(spark, lake.dir)) == bag([(february, 1, 2, 3, 2), (february, 2, 1, 1, 1)])
+
+
+def test_a_contact_has_a_mirror_row_and_notes_to_oneself_are_none(spark, lake):
+    letters = [(1, 2, 1), (1, 2, 1), (2, 1, 5), (1, 3, 2), (1, 1, 9), (1, None, 9)]
+    lake.add("geo_events", [message(sender, f"2022-01-0{day}", message_to=to) for sender, to, day in letters])
+    edges = bag(jobs.geo_contact_edges(spark, lake.dir), "user_id", "contact_id", "sent", "received", "day(last_date)")
+    assert edges == bag([(1, 2, 2, 1, 5), (2, 1, 1, 2, 5), (1, 3, 1, 0, 2), (3, 1, 0, 1, 2)])
+
+
+def test_a_hotspot_crosses_the_date_line_but_not_a_sparse_cell(spark, lake):
+    crowds = {(0.005, -0.005): 20, (0.015, 0.005): 21, (0.015, 0.015): 19, (0.015, 0.025): 20}
+    crowds |= {(5.005, 179.995): 20, (5.005, -179.995): 20}
+    lake.add("geo_events", [message(1, "2022-01-01", place) for place, count in crowds.items() for _ in range(count)])
+    assert bag(jobs.geo_activity_hotspots(spark, lake.dir)) == bag(
+        [
+            (0, 35_999, 20, 0, 35_999, 2, 41),
+            (1, 0, 21, 0, 35_999, 2, 41),
+            (1, 2, 20, 1, 2, 1, 20),
+            (500, 17_999, 20, 500, 17_999, 2, 40),
+            (500, 18_000, 20, 500, 17_999, 2, 40),
+        ]
+    )
