@@ -86,8 +86,9 @@ def _nearest_inline(points: DataFrame, places: Sequence[Row], name: str) -> Data
     scored = derive(derive(points, **vector), _best=f"greatest(-1D, {', '.join(cosines.values())}) - {COSINE_NOISE}D")
     bits = " | ".join(f"if({cosine} >= _best, {1 << bit}L, 0L)" for bit, cosine in enumerate(cosines.values()))
     listed = derive_once(scored, "_shortlist", f"if({is_located()}, {bits}, 0L)")
-    constants = ", ".join(f"struct({place.id}L AS id, {place.lat!r}D AS lat, {place.lon!r}D AS lon)" for place in places)
-    nearest = f"""CASE bit_count(_shortlist) WHEN 0 THEN NULL WHEN 1 THEN array({constants}).id[bit_count(_shortlist - 1)]
+    constants = ", ".join(f"struct({key}L AS id, {lat!r}D AS lat, {lon!r}D AS lon)" for key, lat, lon in places)
+    nearest = f"""CASE bit_count(_shortlist) WHEN 0 THEN NULL
+        WHEN 1 THEN array({constants}).id[bit_count(_shortlist - 1)]
         ELSE {_closest_of(f"filter(array({constants}), (_any, _bit) -> getbit(_shortlist, _bit) = 1)")} END"""
     return derive(listed, **{name: nearest}).drop(*vector, "_best", "_shortlist")
 

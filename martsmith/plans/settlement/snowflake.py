@@ -102,7 +102,8 @@ class Snowflake:
         affected = lines if mark["event_id"] is None else lines.where(f"event_id > {mark['event_id']}L")
         if mark["products"] != self._products.version:
             relisted = self._products.read().where(f"relisted_in > {mark['products']}").select("product_id").distinct()
-            affected = affected.unionByName(lookup_join(lines, reusable(relisted, "dishes"), ["product_id"], "left_semi"))
+            of_relisted = lookup_join(lines, reusable(relisted, "dishes"), ["product_id"], "left_semi")
+            affected = affected.unionByName(of_relisted)
         resold = orders.join(reusable(affected.select("order_key").distinct(), "orders"), "order_key", "left_semi")
         return resold.unionByName(orders.where(f"stored_in > {mark['orders']}")).selectExpr("inline(days)").dropna()
 
@@ -240,7 +241,7 @@ def _load_members(
 
 
 def _newest_entries(entries: DataFrame, load: int) -> DataFrame:
-    """Each dish as its newest menu has it. ``relisted_in`` is the last load in which it joined or left the current one."""
+    """Each dish as its newest menu has it. ``relisted_in`` is the last load that listed or withdrew it."""
     newest = summarize(
         entries,
         ["restaurant_id", *PRODUCT, "current_change_id", "current_ts"],

@@ -35,7 +35,7 @@ class ShippingTables:
     def migrate(cls, log: DataFrame, warehouse: Warehouse) -> ShippingTables:
         """Replace all five tables from the log, provided that their keys hold."""
         with warehouse.edition() as edition:
-            side_by_side(warehouse.spark, lambda: dictionaries.load_all(log, edition), lambda: _load_facts(log, edition))
+            side_by_side(edition.spark, lambda: dictionaries.load_all(log, edition), lambda: _load_facts(log, edition))
             cls.stored_in(edition).check()
         return cls.stored_in(edition)
 

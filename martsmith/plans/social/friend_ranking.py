@@ -115,11 +115,12 @@ def past_outcomes(
     dealt = derive(network.users, lot=f"pmod(xxhash64(user_id), {lots})")
     neighbours = pairs_within(dealt, "user_id", radius_km, sharing=["lot"]).selectExpr("left_id", "right_id", "0")
 
-    outcomes = summarize(correspondence(after).selectExpr(*PAIR, "1 AS wrote").union(neighbours), PAIR, wrote="max(wrote)")
+    writers = correspondence(after).selectExpr(*PAIR, "1 AS wrote")
+    outcomes = summarize(writers.union(neighbours), PAIR, wrote="max(wrote)")
     strangers = network.with_users(outcomes.join(correspondence(before), PAIR, "left_anti"))
     channels = nearby_strangers(before, network.users, radius_km).select(*PAIR, "shared_channels")
-    examples = strangers.where(f"distance_km <= {radius_km}").join(channels, PAIR, "left").fillna(0, ["shared_channels"])
-    return network.with_common_contacts(examples)
+    examples = strangers.where(f"distance_km <= {radius_km}").join(channels, PAIR, "left")
+    return network.with_common_contacts(examples.fillna(0, ["shared_channels"]))
 
 
 def _default_cut_off(events: DataFrame) -> date:

@@ -62,7 +62,8 @@ class Passes:
         self._newest: OwnFolder | None = None
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        older, self._newest = self._newest, OwnFolder(rows.sparkSession, _current_folder(rows.sparkSession), self._label)
+        spark, older = rows.sparkSession, self._newest
+        self._newest = OwnFolder(spark, _current_folder(spark), self._label)
         written = _written(rows, f"{self._newest.path}/rows")
         if older:
             older.remove()

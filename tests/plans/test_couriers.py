@@ -87,10 +87,12 @@ def test_page_files_give_the_total_of_each_pay_day(spark, tmp_path):
 
 
 def test_an_order_gets_the_first_finding_that_applies(spark, sources):
-    statuses = {"fine": "CLOSED", "lost": "CLOSED", "early": "OPEN", "twice": "CLOSED", "dear": "CLOSED", "off": "CANCELLED"}
-    sources.add_documents(*(("orders", key, "2022-01-01", {"final_status": status, "cost": 5}) for key, status in statuses.items()))
-    delivered = [delivery(key, "c", 5, 6 if key == "dear" else 5.0) for key in ("fine", "early", "twice", "dear", "stray")]
-    sources.add("courier_pages", [(1, "deliveries", 0, json.dumps([*delivered, {**delivered[2], "delivery_id": "again"}]))])
+    statuses = dict.fromkeys(("fine", "lost", "twice", "dear"), "CLOSED") | {"early": "OPEN", "off": "CANCELLED"}
+    for key, status in statuses.items():
+        sources.add_documents(("orders", key, "2022-01-01", {"final_status": status, "cost": 5}))
+    delivered = [delivery(key, "c", 5, 5.0) for key in ("fine", "early", "twice", "stray")]
+    delivered += [delivery("dear", "c", 5, 6), {**delivery("twice", "c", 5, 5), "delivery_id": "again"}]
+    sources.add("courier_pages", [(1, "deliveries", 0, json.dumps(delivered))])
     findings = jobs.delivery_order_reconciliation(spark, sources.dir)
     assert bag(findings, "order_id", "finding", "deliveries", "delivered_sum") == bag(
         [

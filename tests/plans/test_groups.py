@@ -101,7 +101,8 @@ def test_upkeep_adds_a_delivery_once_and_ages_the_rest(spark, tmp_path, warehous
     old.add("group_log", [(1, 1, None, "add", day and at(day)) for day in ("2021-12-01", "2021-12-02", None)])
     new.add("group_log", [(1, 2, None, "add", at("2022-05-01"))])
     upkeep(old, date(2021, 12, 31))
-    assert upkeep(new, date(2022, 5, 31)) == bag([("month", 2, 2, "merged"), ("undated", 1, 1, "kept"), ("day", 1, 0, "new")])
+    aged = [("month", 2, 2, "merged"), ("undated", 1, 1, "kept"), ("day", 1, 0, "new")]
+    assert upkeep(new, date(2022, 5, 31)) == bag(aged)
     version = storage.tiered_log(warehouse).version
     assert {row[-1] for row in upkeep(new, date(2022, 5, 31))} == {"kept"}
     assert storage.tiered_log(warehouse).version == version
@@ -109,7 +110,8 @@ def test_upkeep_adds_a_delivery_once_and_ages_the_rest(spark, tmp_path, warehous
 
 def test_files_go_through_staging_into_the_vault_however_often(spark, tmp_path, warehouse):
     # The short line is made up for the test.
-    lines = ["header", "1,7,,create,2022-01-01 10:00:00", "1,8,7,add,", "1,8,,leave,2022-01-03 10:00:00", "2,8,,add,", "1,"]
+    lines = ["header", "1,7,,create,2022-01-01 10:00:00", "1,8,7,add,", "1,8,,leave,2022-01-03 10:00:00"]
+    lines += ["2,8,,add,", "1,"]
     (tmp_path / "log.csv").write_text("\n".join(lines))
     for _ in range(2):
         histories = jobs.group_files_load(spark, str(tmp_path / "log.csv"), warehouse.root)

@@ -168,7 +168,8 @@ def test_the_service_accepts_a_user_added_between_two_batches_and_resumes_after_
     Path(warehouse.path("STOP")).touch()
     jobs.order_service(spark, service.dir, warehouse.root, topic.path, every=pace.every)
     assert not spark.streams.active
-    assert bag(chain.outcomes(), "msg_offset", "outcome") == bag([(1, "unknown_user"), (2, "accepted"), (3, "accepted")])
+    outcomes = dict(chain.outcomes().select("msg_offset", "outcome").collect())
+    assert outcomes == {1: "unknown_user", 2: "accepted", 3: "accepted"} and chain.outcomes().count() == 3
     assert bag(counters.USER_PRODUCTS.read(warehouse), "order_cnt") == bag([(2,)])
 
 

@@ -81,7 +81,8 @@ def test_the_audit_names_every_rule_that_a_row_breaks(spark, sources):
     noon = at("2022-01-01 12:00")
     amounts = {2: (Decimal(-1), None, Decimal(0)), 3: (Decimal(5), Decimal(3), Decimal(1))}
     sources.add("shop_orders", [order(1, 1, 5), *((number, noon, 1, *paid) for number, paid in amounts.items())])
-    sources.add("order_status_log", [(1, 1, 4, noon), (2, 1, 4, noon), (3, 2, 6, None), (4, 2, 6, None), (5, None, 1, noon)])
+    changes = [(1, 1, 4, noon), (2, 1, 4, noon), (3, 2, 6, None), (4, 2, 6, None), (5, None, 1, noon)]
+    sources.add("order_status_log", changes)
     assert bag(jobs.shop_orders_audit(spark, sources.dir), "rule", "row_id") == bag(
         [("null_amount", 2), ("negative_amount", 2), ("cost_mismatch", 3), ("no_log", 3), ("repeated_change", 2)]
         + [("unknown_status", 3), ("null_time", 3), ("unknown_status", 4), ("null_time", 4), ("unknown_order", 5)]

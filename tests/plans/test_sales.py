@@ -155,7 +155,8 @@ def test_a_cohort_starts_with_the_first_purchase_and_refunds_are_none(spark, sou
     bought = [line(1, 3, 3), line(2, 9, 9, customer=2), line(3, 17, 17), line(4, 18, 18, payment_amount=None)]
     sources.add("user_order_log", [*bought, line(5, 2, 2, status="refunded"), line(6, 10, 10, customer=None)])
     monday = date(2022, 1, 3)
-    assert bag(jobs.customer_cohort_retention(spark, sources.dir)) == bag([(monday, 0, 2, 2, 1, 20), (monday, 2, 2, 1, 0.5, 10)])
+    cohorts = jobs.customer_cohort_retention(spark, sources.dir)
+    assert bag(cohorts) == bag([(monday, 0, 2, 2, 1, 20), (monday, 2, 2, 1, 0.5, 10)])
 
 
 def test_the_calendar_has_every_day_of_a_month_with_a_sale(spark, sources):

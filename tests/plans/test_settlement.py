@@ -105,7 +105,7 @@ def test_the_report_recomputes_only_the_days_that_changed(spark, sources, wareho
         return dict(stored.selectExpr("day(settlement_date)", "edition").collect())
 
     orders = {"a": 1, "b": 2, "c": 2, "d": 3, "e": 4}
-    sources.add_documents(user(1, "Ann"), menu(1, ("soup", 5), ("pie", 5)), *(order(*placed) for placed in orders.items()))
+    sources.add_documents(user(1, "Ann"), menu(1, ("soup", 5), ("pie", 5)), *map(order, orders, orders.values()))
     sources.add("bonus_outbox", [sale(n, key, "pie" if key == "e" else "soup") for n, key in enumerate(orders)])
     assert editions() == {1: 1, 2: 1, 3: 1, 4: 1}
     files = set(Path(warehouse.root).rglob("*"))
@@ -211,6 +211,8 @@ def test_a_sale_is_compared_with_the_menu_of_its_moment(spark, sources):
 def test_an_account_has_the_last_reported_balance_and_the_sums_of_all_transactions(spark, sources):
     payments = [{"bonus_payment": 1, "bonus_grant": 2.5}, {"bonus_grant": 4}]
     events = [("user_balance", {"balance": 7}), ("user_balance", {"balance": 3}), ("user_balance", {})]
-    events += [("user_rank", {"rank_id": 2}), ("bonus_transaction", {"product_payments": payments}), ("bonus_transaction", {})]
-    sources.add("bonus_outbox", [(n, None, kind, json.dumps({"user_id": "u", **body})) for n, (kind, body) in enumerate(events)])
+    events += [("bonus_transaction", {"product_payments": payments}), ("bonus_transaction", {})]
+    events += [("user_rank", {"rank_id": 2})]
+    outbox = [(n, None, kind, json.dumps({"user_id": "u", **body})) for n, (kind, body) in enumerate(events)]
+    sources.add("bonus_outbox", outbox)
     assert bag(jobs.bonus_user_accounts(spark, sources.dir)) == bag([("u", 3, 2, 2, Decimal("6.5"), 1)])

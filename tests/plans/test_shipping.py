@@ -120,7 +120,8 @@ def test_the_audit_counts_rows_shipments_or_members_as_each_rule_says(spark, sou
     dearer = {"shipping_country_base_rate": Decimal("0.5"), "vendor_agreement_description": "7:a-1:0.04:0.1"}
     unusable = {"shipping_transfer_description": "1p", "vendor_agreement_description": None}
     log = [log_row(1, 1, "booked", "2022-01-01"), log_row(2, 1, "queued", "2022-01-01", vendorid=5)]
-    log += [log_row(3, 2, "booked", "2022-01-01", **dearer), *(log_row(n, None, "booked", "2022-01-01", **unusable) for n in (4, 5))]
+    log += [log_row(3, 2, "booked", "2022-01-01", **dearer)]
+    log += [log_row(n, None, "booked", "2022-01-01", **unusable) for n in (4, 5)]
     sources.add("shipping_log", log)
     assert dict(jobs.shipping_constraint_audit(spark, sources.dir).collect()) == {
         **dict.fromkeys(("null_shippingid", "bad_transfer", "bad_agreement"), 2),
@@ -129,7 +130,8 @@ def test_the_audit_counts_rows_shipments_or_members_as_each_rule_says(spark, sou
 
 
 def test_the_scorecard_takes_the_delay_share_of_delivered_shipments_only(spark, sources):
-    states = [(1, "received", "03 12:00"), (2, "recieved", "04 00:00"), (2, "returned", "05 00:00"), (3, "booked", "01 00:00")]
+    states = [(1, "received", "03 12:00"), (2, "recieved", "04 00:00"), (2, "returned", "05 00:00")]
+    states += [(3, "booked", "01 00:00")]
     log = [log_row(n, shipment, state, f"2022-01-{time}") for n, (shipment, state, time) in enumerate(states)]
     sources.add("shipping_log", [*log, log_row(9, 4, "received", "2022-01-09", shipping_country=None)])
     expected = (None, "1p", 3, 2, 1, 1, 0.5, Decimal("300.30"), Decimal("30.03"))

@@ -225,7 +225,7 @@ def test_the_lake_runs_from_a_raw_folder_and_a_city_file(spark, sources, tmp_pat
     lines = [";".join(map(str, city)) for city in (*CITIES, (3, "Far", -80.0, 0.0, "UTC"))]
     (tmp_path / "cities.csv").write_text("\n".join(["header", *lines]))
     report = jobs.geo_lake_run(spark, str(tmp_path / "raw"), str(tmp_path / "cities.csv")).drop("zone_id", "timezone")
-    assert bag(report) == bag([("Alm", 2, 0, 0, 1, 0, 1, 0), ("Bay", 2, 0, 0, 1, 2, 0, 1), ("Far", 0, 0, 0, 0, 0, 0, 0)])
+    assert bag(report) == bag([("Alm", 2, 0, 0, 1, 0, 1, 0), ("Bay", 2, 0, 0, 1, 2, 0, 1), ("Far", *[0] * 7)])
 
 
 def test_a_trip_belongs_to_the_month_of_its_arrival(spark, lake):
