@@ -65,7 +65,8 @@ def fit_languages(labelled: DataFrame, documents: int = 1_000, dictionary_bytes:
     sample = bounded_sample(known, documents, strata=["lang"])
     phrases = sample.select("lang", F.explode(F.regexp_extract_all("text", F.lit(PHRASE), 0)).alias("phrase"))
     chosen = bounded_sample(materialize(phrases, "phrases"), dictionary_bytes, F.octet_length("phrase") + 1, ["lang"])
-    shuffled = chosen.withColumn("draw", F.hash("phrase")).toArrow().sort_by([("draw", "ascending"), ("phrase", "ascending")])
+    drawn = chosen.withColumn("draw", F.hash("phrase")).toArrow()
+    shuffled = drawn.sort_by([("draw", "ascending"), ("phrase", "ascending")])
     by_language = shuffled.group_by("lang", use_threads=False).aggregate([("phrase", "list")]).sort_by("lang")
     return LanguageModel({row["lang"]: _letters(" ".join(row["phrase_list"])) for row in by_language.to_pylist()})
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -80,7 +80,7 @@ class Segmenter:
             is_cut[cuts] = True
             cuts = cuts - self._lengths[last[cuts]]
         ends = np.flatnonzero(is_cut)
-        return self._with_unknowns_spelt(word[ends], last[ends], codes[ends - 1])
+        return self._spell_unknowns(word[ends], last[ends], codes[ends - 1])
 
     def _edges(self, codes: np.ndarray, position: np.ndarray) -> Edges:
         """Every occurrence of a piece, and `NO_PIECE` over each character that isn't a piece itself."""
@@ -90,7 +90,8 @@ class Segmenter:
         first = np.searchsorted(suffixes, self._lowest, side="left")
         counts = np.searchsorted(suffixes, self._highest, side="right") - first
         piece = np.repeat(self._ids, counts)
-        end = order[np.arange(len(piece)) + np.repeat(first + counts - np.cumsum(counts), counts)] + self._lengths[piece]
+        occurrence = np.arange(len(piece)) + np.repeat(first + counts - np.cumsum(counts), counts)
+        end = order[occurrence] + self._lengths[piece]
 
         is_bare = position > 0
         is_bare[end[self._lengths[piece] == 1]] = False
@@ -120,7 +121,7 @@ class Segmenter:
             best[end[winners]], last[end[winners]] = score[winners], piece[winners]
         return last
 
-    def _with_unknowns_spelt(self, word: np.ndarray, ids: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _spell_unknowns(self, word: np.ndarray, ids: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace each `NO_PIECE`, whose character ``codes`` has, by its bytes, or each run of them by one unknown."""
         is_unknown = ids == NO_PIECE
         if not self._vocabulary.byte_ids:
@@ -149,8 +150,8 @@ class _Merges:
 
     def __init__(self, vocabulary: Vocabulary):
         self._pieces = vocabulary.pieces
-        self._score_of = score_of = {piece: score for piece, score in zip(vocabulary.pieces, vocabulary.scores) if piece}
-        self._growth = cache(lambda piece_id: _growth(vocabulary.pieces[piece_id], score_of))
+        self._score_of = {piece: score for piece, score in zip(vocabulary.pieces, vocabulary.scores) if piece}
+        self._growth = cache(partial(_growth, score_of=self._score_of))
         self._memo = np.zeros(2**MEMO_BITS, np.int64)
 
     def can_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -166,11 +167,14 @@ class _Merges:
 
     def _replay(self, left_id: int, right_id: int) -> bool:
         """Run both sides' merges in the order that BPE would: the best score first, and among equals the leftmost."""
-        if right_id == NO_PIECE or (right := self._growth(right_id))[-1][1] != self._pieces[right_id]:
+        if right_id == NO_PIECE:
+            return False
+        right = self._growth(self._pieces[right_id])
+        if right[-1][1] != self._pieces[right_id]:
             return False
         if left_id == NO_PIECE:
             return True
-        left, on_left, on_right = self._growth(left_id), 0, 0
+        left, on_left, on_right = self._growth(self._pieces[left_id]), 0, 0
         while True:
             (left_score, _, before), (right_score, after, _) = left[on_left], right[on_right]
             across = self._score_of.get(before + after, -math.inf)

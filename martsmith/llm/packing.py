@@ -34,7 +34,8 @@ def plan_batches(
     if not (0 < max_length <= token_budget and buckets > 0):
         raise ValueError("there must be a bucket, and max_length must be from 1 to token_budget")
     # The row number only breaks ties between identical rows, so that these too can be spread over tasks.
-    counted = docs.selectExpr("doc_id", "bigint(greatest(n_tokens, 0)) AS total", "monotonically_increasing_id() AS row")
+    total = "bigint(greatest(n_tokens, 0)) AS total"
+    counted = docs.selectExpr("doc_id", total, "monotonically_increasing_id() AS row")
     segments = materialize(counted, "token-counts").selectExpr(
         "*", f"posexplode(sequence(0, greatest(total - 1, 0), {max_length})) AS (segment, token_start)"
     )
@@ -82,7 +83,9 @@ def padded_batches(plan: DataFrame, encoded: DataFrame, pad_id: int) -> DataFram
     padded = F.concat(ids, F.array_repeat(F.lit(pad_id), F.col("padding"))).alias("ids")
     slots = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded))).alias("slots")
     batches = wanted.join(pieces, ["doc_id", "segment"], "left").groupBy("batch_id").agg(slots)
-    return batches.selectExpr("batch_id", "slots.doc_id AS doc_ids", "slots.n_tokens AS lengths", "slots.ids AS token_ids")
+    return batches.selectExpr(
+        "batch_id", "slots.doc_id AS doc_ids", "slots.n_tokens AS lengths", "slots.ids AS token_ids"
+    )
 
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:

@@ -54,7 +54,7 @@ LABELLERS = (
     Labeller("small_vocabulary", POOR, "n_words >= 10 AND n_distinct_words < 2 * sqrt(n_words)"),
     Labeller("repeated_lines", POOR, "dup_line_ratio > 0.4"),
     Labeller("grammar", GOOD, "stop_word_ratio BETWEEN 0.15 AND 0.6 AND distinct_word_ratio > 0.3"),
-    Labeller("sentence_case", GOOD, "capital_ratio BETWEEN 0.005 AND 0.1 AND n_symbols = 0 AND repeat_word_ratio < 0.3"),
+    Labeller("sentences", GOOD, "capital_ratio BETWEEN 0.005 AND 0.1 AND n_symbols = 0 AND repeat_word_ratio < 0.3"),
     Labeller("plain_and_varied", GOOD, "n_words >= 20 AND non_letter_ratio < 0.08 AND repeat_word_ratio < 0.1"),
 )
 
@@ -114,7 +114,8 @@ def fit_quality(
 
     size = F.least(F.octet_length("text") + 1, F.lit(2**HASH_BITS))
     sample = _with_votes(bounded_sample(texts.where("text != ''"), sample_bytes, size), labellers)
-    table = with_fields(sample, per_text(summed_features, "column array<int>, value array<float>")).drop("text").toArrow()
+    featured = with_fields(sample, per_text(summed_features, "column array<int>, value array<float>"))
+    table = featured.drop("text").toArrow()
     weights, bias = fit_logistic(
         SparseMatrix.of_lists(table["column"], table["value"], 2**HASH_BITS),
         label_model.posteriors(_vote_matrix(table, labellers)),

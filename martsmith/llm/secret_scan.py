@@ -35,8 +35,12 @@ class SecretRule:
 
 # Assignments to telling names, cloud access key ids, and long hexadecimal numbers.
 GENERIC_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-               group=2, min_length=6),
+    SecretRule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=6,
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]+", min_length=20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )

@@ -189,7 +189,7 @@ def _stems(texts: Sequence[str]) -> tuple[Words, np.ndarray, np.ndarray]:
 
 
 def _features(texts: Sequence[str], stems: Stems) -> SparseMatrix:
-    """How far each stem's count exceeds that in harmless text as long, and last a discount for length; in logarithms."""
+    """In logarithms, how far each stem's count exceeds that in harmless text, and last a discount for length."""
     words, text, hashes = _stems(texts)
     may_count = np.zeros(2**20, bool)
     may_count[stems.hashes >> 44] = True

@@ -31,7 +31,7 @@ def tokenizer_file() -> str:
 def odd_documents(spark) -> DataFrame:
     """Null, empty and very long texts, null and repeated ids, a repeated row, and columns with treacherous names."""
     rows = [(1, None), (2, ""), (3, " \n\t"), (4, prose(4, 30_000)), (5, prose(5)), (5, prose(5)), (5, prose(6))]
-    rows += [(None, prose(7)), (None, None), (8, "\0 ﻿😀 Ж")]
+    rows += [(None, prose(7)), (None, None), (8, "\0 \ufeff😀 Ж")]
     clashing = "key KEY_ place finding found document computed repeats secrets fingerprint row `a.b`".split()
     docs = frame(spark, "doc_id bigint, text string", rows).coalesce(2)
     return docs.selectExpr("*", "bigint(length(text)) AS n_chars", *(f"'extra' AS {name}" for name in clashing))

@@ -31,7 +31,8 @@ def test_dictionaries_stay_within_their_budget(model):
 
 def test_the_whole_text_decides_and_one_without_letters_is_undetermined(spark, model):
     mostly_greek = prose(30, 2_000) + prose(31, 20_000).lower().translate(GREEK)
-    found = language.identify_languages(documents(spark, [prose(32).upper(), mostly_greek, None, "", "12 + ² 😀"]), model)
+    texts = [prose(32).upper(), mostly_greek, None, "", "12 + ² 😀"]
+    found = language.identify_languages(documents(spark, texts), model)
     assert by_id(found, "language") == ["latin", "greek", "und", "und", "und"]
 
 

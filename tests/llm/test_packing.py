@@ -51,7 +51,8 @@ def test_every_token_gets_one_place_in_a_full_batch_within_the_budget(spark, tin
 
 
 def test_a_plan_is_carried_out_as_rectangular_batches(spark):
-    encoded = frame(spark, "doc_id bigint, token_ids array<int>", [(1, [1, 2, 3, 4]), (2, [5, 6]), (2, [5, 6]), (3, [])])
+    sequences = [(1, [1, 2, 3, 4]), (2, [5, 6]), (2, [5, 6]), (3, [])]
+    encoded = frame(spark, "doc_id bigint, token_ids array<int>", sequences)
     plan = packing.plan_batches(encoded.selectExpr("doc_id", "size(token_ids) AS n_tokens"), 3, 1, token_budget=6)
     batches = packing.padded_batches(plan, encoded, pad_id=0).collect()
     assert [len(batch.token_ids) for batch in batches] == [2, 2]

@@ -29,7 +29,8 @@ def test_the_job_gives_the_ids_of_sentencepiece_itself(spark, data_dir, sample_d
         assert row["token_ids"] == library.encode(sample_documents[row["doc_id"]]["text"]) and row["round_trip"]
 
 
-RUNS = st.builds(str.__mul__, st.sampled_from([" ", "a", "-", "=", "\n", "\r", "\0", "▁", "ing", "é", "<s>"]), st.integers(1, 40))
+UNITS = st.sampled_from([" ", "a", "-", "=", "\n", "\r", "\0", "▁", "ing", "é", "<s>"])
+RUNS = st.builds(str.__mul__, UNITS, st.integers(1, 40))
 
 
 @settings(max_examples=60, deadline=None, database=None)

@@ -84,4 +84,5 @@ def test_the_weakly_trained_scorer_agrees_with_labels_that_it_never_saw(spark, d
 def test_the_scorer_trains_on_odd_rows_and_gives_wordless_ones_nothing(odd_documents):
     scored = quality_model.score_quality(odd_documents, quality_model.fit_quality(odd_documents))
     assert scored.columns == [*odd_documents.columns, "quality_score"]
-    assert all(0 <= row.quality_score <= 1 and bool(row.quality_score) == bool(row.text and row.text.split()) for row in scored.collect())
+    for row in scored.collect():
+        assert 0 < row.quality_score <= 1 if row.text and row.text.split() else row.quality_score == 0

@@ -29,7 +29,8 @@ def test_cutting_equals_walking_through_the_corpus_in_order(spark, monkeypatch):
 
 
 def test_long_passages_go_in_any_shape_and_short_stock_phrases_stay(spark, tmp_path):
-    one_sentence, short_tail, stock = prose(1, 60).replace(".", ",") + " end.", prose(2, 40) + " A. B. C. D.", "Hi. Yes. Thanks."
+    one_sentence = prose(1, 60).replace(".", ",") + " end."
+    short_tail, stock = prose(2, 40) + " A. B. C. D.", "Hi. Yes. Thanks."
     texts = [f"{prose(10)} {one_sentence} {prose(11)} {short_tail} {stock}", f"{stock} {prose(12)}"]
     texts += [f"{prose(13)}\n{one_sentence}\n{prose(14)}", f"{short_tail.replace(' ', '  ')} {prose(15)}"]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

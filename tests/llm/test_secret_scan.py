@@ -48,9 +48,11 @@ def admits(term: Query | str, text: str) -> bool:
 
 def test_the_job_equals_scanning_every_text_and_runs_no_python(spark, sample_documents, tmp_path):
     pick = random.Random(1)
-    parts = ["token", "PassWD", "Api_Key", "apikey", "ſecret", "=", ": ", '"', "AKIA", "ABCD1234", "0123abcdef", "😀İ", " "]
+    parts = ["token", "PassWD", "Api_Key", "apikey", "ſecret", "=", ": ", '"', " "]
+    parts += ["AKIA", "ABCD1234", "0123abcdef", "😀İ"]
     texts = [None, "", "token=token: abcdefg", "😀 secret=abcdef " * 5_000]
-    texts += ["".join(pick.choices(parts, k=25)) for _ in range(500)] + [doc["text"] for doc in sample_documents.values()]
+    texts += ["".join(pick.choices(parts, k=25)) for _ in range(500)]
+    texts += [doc["text"] for doc in sample_documents.values()]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     findings = jobs.secret_findings(spark, str(tmp_path))
     for row, text in zip(sorted(findings.collect()), texts, strict=True):
@@ -94,7 +96,7 @@ def test_a_query_admits_every_text_that_its_pattern_matches(pattern, data):
 
 
 def test_redaction_replaces_overlapping_secrets_once_and_keeps_everything_else(spark):
-    texts = [f"﻿😀 token = '{'a1' * 20}' and AKIA{'Z' * 16}﻿.", "0" * 24, "secret: short", None]
+    texts = [f"\ufeff😀 token = '{'a1' * 20}' and AKIA{'Z' * 16}\ufeff.", "0" * 24, "secret: short", None]
     redacted = secret_scan.redact_secrets(documents(spark, texts).selectExpr("*", "-1L AS n_chars"), placeholder="#")
-    expected = [(0, "﻿😀 token = '#' and #﻿.", 22), (1, "#", 1), (2, "secret: short", -1), (3, None, -1)]
+    expected = [(0, "\ufeff😀 token = '#' and #\ufeff.", 22), (1, "#", 1), (2, "secret: short", -1), (3, None, -1)]
     assert bag(redacted) == bag(expected)

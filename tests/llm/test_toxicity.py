@@ -27,7 +27,8 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, data_dir
     rows = jobs.toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
-    judged = [(sample_labels[row.doc_id]["toxic"], row.predicted) for row in rows if row.held_out and row.doc_id in sample_labels]
+    held_out = [row for row in rows if row.held_out and row.doc_id in sample_labels]
+    judged = [(sample_labels[row.doc_id]["toxic"], row.predicted) for row in held_out]
     assert judged.count((1, 1)) >= 2 * judged.count((1, 0))
     assert judged.count((0, 0)) >= 30 * judged.count((0, 1))
 
@@ -43,7 +44,8 @@ def test_pairing_clears_neutral_mentions_and_still_catches_the_insults(spark):
 
 def test_insults_count_wherever_they_stand_in_a_long_text(model):
     long = prose(1, 20_000)
-    clean, at_start, at_end, mention = model.scores([long, "You oaf. " * 30 + long, long + " You oaf." * 30, "I am gay."])
+    texts = [long, "You oaf. " * 30 + long, long + " You oaf." * 30, "I am gay."]
+    clean, at_start, at_end, mention = model.scores(texts)
     assert max(clean, mention) < 0.1 and at_start == at_end > 0.7
 
 
