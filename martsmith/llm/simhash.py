@@ -58,13 +58,15 @@ def drop_near_duplicates(
     """
     prints, classes = _classify(docs, shingle_words, max_distance, block_size)
     members = lookup_join(prints, classes, ["fingerprint"])
-    key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    surplus = members.where("key != first_key").select(F.col("key").alias(key)).distinct()
+    # With the key as plain columns, the window and the join share one shuffle of the texts.
+    key = {unused_name(docs, part): document_key()[part] for part in ("id", "content")}
+    surplus = members.where("key != first_key").select("key.*").toDF(*key).distinct()
 
+    place = unused_name(docs, "place")
     others = F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text")))
-    among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(others)))
-    single = docs.withColumn(key, document_key()).withColumn(place, among_repeats).where(F.col(place) == 1)
-    return single.join(surplus, key, "left_anti").drop(key, place)
+    among_repeats = F.row_number().over(Window.partitionBy(*key).orderBy(F.xxhash64(others)))
+    single = docs.withColumns(key).withColumn(place, among_repeats).where(F.col(place) == 1)
+    return single.join(surplus, list(key), "left_anti").drop(*key, place)
 
 
 def fingerprint(text: str, shingle_words: int = 4) -> int:

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from martsmith.llm import jobs, simhash
-from tests.building import bag, frame
+from tests.building import bag, frame, plan_of
 from tests.llm.texts import prose
 
 
@@ -67,11 +67,12 @@ def test_every_odd_row_gets_a_class(odd_documents):
     assert found == bag([(1, 1), (2, 1), (3, 1), (None, 1), (4, 4), *[(5, 5)] * 3, (None, None), (8, 8)])
 
 
-def test_one_row_stays_of_each_class_even_among_null_and_repeated_ids(spark):
+def test_one_row_stays_of_each_class_even_among_null_and_repeated_ids(spark, tiny_tasks):
     long, other = prose(1, 3_000), prose(2)
     rows = [(9, long, "b"), (7, f"{long} More.", "b"), (None, long, "b"), (9, prose(3), "b")]
     rows += [(None, other, "a"), (None, other, "a"), (None, other, None)]
     kept = simhash.drop_near_duplicates(frame(spark, "doc_id bigint, text string, source string", rows))
+    assert len(re.findall(r"Exchange .*\n.*\btext#|Exchange .*\n.*WindowGroupLimit", plan_of(kept))) == 1
     assert kept.columns == ["doc_id", "text", "source"]
     assert bag(kept, "doc_id", "text") == bag([(7, f"{long} More."), (9, prose(3)), (None, other)])
 
