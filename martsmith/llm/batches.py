@@ -47,7 +47,10 @@ def per_text(function: Callable[[list[str]], Columns], fields: str, block_bytes:
 
     def of_batch(texts: pa.Array) -> pa.Array:
         sizes = pc.binary_length(texts).to_numpy()
-        return pa.concat_arrays([of_block(texts[block]) for block in blocks(sizes, block_bytes)])
+        result = pa.concat_arrays([of_block(texts[block]) for block in blocks(sizes, block_bytes)])
+        # Workers outlive their task, and would otherwise hold on to their peak while later stages need the memory.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(of_batch, schema)(readable())
 
