@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martsmith.functions.sphere import haversine_km, is_located
 from martsmith.operators.skew import lookup_join
 from martsmith.operators.spatial import NearestPlace
+from martsmith.sources.scratch import materialize
 
 EVENT_TYPES = ("message", "reaction", "subscription")
 
@@ -19,8 +23,8 @@ class Cities:
         self._nearest = NearestPlace(cities.selectExpr("id", "lat", "lng AS lon"))
 
     def with_zone(self, points: DataFrame) -> DataFrame:
-        """Add ``zone_id`` for ``lat`` and ``lon``."""
-        return self._nearest.assign(points, "zone_id")
+        """Add ``zone_id`` for ``lat`` and ``lon``. Points that come from `placed_events` keep theirs."""
+        return points if "zone_id" in points.columns else self._nearest.assign(points, "zone_id")
 
     def with_details(self, rows: DataFrame) -> DataFrame:
         """Add the ``city``, ``timezone``, ``city_lat`` and ``city_lon`` of ``zone_id``.
@@ -31,11 +35,23 @@ class Cities:
         return lookup_join(rows, details, ["zone_id"], "left")
 
 
+def placed_events(events: DataFrame, cities: Cities, fields: Sequence[str]) -> DataFrame:
+    """The events with only these nested ``fields`` and their ``zone_id``, stored so that several plans share both."""
+    narrow = events.selectExpr("event_type", "date", "lat", "lon", *(f"event.{field}" for field in fields))
+    placed = cities.with_zone(narrow).withColumn("event", F.struct(*fields)).drop(*fields)
+    return materialize(placed, "placed-events")
+
+
+def position_columns(events: DataFrame) -> list[str]:
+    """The columns that say where an event happened."""
+    return [name for name in ("lat", "lon", "zone_id") if name in events.columns]
+
+
 def located_messages(events: DataFrame) -> DataFrame:
     """The messages with a sender (``user_id``) and a position."""
     messages = events.where(f"event_type = 'message' AND event.message_from IS NOT NULL AND {is_located()}")
     return messages.selectExpr(
-        "event.message_from AS user_id", "date", "event.message_ts", "event.datetime", "lat", "lon"
+        "event.message_from AS user_id", "date", "event.message_ts", "event.datetime", *position_columns(events)
     )
 
 

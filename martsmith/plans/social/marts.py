@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 
 from martsmith.operators.columns import summarize
 from martsmith.parallel import side_by_side
-from martsmith.plans.social.events import Cities
+from martsmith.plans.social.events import Cities, placed_events
 from martsmith.plans.social.friends import friend_recommendations
 from martsmith.plans.social.travel import user_mart
 from martsmith.plans.social.zones import zone_mart
 from martsmith.sources.warehouse import Warehouse
 
+# The nested fields that any of the marts reads. The texts of the messages are not among them.
+EVENT_FIELDS = ("message_from", "message_to", "message_ts", "datetime", "user", "subscription_channel")
+
 # A city's totals, by the monthly figure of the zone mart that they add up.
 TOTALS = {
     "month_message": "messages",
@@ -26,12 +29,16 @@ TOTALS = {
 
 
 def publish_marts(events: DataFrame, cities: Cities, warehouse: Warehouse, run_date: date) -> dict[str, DataFrame]:
-    """Publish ``users``, ``zones`` and ``friends`` under the run date, and return them by these names."""
+    """Publish ``users``, ``zones`` and ``friends`` under the run date, and return them by these names.
+
+    The events are read and assigned to their cities once, so all three marts also see the same state of the lake.
+    """
+    placed = placed_events(events, cities, EVENT_FIELDS)
     friends = partial(friend_recommendations, processed_at=datetime.combine(run_date, time.min))
     marts = {"users": user_mart, "zones": zone_mart, "friends": friends}
 
     def publish(name: str) -> DataFrame:
-        return warehouse.publish(f"social/{name}", run_date, marts[name](events, cities))
+        return warehouse.publish(f"social/{name}", run_date, marts[name](placed, cities))
 
     return dict(zip(marts, side_by_side(warehouse.spark, *(partial(publish, name) for name in marts))))
 

@@ -10,7 +10,7 @@ from martsmith.functions.sphere import is_located
 from martsmith.functions.times import month_start, week_start
 from martsmith.operators.columns import derive, summarize
 from martsmith.operators.latest import first_per_key
-from martsmith.plans.social.events import EVENT_TYPES, Cities, located_messages
+from martsmith.plans.social.events import EVENT_TYPES, Cities, located_messages, position_columns
 
 # A sketch with 2**14 registers has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -25,7 +25,7 @@ def zone_mart(events: DataFrame, cities: Cities, no_registrations: int | None =
     with their first message. In rows whose own days saw no registration, both registration figures are
     ``no_registrations``.
     """
-    located = cities.with_zone(events.where(is_located()).select("event_type", "date", "lat", "lon"))
+    located = cities.with_zone(events.where(is_located()).select("event_type", "date", *position_columns(events)))
     messages = cities.with_zone(located_messages(events)).select("user_id", "date", "message_ts", "zone_id")
     first_messages = first_per_key(messages, ["user_id"], ["date", "message_ts", "zone_id"])
 

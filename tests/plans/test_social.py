@@ -1,5 +1,6 @@
 import random
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,11 +8,13 @@ import pytest
 from martsmith.operators.audit import ConstraintError
 from martsmith.plans.social import jobs, sql, travel, zones
 from martsmith.plans.social.city_files import read_city_files
-from martsmith.plans.social.events import Cities
+from martsmith.plans.social.events import Cities, placed_events
 from martsmith.plans.social.friend_ranking import past_outcomes
+from martsmith.plans.social.friends import friend_recommendations
+from martsmith.plans.social.marts import EVENT_FIELDS
 from martsmith.sources.raw import read_raw
 from tests.building import at, bag, forget_last_batches, interleaved_parts, plan_of
-from tests.comparison import assert_matches_sql, run_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 CITIES = [(1, "Alm", 50.0, 10.0, "Europe/Berlin"), (2, "Bay", -17.0, 179.99, "Pacific/Fiji")]
 ALM, BAY = (50.0, 10.0), (-17.0, -179.99)
@@ -134,6 +137,15 @@ def test_daily_run_can_be_repeated_and_leaves_other_dates_alone(spark, lake, war
     assert bag(warehouse.read("social/users"), "day(date)") == {(1,): 1, (2,): 2}
 
 
+def test_placed_events_give_the_same_marts_without_another_search_or_scan(spark, any_data_dir):
+    events, cities = read_raw(spark, any_data_dir, "geo_events"), Cities(read_raw(spark, any_data_dir, "geo_cities"))
+    placed = placed_events(events, cities, EVENT_FIELDS)
+    for mart in (travel.user_mart, zones.zone_mart):
+        assert "geo_events" not in plan_of(mart(placed, cities)) and "_shortlist" not in plan_of(mart(placed, cities))
+    for mart in (travel.user_mart, zones.zone_mart, partial(friend_recommendations, processed_at=at("2022-06-01"))):
+        assert_same_rows(*(mart(source, cities).toArrow().to_pylist() for source in (placed, events)))
+
+
 def test_audience_estimates_are_close_to_the_truth(spark, any_data_dir):
     def by_period(rows) -> dict:
         return {(row["period_name"], row["period_start"], row["zone_id"]): row for row in rows.to_pylist()}
