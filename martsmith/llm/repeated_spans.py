@@ -2,13 +2,17 @@
 
 Every span is hashed, and equal hashes meet in one shuffle. The first occurrence, by document id and then by
 offset, stays. Sentences that any later occurrence covers are cut. Texts are compared with their white space
-collapsed, through 128-bit hashes.
+collapsed, through 96-bit hashes.
+
+A passage that was pasted into the middle of a sentence, or that has no stops, may hold no whole span. Only there,
+a window of words stands in for one, so that no long passage is missed for its punctuation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -18,14 +22,14 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martsmith.llm.batches import blocks, sentence_bounds
+from martsmith.llm.batches import HASH_MULTIPLIER, blocks, sentence_bounds
 from martsmith.llm.corpus import document_key, readable, unused_name
 from martsmith.llm.spans import with_finding, with_spans_replaced
 
 # Repeats within this much text are settled on the spot, so a span reaches its reducer at most once from each block.
 BLOCK_BYTES = 2**23
 
-OCCURRENCE = "high bigint, low bigint, earlier int, id bigint, content bigint, start int, end int"
+OCCURRENCE = "high bigint, low int, earlier int, id bigint, content bigint, start int, end int"
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,8 @@ class SpanSize:
     """A span is a run of ``sentences`` sentences, made longer until it has ``min_words`` words.
 
     The minimum keeps short stock phrases from counting as copies. Fewer sentences are a span too once they have
-    ``enough_words``, so that a passage of one or two very long sentences isn't missed.
+    ``enough_words``. Any longer passage that another document has is found, wherever it starts and ends: if it
+    holds no span, ``min_words`` of its words stand in for one. Of equal stand-ins in one text only the first counts.
     """
 
     sentences: int = 3
@@ -83,29 +88,90 @@ def drop_repeats(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
 def _occurrences(docs: pa.RecordBatch, size: SpanSize) -> pa.RecordBatch:
     """Every span of the documents, with the number of equal ones that come ``earlier`` among them."""
     keys, rows = np.unique(np.column_stack([docs["id"], docs["content"]]), axis=0, return_index=True)
-    sentences, starts, ends, sentence_counts = [], [], [], []
-    for text in docs["text"].take(rows).to_pylist():
-        bounds = sentence_bounds(text)
-        sentences += [" ".join([*text[start:end].split(), ""]).encode() for start, end in pairwise(bounds)]
-        starts += bounds[:-1]
-        ends += bounds[1:]
-        sentence_counts.append(len(bounds) - 1)
-
-    document = np.repeat(np.arange(len(rows)), sentence_counts)
-    first, after = _runs(np.array([sentence.count(b" ") for sentence in sentences], np.int64), document, size)
-    offsets, joined = np.cumsum([0, *map(len, sentences)]), b"".join(sentences)
-    digests = [xxhash.xxh3_128_digest(joined[a:b]) for a, b in zip(offsets[first].tolist(), offsets[after].tolist())]
-    hashes = np.frombuffer(b"".join(digests), "V16")
+    prose = _Prose.of(docs["text"].take(rows).to_pylist())
+    runs = np.append(0, np.cumsum(prose.sentence_words))[list(_runs(prose.sentence_words, prose.sentence_text, size))]
+    first, after = np.hstack([runs, _stand_ins(prose, *runs, size)])
+    _, distinct = np.unique(first * len(prose.offset) + after, return_index=True)
+    bounds = zip(prose.offset[first[distinct]].tolist(), prose.offset[after[distinct]].tolist())
+    hashes = np.frombuffer(b"".join(xxhash.xxh3_128_digest(prose.spelling[a:b]) for a, b in bounds), "V16")
 
     order = np.argsort(hashes, kind="stable")
-    hashes, first, after = hashes[order], first[order], after[order]
-    high, low = hashes.view(np.int64).reshape(-1, 2).T
-    columns = {"high": high, "low": low, "earlier": np.int32(np.arange(len(hashes)) - np.searchsorted(hashes, hashes))}
-    columns["id"], columns["content"] = keys[document[first]].T
-    columns["start"], columns["end"] = np.array(starts, np.int32)[first], np.array(ends, np.int32)[after - 1]
+    hashes, span = hashes[order], distinct[order]
+    is_echo = np.zeros(len(span), bool)
+    is_echo[1:] = (hashes[1:] == hashes[:-1]) & (np.diff(prose.text[first[span]]) == 0)
+    # A word said over and over has a stand-in at every position, so only the first in each text counts.
+    counts = ~is_echo | (span < runs.shape[1])
+    hashes, first, after = hashes[counts], first[span[counts]], after[span[counts]]
+
+    columns = {"high": hashes.view(np.int64)[::2], "low": hashes.view(np.int32)[2::4]}
+    columns["earlier"] = np.int32(np.arange(len(hashes)) - np.searchsorted(hashes, hashes))
+    columns["id"], columns["content"] = keys[prose.text[first]].T
+    columns["start"], columns["end"] = prose.start[first], prose.end[after - 1]
     return pa.record_batch(columns)
 
 
+@dataclass(frozen=True)
+class _Prose:
+    """Some texts as one sequence of words.
+
+    ``spelling`` has every word and one space after it, from that word's ``offset`` on. ``text`` is the number of a
+    word's text, where it lies with its trailing white space from ``start`` to ``end``.
+    """
+
+    spelling: bytes
+    offset: np.ndarray
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    sentence_words: np.ndarray
+    sentence_text: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[str]) -> _Prose:
+        sentences, starts, sentence_counts = [], [], []
+        for text in texts:
+            bounds = sentence_bounds(text)
+            sentences += [" ".join([*text[start:end].split(), ""]).encode() for start, end in pairwise(bounds)]
+            starts += bounds[:-1]
+            sentence_counts.append(len(bounds) - 1)
+        sentence_words = np.array([sentence.count(b" ") for sentence in sentences], np.int64)
+        sentence_text = np.repeat(np.arange(len(texts)), sentence_counts)
+        spelling = b"".join(sentences)
+        offset = np.append(0, np.flatnonzero(np.frombuffer(spelling, np.uint8) == ord(" ")) + 1)
+
+        text_starts = np.cumsum([0, *map(len, texts)])
+        is_space = np.strings.isspace(np.frombuffer("".join(texts).encode("utf-32-le"), "<U1"))
+        follows_break = np.roll(is_space, 1)
+        follows_break[text_starts[sentence_text] + np.array(starts, np.int64)] = True
+        start, text = np.flatnonzero(follows_break & ~is_space), np.repeat(np.int32(sentence_text), sentence_words)
+        end = np.minimum(np.append(start, len(is_space))[1:], text_starts[text + 1])
+        start, end = np.int32(start - text_starts[text]), np.int32(end - text_starts[text])
+        return cls(spelling, offset, text, start, end, sentence_words, sentence_text)
+
+
+def _stand_ins(prose: _Prose, first: np.ndarray, after: np.ndarray, size: SpanSize) -> np.ndarray:
+    """Ranges of words for the stretches of over ``enough_words`` that none of the given runs lies strictly inside.
+
+    Such a stretch takes its window whose first bytes have the least hash. That depends on nothing outside it, so
+    all its copies take the same one, and so do most of its neighbours (Schleimer et al., "Winnowing", 2003).
+    """
+    stretch, window = size.enough_words + 1, min(size.min_words, size.enough_words)
+    words = len(prose.text)
+    count = max(0, words - stretch + 1)
+    soonest_end = np.full(words + 1, words)
+    np.minimum.at(soonest_end, first, after)
+    soonest_end = np.minimum.accumulate(soonest_end[::-1])[::-1]
+    is_bare = soonest_end[1 : count + 1] >= np.arange(count) + stretch
+    is_bare &= prose.text[:count] == prose.text[stretch - 1 :]
+
+    heads = np.ndarray(len(prose.spelling), "<u8", prose.spelling + bytes(8), strides=1)[prose.offset[:-1]]
+    heads <<= 8 * max(0, 8 - 2 * window)
+    ranked = (heads * HASH_MULTIPLIER) >> 32 << 32 | np.arange(words, dtype=np.uint64)
+    least = reduce(np.minimum, (ranked[shift : shift + count] for shift in range(stretch - window + 1)))
+    chosen = np.unique(least[is_bare].astype(np.uint32)).astype(np.int64)
+    return np.stack([chosen, chosen + window])
+
+
 def _runs(words: np.ndarray, document: np.ndarray, size: SpanSize) -> tuple[np.ndarray, np.ndarray]:
     """The spans as ascending ranges of sentences, given each sentence's number of words and its document.
 

@@ -1,4 +1,5 @@
 import random
+import re
 
 from martsmith.llm import jobs, repeated_spans
 from martsmith.llm.batches import sentence_bounds
@@ -39,6 +40,30 @@ def test_long_passages_go_in_any_shape_and_short_stock_phrases_stay(spark, tmp_p
     assert [row.n_removed_chars for row in rows] == [len(text) - len(row.text) for row, text in zip(rows, texts)]
 
 
+def test_no_passage_of_over_fifty_words_survives_wherever_it_was_pasted(spark):
+    pick, texts, passages = random.Random(2), [], []
+    for number in range(150):
+        stops = [""] * pick.choice([5, 15, 40, 10_000]) + [".", "!\n"]
+        passages.append([f"é{number}😀{at}{pick.choice(stops)}" for at in range(pick.choice([51, 52, 60, 130]))])
+        for copy in range(2):
+            own = [f"own{number}-{copy}-{at}{pick.choice(stops)}" for at in range(pick.randrange(80))]
+            place = pick.randint(0, len(own))
+            texts.append(pick.choice([" ", "\u00a0", " \t"]).join(own[:place] + passages[-1] + own[place:]))
+    cut = by_id(repeated_spans.cut_repeats(documents(spark, texts).repartition(3)), "text")
+
+    assert cut[::2] == texts[::2]
+    for passage, before, after in zip(passages, texts[1::2], cut[1::2]):
+        words, left = " ".join(passage).split(), " ".join(after.split())
+        assert not any(" ".join(words[at : at + 51]) in left for at in range(len(words) - 50))
+        assert re.findall(r"own\S+", after) == re.findall(r"own\S+", before)
+        assert set(after.split()) <= set(before.split())
+
+
+def test_texts_without_stops_or_words_stay_if_no_other_has_them(spark):
+    texts = ["echo " * 500, prose(1, 5_000).replace(".", ""), "\n 你好。再见。\0\x1c", " ", "", None]
+    assert by_id(repeated_spans.cut_repeats(documents(spark, texts).repartition(6)), "text") == texts
+
+
 def test_a_repeated_row_is_one_document_and_a_null_id_comes_last(spark):
     rows = [(None, prose(1)), (9, prose(1)), (3, prose(1)), (3, prose(1)), (9, prose(2)), (4, None), (5, "")]
     kept = repeated_spans.drop_repeats(frame(spark, "doc_id bigint, text string", rows))
