@@ -38,7 +38,7 @@ class SpanSize:
 
     The minimum keeps short stock phrases from counting as copies. Fewer sentences are a span too once they have
     ``enough_words``. Any longer passage that another document has is found, wherever it starts and ends: if it
-    holds no span, ``min_words`` of its words stand in for one. Of equal stand-ins in one text only the first counts.
+    holds no span, ``min_words`` of its words stand in for one. Equal stand-ins that overlap are one occurrence.
     """
 
     sentences: int = 3
@@ -97,11 +97,11 @@ def _occurrences(docs: pa.RecordBatch, size: SpanSize) -> pa.RecordBatch:
 
     order = np.argsort(hashes, kind="stable")
     hashes, span = hashes[order], distinct[order]
-    is_echo = np.zeros(len(span), bool)
-    is_echo[1:] = (hashes[1:] == hashes[:-1]) & (np.diff(prose.text[first[span]]) == 0)
-    # A word said over and over has a stand-in at every position, so only the first in each text counts.
-    counts = ~is_echo | (span < runs.shape[1])
-    hashes, first, after = hashes[counts], first[span[counts]], after[span[counts]]
+    first, after = first[span], after[span]
+    # A word said over and over has a stand-in at every position. Together they make one long occurrence.
+    opens = np.ones(len(span), bool)
+    opens[1:] = (hashes[1:] != hashes[:-1]) | (first[1:] >= after[:-1]) | (span[1:] < runs.shape[1])
+    hashes, first, after = hashes[opens], first[opens], after[np.roll(opens, -1)]
 
     columns = {"high": hashes.view(np.int64)[::2], "low": hashes.view(np.int32)[2::4]}
     columns["earlier"] = np.int32(np.arange(len(hashes)) - np.searchsorted(hashes, hashes))

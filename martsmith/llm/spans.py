@@ -70,5 +70,5 @@ def with_finding(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """
     same = document_key("document.doc_id", "document.text") == F.col("found.key")
     joined = docs.alias("document").join(findings.hint("shuffle_hash").alias("found"), same, "left")
-    own = (f"document.{quoted(column)}" for column in docs.columns if column.lower() != name)
+    own = (f"document.{quoted(column)}" for column in docs.columns if column.lower() != name.lower())
     return joined.select(*own, F.col("found.finding").alias(name))

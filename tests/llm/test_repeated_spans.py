@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from martsmith.llm import jobs, repeated_spans
 from martsmith.llm.batches import sentence_bounds
 from martsmith.llm.repeated_spans import SpanSize
@@ -59,6 +61,22 @@ def test_no_passage_of_over_fifty_words_survives_wherever_it_was_pasted(spark):
         assert set(after.split()) <= set(before.split())
 
 
+@pytest.mark.parametrize("refrain", ["echo ", "tick tock ", "one two three four five six seven "])
+def test_a_refrain_that_an_earlier_text_has_is_cut_along_its_whole_length(spark, refrain):
+    texts = [f"{prose(n)} Then {n} {refrain * 400}and {n}. {prose(n + 10)}" for n in range(3)]
+    first, *later = by_id(repeated_spans.cut_repeats(documents(spark, texts).repartition(3)), "text")
+    assert first == texts[0]
+    for n, text in enumerate(later, 1):
+        assert text.startswith(prose(n)) and text.endswith(prose(n + 10))
+        assert sum(word in refrain.split() for word in text.split()) <= 50
+
+
+def test_the_result_replaces_a_column_of_its_name_in_any_case(spark):
+    docs = documents(spark, [prose(1), prose(1)]).selectExpr("*", "'extra' AS cuts")
+    found = repeated_spans.find_repeats(docs, column="Cuts")
+    assert found.columns == ["doc_id", "text", "Cuts"] and by_id(found, "size(Cuts) > 0") == [False, True]
+
+
 def test_texts_without_stops_or_words_stay_if_no_other_has_them(spark):
     texts = ["echo " * 500, prose(1, 5_000).replace(".", ""), "\n 你好。再见。\0\x1c", " ", "", None]
     assert by_id(repeated_spans.cut_repeats(documents(spark, texts).repartition(6)), "text") == texts
