@@ -94,8 +94,12 @@ def _nearest_inline(points: DataFrame, places: Sequence[Row], name: str) -> Data
 
 
 def _closest_of(shortlist: str) -> str:
-    distance = haversine_km("lat", "lon", "_place.lat", "_place.lon")
-    return f"array_min(transform({shortlist}, _place -> struct({distance} AS km, _place.id AS id))).id"
+    return f"array_min(transform({shortlist}, _place -> {_rank_of('_place')})).id"
+
+
+def _rank_of(place: str) -> str:
+    distance = haversine_km("lat", "lon", f"{place}.lat", f"{place}.lon")
+    return f"struct({distance} AS km, {place}.id AS id)"
 
 
 def _cell(level: int) -> dict[str, str]:
@@ -107,7 +111,8 @@ def _nearest_by_grid(points: DataFrame, places: DataFrame, name: str) -> DataFra
     """Narrow down each occupied cell's candidates on ever finer grids, then compare points with those.
 
     A place can be nearest to a point of a cell only if it is at most one cell diameter further from the
-    cell's centre than the centre's own nearest place.
+    cell's centre than the centre's own nearest place. No shortlist is longer than `FEW_CANDIDATES`: where
+    even the finest cell has more, its points are joined to them.
     """
     cell = ["_row", "_column"]
     finest = derive(points.where(is_located()), **_cell(FINEST_LEVEL)).select(*cell).distinct()
@@ -132,9 +137,21 @@ def _nearest_by_grid(points: DataFrame, places: DataFrame, name: str) -> DataFra
         measured = with_group_figures(measured, cell, _least="min(_km)")
         kept = measured.where(f"_km <= _least + {diameter_km!r}D").drop("_km", "_least")
         candidates = materialize(kept, "candidates")
-        if summarize(candidates, cell, _places="count(*)").where(f"_places > {FEW_CANDIDATES}").isEmpty():
+        crowded = summarize(candidates, cell, _places="count(*)").where(f"_places > {FEW_CANDIDATES}").select(*cell)
+        if all_few := crowded.isEmpty():
             break
-    shortlists = summarize(candidates, cell, _candidates="collect_list(struct(id, lat, lon))")
     celled = derive(points, **{axis: f"if({is_located()}, {value}, NULL)" for axis, value in _cell(level).items()})
-    shortlisted = lookup_join(celled, shortlists, cell, "left")
-    return derive_once(shortlisted, name, _closest_of("_candidates")).select(*points.columns, name)
+    nearest = _closest_of("_candidates")
+    if not all_few:
+        winners = _nearest_by_join(celled, lookup_join(candidates, crowded, cell, "left_semi"), cell)
+        celled, nearest = lookup_join(celled, winners, ["lat", "lon"], "left"), f"coalesce(_winner, {nearest})"
+        candidates = lookup_join(candidates, crowded, cell, "left_anti")
+    shortlists = summarize(candidates, cell, _candidates="collect_list(struct(id, lat, lon))")
+    return derive_once(lookup_join(celled, shortlists, cell, "left"), name, nearest).select(*points.columns, name)
+
+
+def _nearest_by_join(points: DataFrame, candidates: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """The ``_winner`` among its cell's candidates for each distinct position, spread over tasks however many meet."""
+    positions = points.select(*cell, "lat", "lon").distinct()
+    pairs = fan_out_join(positions, candidates.selectExpr(*cell, "struct(id, lat, lon) AS _place"), cell)
+    return materialize(summarize(pairs, ["lat", "lon"], _winner=f"min({_rank_of('_place')}).id"), "winners")

@@ -51,6 +51,17 @@ def test_a_far_place_that_makes_the_list_long_changes_no_close_call(spark):
         assert bag(NearestPlace(places).assign(frame(spark, POINTS, points), "place"), "id", "place") == bag(expected)
 
 
+def test_places_that_crowd_the_finest_cell_are_all_compared(spark):
+    places = scattered(4, 90, [(50, 10)], 0.0002) + [(90, -30.0, 140.0)]
+    places += [(100 + key, lat, lon) for key, lat, lon in places[:40]]
+    points = scattered(5, 80, [(50, 10), (-31, 141)], 0.0004)
+    rows = frame(spark, POINTS, [*points * 2, (-1, None, 10.0)])
+    expected = [(point[0], min((km(point, place), place[0]) for place in places)[1]) for point in points]
+    assigned = NearestPlace(frame(spark, POINTS, places)).assign(rows, "place")
+    assert assigned.columns == [*rows.columns, "place"]
+    assert bag(assigned, "id", "place") == bag([*expected * 2, (-1, None)])
+
+
 def test_a_short_list_of_places_needs_no_join_or_shuffle(spark):
     points = spark.range(9).selectExpr("double(id) AS lat", "0D AS lon")
     plan = plan_of(NearestPlace(frame(spark, POINTS, [(1, 0.0, 0.0), (2, 9.0, 0.0)])).assign(points, "place"))
