@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A load runs hundreds of generated classes again for every batch. These keep them compiled, also across streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site costs several calls to the JVM for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

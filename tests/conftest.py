@@ -30,7 +30,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
