@@ -14,7 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martsmith.operators.columns import derive
+from martsmith.operators.columns import derive, summarize
 from martsmith.parallel import side_by_side
 from martsmith.plans.orders import vault
 from martsmith.plans.orders.counters import COUNTERS
@@ -73,7 +73,7 @@ class OrderChain:
         return reported.unionByName(rejected, allowMissingColumns=True)
 
     def sizes(self) -> DataFrame:
-        """The number of rows in each table and topic, and the sum of each counter."""
+        """The number of rows in each table and topic, and the sum of each counter, all from one aggregation."""
         spark = self.warehouse.spark
         outputs = {
             "stg_order_events": self.warehouse.read(STAGING),
@@ -81,12 +81,18 @@ class OrderChain:
             "order_reports": self.reports.read(spark),
             **{table.name: table.read(self.warehouse) for table in (*vault.HUBS, *vault.LINKS, *vault.SATELLITES)},
         }
-        sizes = [rows.selectExpr(f"'{name}'", "count(*)", "NULL") for name, rows in outputs.items()]
-        sizes += [
-            counter.read(self.warehouse).selectExpr(f"'{counter.name}'", "count(*)", "coalesce(sum(order_cnt), 0)")
-            for counter in COUNTERS
-        ]
-        return reduce(DataFrame.union, sizes).toDF("target", "row_count", "order_cnt_sum")
+        counters = {counter.name: counter.read(self.warehouse) for counter in COUNTERS}
+        stored, zeros = [], []
+        for place, (name, rows) in enumerate((outputs | counters).items()):
+            orders, no_orders = ("order_cnt", "0L") if name in counters else ("NULL", "NULL")
+            stored.append(rows.selectExpr(f"{place}", f"'{name}'", "true", orders))
+            zeros.append(f"({place}, '{name}', false, {no_orders})")
+        # A row that counts for nothing keeps an empty output in the report.
+        listed = spark.sql(f"VALUES {', '.join(zeros)}").toDF("place", "target", "is_stored", "order_cnt")
+        figures = {"row_count": "count_if(is_stored)", "order_cnt_sum": "sum(order_cnt)"}
+        sizes = summarize(reduce(DataFrame.union, stored, listed), ["place", "target"], **figures)
+        # Told how many rows there are, Spark orders them without a range shuffle.
+        return sizes.orderBy("place").limit(len(stored)).drop("place")
 
     def _started(self) -> Iterator[StreamingQuery]:
         stages = {

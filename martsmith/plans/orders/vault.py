@@ -19,7 +19,9 @@ from martsmith.operators.columns import derive
 from martsmith.operators.latest import first_per_key
 from martsmith.operators.merge import merge
 from martsmith.parallel import side_by_side
+from martsmith.sizing import is_small
 from martsmith.sources.folds import Fold
+from martsmith.sources.scratch import materialize
 from martsmith.sources.warehouse import Warehouse
 
 # The namespace of all vault keys, what separates the values in a compound key, and the name of the source.
@@ -36,6 +38,11 @@ BUSINESS_KEYS = {
     "category": "category_name",
 }
 ITEM_ENTITIES = {"product", "category"}
+ITEM_COLUMNS = "product_id, price, quantity, dish, category_name"
+
+# The entities that make up a menu, and all that the tables about them take from an order.
+MENU_ENTITIES = {"restaurant", *ITEM_ENTITIES}
+MENU_COLUMNS = ("restaurant_id", "restaurant_name", "product_id", "dish", "category_name")
 
 
 def vault_key(*values: str) -> str:
@@ -61,10 +68,16 @@ class VaultTable:
     def read(self, warehouse: Warehouse) -> DataFrame:
         return warehouse.read(f"orders/{self.name}")
 
-    def load(self, orders: DataFrame, warehouse: Warehouse) -> None:
-        """Add the rows that enriched ``orders`` give and the table lacks, each from its first message."""
-        if ITEM_ENTITIES.intersection(self.entities):
-            orders = orders.selectExpr("*", "inline(products) AS (product_id, price, quantity, dish, category_name)")
+    def load(self, orders: DataFrame, warehouse: Warehouse, menus: DataFrame | None = None) -> None:
+        """Add the rows that enriched ``orders`` give and the table lacks, each from its first message.
+
+        ``menus`` are the `menu_mentions` of these orders. A table that needs no more reads them in their place.
+        """
+        per_item = ITEM_ENTITIES.intersection(self.entities)
+        if menus is not None and MENU_ENTITIES.issuperset(self.entities):
+            orders = menus.where("has_items") if per_item else menus
+        elif per_item:
+            orders = orders.selectExpr("*", f"inline(products) AS ({ITEM_COLUMNS})")
         key_texts = {
             self.key: _key_text(self.key_values),
             **{f"h_{entity}_pk": _key_text([BUSINESS_KEYS[entity]]) for entity in self.entities},
@@ -113,15 +126,28 @@ SATELLITES = (
 )
 
 
-def load_tables(tables: Sequence[VaultTable], orders: DataFrame, warehouse: Warehouse) -> None:
+def menu_mentions(orders: DataFrame) -> DataFrame:
+    """The first mention of each restaurant's dishes under each of their names, stored for several tables to share.
+
+    They grow with the menus, not with the orders. An order without items still mentions its restaurant.
+    """
+    items = orders.selectExpr("*", "size(products) > 0 AS has_items", f"inline_outer(products) AS ({ITEM_COLUMNS})")
+    entry = [*MENU_COLUMNS, "has_items"]
+    return materialize(first_per_key(items.select(*entry, "received_at", "msg_offset"), entry, ["msg_offset"]), "menus")
+
+
+def load_tables(
+    tables: Sequence[VaultTable], orders: DataFrame, warehouse: Warehouse, menus: DataFrame | None = None
+) -> None:
     """Load some of the vault's tables side by side."""
-    side_by_side(warehouse.spark, *(partial(table.load, orders, warehouse) for table in tables))
+    side_by_side(warehouse.spark, *(partial(table.load, orders, warehouse, menus) for table in tables))
 
 
 def load_vault(orders: DataFrame, warehouse: Warehouse) -> None:
     """Load the whole vault, hubs first, so that a reader never finds a key without its hub row."""
-    load_tables(HUBS, orders, warehouse)
-    load_tables([*LINKS, ORDER_CATEGORY, *SATELLITES], orders, warehouse)
+    menus = None if is_small(orders) else menu_mentions(orders)
+    load_tables(HUBS, orders, warehouse, menus)
+    load_tables([*LINKS, ORDER_CATEGORY, *SATELLITES], orders, warehouse, menus)
 
 
 def order_reports(orders: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,6 +41,20 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_written(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the plan of everything that the enclosed run writes, to tables, topics or scratch space."""
+    plans, frame_class = [], type(spark.range(0))
+    writer_of = frame_class.write.fget
+
+    def noted(rows: DataFrame) -> DataFrameWriter:
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    with mock.patch.object(frame_class, "write", property(noted)):
+        yield plans
+
+
 class Sources:
     """A folder of source tables, which grow by one file per call."""
 

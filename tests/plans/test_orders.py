@@ -7,14 +7,25 @@ from pathlib import Path
 
 import pytest
 
-from martsmith.plans.orders import counters, jobs, sql, vault_views
+from martsmith.plans.orders import counters, jobs, sql, vault, vault_views
 from martsmith.plans.orders.chain import OrderChain
 from martsmith.plans.orders.enrichment import Catalog
 from martsmith.plans.orders.staging import STAGING
 from martsmith.sources.raw import read_raw
+from martsmith.sources.scratch import materialize
+from martsmith.sources.warehouse import Warehouse
 from martsmith.streaming.runner import Pace
 from martsmith.streaming.topics import MESSAGE, FolderTopic, LandedTopic
-from tests.building import at, bag, forget_last_batches, frame, interleaved_parts, stopped_before_commit_of
+from tests.building import (
+    at,
+    bag,
+    forget_last_batches,
+    frame,
+    interleaved_parts,
+    plan_of,
+    plans_written,
+    stopped_before_commit_of,
+)
 from tests.comparison import assert_matches_sql, run_sql
 
 
@@ -99,6 +110,48 @@ def test_the_chain_survives_disorder_a_stop_in_every_stage_and_redelivery(spark,
     assert_matches_sql(warehouse.read("orders/quarantine/raw_orders"), data_dir, rejects)
 
 
+def test_the_menu_tables_share_one_pass_over_the_orders_and_hold_the_same_rows(spark, warehouse, tiny_tasks):
+    # The orders with missing and repeated values are made up for the test.
+    soup, blank = ("soup", 1, 1, "Soup", "Starters"), (None, None, None, None, None)
+    mentions = [
+        (5, 1, "inn", "Inn", [soup, soup]),
+        (5, 1, "inn", "Inn", [soup, soup]),
+        (2, 1, "inn", "Old Inn", [("soup", 2, 1, "Broth", "Starters")]),
+        (3, None, "bar", None, [soup, ("soup", 1, 1, "Soup", "Mains")]),
+        (8, 2, None, None, [blank, None]),
+        (0, 3, "kiosk", "Kiosk", []),
+        (1, 4, None, None, None),
+    ]
+    schema = """msg_offset bigint, order_id bigint, restaurant_id string, restaurant_name string,
+        products array<struct<id: string, price: int, quantity: int, name: string, category: string>>,
+        received_at timestamp_ntz, order_dt timestamp_ntz, cost int, payment int, status string,
+        user_id string, user_name string, user_login string"""
+    rows = [(*row, at(f"2022-03-01 1{9 - row[0]}:00"), None, 3, 3, "CLOSED", "u", "Ann", None) for row in mentions]
+    orders = materialize(frame(spark, schema, rows), "odd-orders")
+    tables, apart = (*vault.HUBS, *vault.LINKS, vault.ORDER_CATEGORY, *vault.SATELLITES), Warehouse(spark)
+    vault.load_tables(tables, orders, apart)
+    with plans_written(spark) as plans:
+        vault.load_vault(orders, warehouse)
+
+    for table in tables:
+        assert bag(table.read(warehouse)) == bag(table.read(apart))
+    about_orders_or_users = [table for table in tables if {"order", "user"}.intersection(table.entities)]
+    assert sum("odd-orders" in plan for plan in plans) == len(about_orders_or_users) + 1
+
+
+def test_the_chain_counts_all_outputs_in_one_shuffle_and_lists_the_empty_ones(spark, service):
+    service.add_messages("orders", {1: order(1, user={"id": "stranger"})})
+    sizes = jobs.order_chain(spark, service.dir)
+    assert plan_of(sizes).count("Exchange") == 1
+    tables = (table.name for table in (*vault.HUBS, *vault.LINKS, *vault.SATELLITES))
+    assert sizes.dtypes == [("target", "string"), ("row_count", "bigint"), ("order_cnt_sum", "bigint")]
+    assert sizes.collect() == [
+        ("stg_order_events", 1, None),
+        *((name, 0, None) for name in ("enriched_orders", "order_reports", *tables)),
+        *((counter.name, 0, 0) for counter in counters.COUNTERS),
+    ]
+
+
 def test_an_enriched_message_has_a_nested_payload(spark, service, warehouse):
     service.add_messages("orders", {5: order(1, dishes=("soup", "soup"))})
     jobs.order_enrich_stream(spark, service.dir, warehouse.root)
