@@ -3,6 +3,7 @@
     raw orders -> staging, enrichment -> enriched orders -> vault -> order reports -> counters
 
 Each stage has its own checkpoint, and every one of its writes is unaffected by a batch that comes twice.
+Only the raw orders need spreading over the cores: each task of a stage sends its own part of the next one's messages.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ class OrderChain:
 
     def outcomes(self) -> DataFrame:
         """What became of each raw message: ``accepted``, with the names that it was given, or why it was rejected."""
-        reported = ORDER_REPORT.read(self.reports.read(self.warehouse.spark)).selectExpr(
+        reported = ORDER_REPORT.read(self.reports.read(self.warehouse.spark), already_spread=True).selectExpr(
             "msg_offset", "'accepted' AS outcome", "username", "restaurant_name", "products.name AS product_names"
         )
         rejected = self.warehouse.read(RAW_QUARANTINE).selectExpr("msg_offset", "reason AS outcome")
@@ -119,14 +120,15 @@ class OrderChain:
             vault.load_vault(orders, batch.warehouse)
             self.reports.publish(report_messages(vault.order_reports(orders)), batch.label)
 
-        checked = derive(ENRICHED_ORDER.read(batch.rows), reason=f"coalesce(reason, {NEGATIVE_AMOUNT})")
+        enriched = ENRICHED_ORDER.read(batch.rows, already_spread=True)
+        checked = derive(enriched, reason=f"coalesce(reason, {NEGATIVE_AMOUNT})")
         sort_out(batch, checked, "orders/quarantine/enriched_orders", load)
 
     def _count(self, batch: Batch) -> None:
         def count(reports: DataFrame) -> None:
             side_by_side(batch.warehouse.spark, *(partial(counter.add, reports, batch) for counter in COUNTERS))
 
-        sort_out(batch, ORDER_REPORT.read(batch.rows), "orders/quarantine/order_reports", count)
+        sort_out(batch, ORDER_REPORT.read(batch.rows, already_spread=True), "orders/quarantine/order_reports", count)
 
 
 def follow_orders(

@@ -28,8 +28,11 @@ class MessageFormat:
     required_in_list: tuple[str, Sequence[str]] | None = None
     optional: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, messages: DataFrame) -> DataFrame:
-        """Every message with its columns and a ``reason``: ``invalid_json``, ``incomplete``, or null if well-formed."""
+    def read(self, messages: DataFrame, already_spread: bool = False) -> DataFrame:
+        """Every message with its columns and a ``reason``: ``invalid_json``, ``incomplete``, or null if well-formed.
+
+        Parsing is costly, so the messages are first dealt out to all cores, unless they are ``already_spread``.
+        """
         paths = {name: f"message.{path}" for name, path in {**self.required, **self.optional}.items()}
         needs = [f"{paths[name]} IS NOT NULL" for name in self.required]
         if self.required_in_list:
@@ -37,7 +40,8 @@ class MessageFormat:
             filled = " AND ".join(f"element.{path} IS NOT NULL" for path in fields)
             needs += [f"size({paths[name]}) > 0", f"forall({paths[name]}, element -> {filled})"]
         reason = f"CASE WHEN message IS NULL THEN 'invalid_json' WHEN NOT ({' AND '.join(needs)}) THEN 'incomplete' END"
-        return with_json(over_all_cores(messages), "msg_value", self.schema, "message").selectExpr(
+        spread = messages if already_spread else over_all_cores(messages)
+        return with_json(spread, "msg_value", self.schema, "message").selectExpr(
             *MESSAGE_COLUMNS, *(f"{path} AS {name}" for name, path in paths.items()), f"{reason} AS reason"
         )
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from martsmith import sizing
 from martsmith.plans.orders import counters, jobs, sql, vault, vault_views
 from martsmith.plans.orders.chain import OrderChain
 from martsmith.plans.orders.enrichment import Catalog
@@ -226,6 +227,26 @@ def test_the_service_accepts_a_user_added_between_two_batches_and_resumes_after_
     assert bag(counters.USER_PRODUCTS.read(warehouse), "order_cnt") == bag([(2,)])
 
 
+def test_the_service_spreads_only_the_raw_messages_over_the_cores(spark, service, warehouse, monkeypatch):
+    monkeypatch.setattr(sizing, "TRIVIAL_BYTES", 0)
+    catalog = Catalog(spark, lambda: read_raw(spark, service.dir, "source_documents"))
+    topic = FolderTopic(warehouse.path("incoming"))
+    chain = OrderChain(topic, catalog, warehouse, pace=Pace(every="200 milliseconds"))
+    # The missing, empty and repeated messages are made up for the test.
+    sound, nobodys = json.dumps(order(1)), json.dumps(order(2, user={"id": None}))
+    texts = [(1, sound), (1, sound), (2, sound), (3, None), (4, ""), (5, nobodys)]
+    topic.publish(frame(spark, MESSAGE, [(offset, at("2022-03-01"), text) for offset, text in texts]), "1")
+    with plans_written(spark) as plans, chain.serving() as running:
+        running.catch_up()
+
+    assert sum("RoundRobinPartitioning" in plan for plan in plans) == 2
+    assert "Exchange" not in plan_of(chain.outcomes())
+    assert bag(chain.outcomes(), "msg_offset", "outcome") == bag(
+        [(1, "accepted"), (1, "accepted"), (2, "accepted"), (3, "invalid_json"), (4, "invalid_json"), (5, "incomplete")]
+    )
+    assert bag(counters.USER_PRODUCTS.read(warehouse), "product_name", "order_cnt") == bag([("Soup", 1)])
+
+
 def test_staging_wants_a_payload_object_but_does_not_look_into_it(spark, service, warehouse):
     payloads = [{"cost": "much"}, None, [1], '{"cost": 1}']
     service.add_messages("orders", {n: {**order(n), "payload": payload} for n, payload in enumerate(payloads)})
