geo_lake_city_report: make the friend mart's hot-key counts cheap

Symptom: The friend mart counts rows per user before two of its joins. One count repeated the whole search for nearby strangers, and the other read every event to find the subscriptions.
Evidence: At ten times sf0.1 the repeated search read 1,043,345 rows and shuffled 17.7 MB, and the count of subscriptions read all 1,310,380 events, because dropna does not reach the scan.
Fix: The pairs are written down once when their join is too large to broadcast, and subscriptions are picked by a condition that Parquet can apply.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1143 -> 779 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3004 -> 1831 s, shuffle 13.53 -> 11.81 GB, spill 0.00 -> 0.00 GB, read 18.62 -> 18.22 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 1049 -> 1049 MB; with hot keys, at 1 GB of input CPU 696 -> 842 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -13,7 +13,8 @@ from martsmith.operators.skew import lookup_join
 from martsmith.operators.spatial import pairs_within
 from martsmith.plans.social.contacts import PAIR, correspondence
 from martsmith.plans.social.events import Cities, located_messages
-from martsmith.sources.scratch import materialize
+from martsmith.sizing import is_broadcast_by_spark
+from martsmith.sources.scratch import materialize, reusable
 
 NEARBY_KM = 1.0
 
@@ -30,7 +31,9 @@ def nearby_strangers(events: DataFrame, positions: DataFrame, radius_km: float =
     Subscribers meet only within one channel and one patch of ground, so a channel that everybody follows
     costs in proportion to the neighbours in it, not to the square of its size.
     """
-    follows = events.selectExpr("event.user AS user_id", "event.subscription_channel AS channel").dropna().distinct()
+    # Unlike dropna, this condition reaches the scan, which then skips the files that hold no subscription.
+    subscriptions = events.where("event.user IS NOT NULL AND event.subscription_channel IS NOT NULL")
+    follows = subscriptions.selectExpr("event.user AS user_id", "event.subscription_channel AS channel").distinct()
     followers = materialize(lookup_join(follows, positions.select("user_id", "lat", "lon"), ["user_id"]), "followers")
     near = pairs_within(followers, "user_id", radius_km, sharing=["channel"])
     near = near.selectExpr("left_id AS user_left", "right_id AS user_right", "distance_km")
@@ -48,5 +51,9 @@ def friend_recommendations(
         placed.selectExpr("user_id", "lat", "lon", "zone_id", "city", f"{clock} AS local_time"), "positions"
     )
     left_users = positions.selectExpr("user_id AS user_left", "zone_id", "city", "local_time")
-    pairs = lookup_join(nearby_strangers(events, positions, radius_km).select(*PAIR), left_users, ["user_left"])
+    strangers = nearby_strangers(events, positions, radius_km).select(*PAIR)
+    if not is_broadcast_by_spark(left_users):
+        # The join then counts each user's pairs first, which would repeat the whole search for them.
+        strangers = reusable(strangers, "strangers")
+    pairs = lookup_join(strangers, left_users, ["user_left"])
     return pairs.selectExpr(*PAIR, f"{time_literal(processed_at)} AS processed_dttm", "zone_id", "city", "local_time")

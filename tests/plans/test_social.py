@@ -13,7 +13,7 @@ from martsmith.plans.social.friend_ranking import past_outcomes
 from martsmith.plans.social.friends import friend_recommendations
 from martsmith.plans.social.marts import EVENT_FIELDS
 from martsmith.sources.raw import read_raw
-from tests.building import at, bag, forget_last_batches, interleaved_parts, plan_of
+from tests.building import at, bag, forget_last_batches, interleaved_parts, plan_of, plans_written
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 
 CITIES = [(1, "Alm", 50.0, 10.0, "Europe/Berlin"), (2, "Bay", -17.0, 179.99, "Pacific/Fiji")]
@@ -127,6 +127,25 @@ def test_friends_share_a_channel_are_near_and_have_never_written(spark, lake):
     assert bag(suggested, "user_left", "user_right", "city") == bag([(1, 2, "Bay"), (1, 3, "Bay")])
 
 
+def test_strangers_are_searched_for_once_and_subscriptions_are_picked_in_the_scan(spark, lake, tiny_tasks):
+    # The events with missing and repeated values are made up for the test.
+    events = [message(user, "2022-01-05") for user in (1, 1, 2, 3, 4, 5, None)]
+    events += [subscription(user, channel) for user, channel in [(1, 7), (1, 7), (2, 7), (None, 7), (None, None)]]
+    events += [{**subscription(3, 7), "event_type": None}, subscription(4, None), subscription(5, None)]
+    lake.add("geo_events", [*events, {"date": date(2022, 1, 2)}])
+    with plans_written(spark) as plans:
+        suggested = friend_recommendations(*events_and_cities(spark, lake), at("2022-06-01"))
+
+    assert bag(suggested, "user_left", "user_right", "city") == bag([(1, 2, "Alm"), (1, 3, "Alm"), (2, 3, "Alm")])
+    assert "/followers-" not in plan_of(suggested) and sum("user_right" in plan for plan in plans) == 1
+    assert any("IsNotNull(event.subscription_channel)" in plan for plan in plans)
+
+
+def test_without_subscriptions_nobody_is_suggested(spark, lake, either_plan):
+    lake.add("geo_events", [message(user, "2022-01-05") for user in (1, 2)])
+    assert jobs.geo_friend_recommendations(spark, lake.dir).isEmpty()
+
+
 def test_daily_run_can_be_repeated_and_leaves_other_dates_alone(spark, lake, warehouse):
     lake.add("geo_events", [message(1, "2022-01-01")])
     jobs.geo_user_mart(spark, lake.dir, warehouse.root, date(2022, 1, 1))
