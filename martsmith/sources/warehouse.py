geo_lake_city_report: list a refreshed table's partitions once

Symptom: Refreshing a table listed all its partitions twice: in the draft, for a scan that nobody used, and again after publishing.
Evidence: At ten times sf0.1 the lake ran 11 file listing stages with 1,992 tasks, ten of them for the event layer.
Fix: Warehouse.refresh only writes the draft, and opens the table once it is published. Jobs that examine a draft still get their scan of it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1143 -> 779 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3004 -> 1831 s, shuffle 13.53 -> 11.81 GB, spill 0.00 -> 0.00 GB, read 18.62 -> 18.22 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 1049 -> 1049 MB; with hot keys, at 1 GB of input CPU 696 -> 842 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.04 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -49,7 +49,7 @@ class Warehouse:
     def refresh(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Replace a plain table's content with ``rows`` and return what was written. If that fails, it stays."""
         with self.edition() as edition:
-            edition.refresh(name, rows, layout)
+            edition.write(name, rows, layout)
         return edition.read(name)
 
     def refresh_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -86,9 +86,13 @@ class Edition(Warehouse):
         return scan if scan.columns == schema.names else scan.select(*schema.names)
 
     def refresh(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+        self.write(name, rows, layout)
+        return self.read(name)
+
+    def write(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
+        """Like `refresh`, but without opening a scan, which lists every partition."""
         layout.writer(rows).save(self.path(name))
         self._schemas[name] = rows.schema
-        return self.read(name)
 
     def move_into(self, warehouse: Warehouse) -> None:
         """Swap the tables in by renaming their folders, in the order of their names."""

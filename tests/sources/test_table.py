@@ -1,7 +1,9 @@
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from martsmith.sources.layout import Layout
 from martsmith.sources.table import LOADS_PER_SIZE
@@ -82,6 +84,14 @@ def test_a_refresh_drops_old_partitions_whatever_the_session_prefers(spark, ware
     assert bag(written) == bag([("007", 2), (None, 3)])
 
 
+def test_a_refresh_lists_only_the_published_table_and_not_its_draft(spark, warehouse):
+    rows = [("a", 1), ("a", 1), (None, None)]
+    with mock.patch.object(DataFrameReader, "parquet", autospec=True, side_effect=DataFrameReader.parquet) as scan:
+        written = warehouse.refresh("plain", frame(spark, "kind string, n int", rows), Layout(partition_by=["kind"]))
+    assert [call.args[1] for call in scan.call_args_list] == [warehouse.path("plain")]
+    assert bag(written) == bag(rows)
+
+
 def test_publishing_replaces_one_run_date_only(spark, warehouse):
     for day, rows in ((1, 1), (2, 5), (2, 2)):
         warehouse.publish("mart", date(2022, 6, day), spark.range(rows))
